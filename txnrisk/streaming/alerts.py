@@ -1,0 +1,93 @@
+"""Stateless scoring of the topic: every message is judged on its own, when it arrives, however late."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.functions.columns import evaluated_once
+from txnrisk.functions.scoring import DEFAULT_THRESHOLD, is_flagged
+from txnrisk.model import Model
+from txnrisk.operators.forest import Forest, with_anomaly_score
+from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, rejected_messages, valid_messages
+from txnrisk.operators.scoring import MARGIN, with_margin, with_margin_as_of
+from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
+from txnrisk.sources.outputs import OutputFolder
+from txnrisk.streaming.sinks import Batch, StreamJob, append_to_table, for_each_batch, read_so_far
+from txnrisk.workspace import cached, run_together, spread
+
+FLAGGED_MESSAGES = "flagged_messages"
+QUARANTINE = "quarantine"
+
+_FLAGGED_SCHEMA = "partition_no bigint, msg_offset bigint, time_s double, amount double, prediction double"
+
+
+def start_scoring(
+    messages: DataFrame,
+    model: Model,
+    store: AlertStore,
+    folder: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    console: bool = False,
+    interval: str | None = None,
+) -> StreamJob:
+    """Append flagged payments to the store's "stream" channel, and print them too if `console` is set.
+
+    Messages are parsed once, by the model's feature names. The folder gets the invalid ones as `quarantine`, and
+    as the job's result the alerts with their place in the topic.
+    """
+    outputs = OutputFolder(folder)
+    store.create()
+
+    def handle(batch: Batch) -> None:
+        scored = with_margin(parse_messages(spread(batch.rows), model.feature_names), model)
+        invalid = F.col("reason").isNotNull()
+        notable = scored.where(invalid | is_flagged(F.col(MARGIN), threshold)).select(
+            *MESSAGE_KEY, "time_s", "amount", F.lit(1.0).alias("prediction"), "reason", "bad_feature", "payload"
+        )
+        with cached(notable):
+            flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
+            run_together(
+                notable.sparkSession,
+                lambda: store.deliver(flagged, "stream", batch.name),
+                lambda: outputs.write_table(f"{FLAGGED_MESSAGES}/batch={batch.name}", flagged),
+                lambda: outputs.write_table(f"{QUARANTINE}/batch={batch.name}", rejected_messages(notable)),
+            )
+            if console:
+                print(f"Batch {batch.number}")
+                to_file_columns(flagged).show(truncate=False)
+
+    query = for_each_batch(messages, folder, interval, handle)
+    return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path(FLAGGED_MESSAGES), _FLAGGED_SCHEMA))
+
+
+def start_quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+    """Append the messages that cannot be scored to a table, with their reason and their bytes."""
+    return append_to_table(rejected_messages(parse_messages(messages)), folder, QUARANTINE, interval)
+
+
+def start_versioned_scoring(
+    messages: DataFrame,
+    versions: Sequence[Model],
+    folder: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    interval: str | None = None,
+) -> StreamJob:
+    """Append alerts, scoring each message with the version in use when it was sent, so that replays agree."""
+    parsed = parse_messages(messages, versions[0].feature_names)
+    scored = with_margin_as_of(valid_messages(parsed), versions, "sent_at").withColumn(MARGIN, evaluated_once(MARGIN))
+    flagged = scored.where(is_flagged(F.col(MARGIN), threshold))
+    return append_to_table(
+        flagged.select(*MESSAGE_KEY, "model_id", "time_s", "amount", MARGIN), folder, "versioned_alerts", interval
+    )
+
+
+def start_anomaly_watch(
+    messages: DataFrame, forest: Forest, cutoff: float, folder: str, interval: str | None = None
+) -> StreamJob:
+    """Append the payments whose anomaly score is above a fixed cut-off."""
+    scored = with_anomaly_score(valid_messages(parse_messages(messages)), forest)
+    narrow = scored.select(*MESSAGE_KEY, "time_s", "amount", evaluated_once("score").alias("score"))
+    return append_to_table(narrow.where(F.col("score") > F.lit(cutoff)), folder, "anomalies", interval)
