@@ -19,6 +19,11 @@ def sql_double(value: float) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def sql_array(values: Iterable[float], element_type: str) -> str:
+    """SQL text for a constant array of numbers."""
+    return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array. It is sent as one string, which the optimizer folds, so it can be long."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

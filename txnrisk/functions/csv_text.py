@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 # A comma and the field after it. A field that opens with a quote runs to its closing quote or the end of the line.
 _FIELD = r',( *+(?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTED = r'^"((?:[^"]++|"")*+)"?'
-_BYTE_ORDER_MARK = "^﻿"
+# The start of a quoted field, and its content unless that has a comma or a quote and so cannot be a number.
+_WHOLE_QUOTED_FIELD = r'(^|,) *+"(?:([^",]*+)(?:"(?!")|\z)|(?:[^"]++|"")*+"?[^,]*+)'
+_BYTE_ORDER_MARK = r"^\x{feff}"
 
 # Spark's cast also takes "1f", "0x1p3", "NaN" and tabs. Without such characters it takes only decimal numbers.
-_FOREIGN_TO_NUMBERS = r'[^0-9eE+\-., "]++'
+_FOREIGN_TO_NUMBERS = r"[^0-9eE+\-., ]"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DOUBLE = r"(?i)\A[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|inf|infinity)\z"
@@ -30,8 +32,8 @@ def is_blank(line: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, _QUOTED, ""))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
@@ -48,7 +50,8 @@ def header_names(line: Column) -> Column:
 
 def field_numbers(line: Column) -> Column:
     """One double per field of a line: null unless the field is a decimal number, infinite if it overflows."""
-    return split_fields(F.regexp_replace(line, _FOREIGN_TO_NUMBERS, "?")).try_cast("array<double>")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _WHOLE_QUOTED_FIELD, "$1$2")).otherwise(line)
+    return F.split(F.regexp_replace(unquoted, _FOREIGN_TO_NUMBERS, "?"), ",").try_cast("array<double>")
 
 
 def field_type(field: Column) -> Column:

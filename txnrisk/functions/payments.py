@@ -5,6 +5,7 @@ Both parsers produce an array of doubles that holds the features in model order
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ def payment_columns(numbers: str, feature_names: Sequence[str]) -> list[Column]:
     return [*features, F.when(label == 0, 0).when(label == 1, 1).alias(LABEL)]
 
 
+def all_features_finite(numbers: Column, feature_names: Sequence[str]) -> Column:
+    """A quick test that spares good rows the search for their fault. A null makes `array_contains` null."""
+    features = F.slice(numbers, 1, len(feature_names))
+    return ((F.array_max(features) < math.inf) & ~F.array_contains(features, -math.inf)).eqNullSafe(True)
+
+
 def first_feature(numbers: Column, feature_names: Sequence[str], fails: Callable[[Column], Column]) -> Column:
     """The name of the first feature whose value fails a check; null if none does. The label is not checked."""
     place = F.array_position(F.transform(numbers, fails), True).cast("int") - 1

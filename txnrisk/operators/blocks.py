@@ -1,79 +1,144 @@
-"""Training rows packed as matrices, for fits that pass over the same data several times."""
+"""Training rows packed as matrices, for fits that pass over the same data several times.
+
+A block belongs to one part. It holds either real rows, as features followed by the label, or a recipe for
+synthetic rows: some line segments, a number of points to draw on them, and a seed. A recipe is several times
+smaller than its rows and quicker to follow than they would be to read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import vector
 from txnrisk.operators.arrays import groups, to_matrix
 from txnrisk.schema import FEATURES, LABEL, PART
 
-_WIDTH = len(FEATURES) + 1
-_BLOCKS = f"{PART} bigint, matrix binary"
+WIDTH = len(FEATURES) + 1
+MAX_COLLECTED_TASKS = 256
+THINNED_TASKS = 8
+
+_TOTALS = "key bigint, total binary"
 
 # Given a block's part, features and labels, a measure yields arrays to be added up under whole-number keys.
 Measure = Callable[[int, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
-def _block(part: int, matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({PART: pa.array([part], pa.int64()), "matrix": [matrix.tobytes()]})
+def follow_recipe(segments: pa.BinaryScalar, n_draws: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Draw rows uniformly on segments, each given by its two ends; return them with their segments and gaps."""
+    ends = np.frombuffer(segments.as_buffer()).reshape(2, -1, WIDTH)
+    random = np.random.default_rng(seed)
+    chosen, gaps = random.integers(ends.shape[1], size=n_draws), random.random(n_draws)
+    rows = (ends[1] - ends[0]).take(chosen, axis=0)
+    rows *= gaps[:, None]
+    rows += ends[0].take(chosen, axis=0)
+    return rows, chosen, gaps
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for part, matrix in zip(batch[PART].to_pylist(), batch["matrix"]):
-            yield part, np.frombuffer(matrix.as_buffer()).reshape(-1, _WIDTH)
+        for block, matrix in zip(batch.drop_columns("matrix").to_pylist(), batch["matrix"]):
+            if block["n_draws"] is None:
+                yield block[PART], np.frombuffer(matrix.as_buffer()).reshape(-1, WIDTH)
+            else:
+                yield block[PART], follow_recipe(matrix, block["n_draws"], block["seed"])[0]
+
+
+def _as_blocks(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, matrix in cut(batches):
+            yield pa.record_batch({PART: pa.array([part], pa.int64()), "matrix": [matrix.tobytes()]})
+
+    packed = rows.mapInArrow(blocks, f"{PART} bigint, matrix binary")
+    return packed.selectExpr("*", "bigint(NULL) AS n_draws", "bigint(NULL) AS seed")
 
 
 def pack(payments: DataFrame) -> DataFrame:
-    """Usable payments as blocks of up to one Arrow batch, each from a single part.
+    """Usable payments as blocks of up to one Arrow batch each.
 
     A cached block reaches Python as one run of bytes, several times faster than the rows that it holds.
     """
 
-    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            matrix = to_matrix(batch["values"], _WIDTH)
+            matrix = to_matrix(batch["values"], WIDTH)
             for part, members in groups(batch[PART].to_numpy()):
-                yield _block(part, matrix[members])
+                yield part, matrix[members]
 
-    return payments.select(PART, vector([*FEATURES, LABEL]).alias("values")).mapInArrow(pack_batches, _BLOCKS)
+    return _as_blocks(payments.select(PART, vector([*FEATURES, LABEL]).alias("values")), by_part)
 
 
-def thin(blocks: DataFrame, stride: int) -> DataFrame:
-    """Blocks with one row out of every `stride`."""
+def _add(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for key, values in terms:
+        totals[key] = totals.get(key, 0.0) + values
+    return totals
 
-    def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        skip = 0
-        for part, matrix in _unpacked(batches):
-            if skip < len(matrix):
-                yield _block(part, matrix[skip::stride])
-            skip = (skip - len(matrix)) % stride
 
-    return blocks.mapInArrow(thin_batches, _BLOCKS)
+def _totals_as_batches(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if totals:
+        yield pa.record_batch({"key": list(totals), "total": [total.tobytes() for total in totals.values()]})
 
 
-def add_up(blocks: DataFrame, measure: Measure) -> dict[int, np.ndarray]:
-    """One pass over the blocks, giving the total of a measure under each of its keys.
+def _totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((row["key"], np.frombuffer(row["total"])) for batch in batches for row in batch.to_pylist())
 
-    Each task adds up its own blocks and a shuffle adds up the tasks, so what is collected depends on neither the
-    size of the data nor the number of tasks.
-    """
 
-    def add_up_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for part, matrix in _unpacked(batches):
-            for key, values in measure(part, matrix[:, :-1], matrix[:, -1]):
-                totals[key] = totals.get(key, 0.0) + values
-        for key, total in totals.items():
-            yield pa.record_batch({"key": np.full(len(total), key), "slot": np.arange(len(total)), "value": total})
-
-    partial = blocks.mapInArrow(add_up_task, "key bigint, slot bigint, value double")
-    sums = partial.groupBy("key", "slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
-    values = sums["value"].to_numpy()
-    return {key: values[members] for key, members in groups(sums["key"].to_numpy())}
+class CachedBlocks:
+    """Blocks that are kept on the executors for the length of a `with` block. Lost ones are recomputed."""
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = blocks
+
+    def __enter__(self) -> CachedBlocks:
+        self._blocks.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self._blocks.select(PART).rdd.getNumPartitions()
+
+    def thinned(self, stride: int) -> CachedBlocks:
+        """Blocks with one row out of every `stride`, gathered into correspondingly fewer tasks."""
+
+        def some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            skip = 0
+            for part, matrix in _unpacked(batches):
+                if skip < len(matrix):
+                    yield part, matrix[skip::stride]
+                skip = (skip - len(matrix)) % stride
+
+        def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+            for part, scraps in groupby(sorted(_unpacked(batches), key=itemgetter(0)), key=itemgetter(0)):
+                yield part, np.concatenate([matrix for _, matrix in scraps])
+
+        scraps = _as_blocks(self._blocks, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
+        return CachedBlocks(_as_blocks(scraps, joined))
+
+    def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
+        """One pass over the blocks, giving the total of a measure under each of its keys.
+
+        Each task adds up its own blocks. Where there are many tasks, a second stage adds up their totals, so that
+        what is collected does not grow with the data.
+        """
+
+        def add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            measured = (measure(part, matrix[:, :-1], matrix[:, -1]) for part, matrix in _unpacked(batches))
+            yield from _totals_as_batches(_add(chain.from_iterable(measured)))
+
+        def add_up_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _totals_as_batches(_add(_totals_in(batches)))
+
+        totals = self._blocks.mapInArrow(add_up_blocks, _TOTALS)
+        if self._n_tasks > MAX_COLLECTED_TASKS:
+            totals = totals.repartition(MAX_COLLECTED_TASKS).mapInArrow(add_up_totals, _TOTALS)
+        return _add(_totals_in(totals.toArrow().to_batches()))

@@ -13,9 +13,9 @@ from txnrisk.model import Model, Penalty, Scaling
 from txnrisk.operators.comparison import evaluate_models
 from txnrisk.operators.curves import auc_by
 from txnrisk.operators.logistic import TrainingSet, fit_sets
+from txnrisk.operators.oversampling import synthetic_blocks
 from txnrisk.operators.scoring import MARGIN, MODEL_NO, per_model, with_margin_of
 from txnrisk.operators.splits import held_out_rows, split_latest, training_rows
-from txnrisk.operators.tuning import with_synthetic_parts
 from txnrisk.schema import DEFAULT_SEED, LABEL, PART
 from txnrisk.workspace import materialize
 
@@ -30,8 +30,9 @@ _BACKTEST = "day_no bigint, train_rows bigint, test_rows bigint, test_frauds big
 def compare_balancing(payments: DataFrame, penalty: Penalty = DEFAULT_C, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train with and without oversampling on the earlier payments, and test both models on the latest fifth."""
     split, _ = split_latest(payments)
-    rows, (balanced,) = with_synthetic_parts(training_rows(split).withColumn(PART, F.lit(0)), [{0}], seed)
-    found = fit_sets(rows, [TrainingSet({0}), TrainingSet(balanced)], [penalty], Scaling.Z_SCORE)
+    earlier = training_rows(split).withColumn(PART, F.lit(0))
+    synthetic, (balanced,) = synthetic_blocks(earlier, [{0}], seed=seed)
+    found = fit_sets(earlier, [TrainingSet({0}), TrainingSet(balanced)], [penalty], Scaling.Z_SCORE, synthetic)
     fits = [by_penalty[penalty] for by_penalty in found]
     return evaluate_models(held_out_rows(split), [fit.model for fit in fits]).select(
         per_model(["none", "oversampled"], "string").alias("method"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import json_text
 from txnrisk.functions.columns import evaluated_once, is_finite
-from txnrisk.functions.payments import first_feature, payment_columns
+from txnrisk.functions.payments import all_features_finite, first_feature, payment_columns
 from txnrisk.operators.ordering import RANGE, KeyRanges
 from txnrisk.schema import FEATURE_NAMES, FEATURES, LABEL, LABEL_NAME
 from txnrisk.workspace import materialize
@@ -26,11 +26,14 @@ def parse_messages(messages: DataFrame, feature_names: Sequence[str] = FEATURE_N
     """
     numbers = F.col("numbers")
     decoded = json_text.object_numbers(F.col("text"), [*feature_names, LABEL_NAME])
-    checked = F.struct(
+    no_feature = F.lit(None).cast("string")
+    sound = F.struct(numbers.alias("finite"), no_feature.alias("missing"), no_feature.alias("spoilt"))
+    faulty = F.struct(
         F.transform(numbers, lambda value: F.when(is_finite(value), value)).alias("finite"),
         first_feature(numbers, feature_names, F.isnull).alias("missing"),
         first_feature(numbers, feature_names, lambda value: ~is_finite(value)).alias("spoilt"),
     )
+    checked = F.when(all_features_finite(numbers, feature_names), sound).otherwise(faulty)
     reason = (
         F.when(F.col("finite").isNull(), "malformed")
         .when(F.col("missing").isNotNull(), "missing_feature")

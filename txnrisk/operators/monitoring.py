@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +14,14 @@ from txnrisk.operators.joins import salted_lookup
 from txnrisk.operators.ordering import keys_at
 from txnrisk.operators.scaling import FEATURE_NO, feature_values, per_feature
 from txnrisk.schema import FEATURE_NAMES, FEATURES, ID
-from txnrisk.workspace import materialize
+from txnrisk.workspace import cached, materialize
 
 # Time moves by its nature, so it is not watched for drift.
 DRIFT_FEATURES = tuple(name for name in FEATURE_NAMES if name != "Time")
 DRIFT_BINS = 10
+# Histogram cells are equally wide in asinh(value), which lies within 711 of 0 for every finite double.
+_CELLS_PER_UNIT = 256
+_CELLS_PER_FEATURE = 2 * 711 * _CELLS_PER_UNIT
 
 # A payment that occurs in very many uploads is looked up in up to this many tasks.
 AUDIT_SALTS = 4096
@@ -28,15 +32,27 @@ def sent_date() -> Column:
 
 
 def _bin_edges(history: DataFrame, feature_names: Sequence[str]) -> list[list[float]]:
-    """For each feature, the exact values that cut the history into equally full bins."""
-    n_rows = history.count()
+    """For each feature, the exact values that cut the history into equally full bins.
+
+    A histogram with fixed cells shows which cells hold an edge. Only their values, normally a hundredth of all,
+    then have to be put in order.
+    """
+    cell_no = F.col(FEATURE_NO) * _CELLS_PER_FEATURE + F.floor(F.asinh("value") * _CELLS_PER_UNIT)
+    values = feature_values(history, feature_names, ID).select(cell_no.alias("cell"), "value", ID)
+    histogram = values.groupBy("cell").count().toArrow().sort_by("cell")
+    cells, sizes = histogram["cell"].to_numpy(), histogram["count"].to_numpy()
+    n_rows = int(sizes.sum()) // len(feature_names)
     if not n_rows:
         return [[] for _ in feature_names]
+
     within = [-(-edge * n_rows // DRIFT_BINS) - 1 for edge in range(1, DRIFT_BINS)]
-    positions = [feature_no * n_rows + position for feature_no in range(len(feature_names)) for position in within]
-    values = feature_values(history, feature_names, ID)
-    edges = [key[1] for key in keys_at(values, [FEATURE_NO, "value", ID], n_rows * len(feature_names), positions)]
-    return [edges[first : first + len(within)] for first in range(0, len(edges), len(within))]
+    positions = np.add.outer(np.arange(len(feature_names)) * n_rows, within).ravel()
+    holders = np.searchsorted(sizes.cumsum(), positions, side="right")
+    needed = np.isin(np.arange(len(cells)), holders)
+    positions -= np.where(needed, 0, sizes).cumsum()[holders]
+    with cached(values.where(f"cell IN ({', '.join(map(str, cells[needed]))})")) as near:
+        keys = keys_at(near, ["cell", "value", ID], int(sizes[needed].sum()), positions.tolist())
+    return np.reshape([value for _, value, _ in keys], (len(feature_names), len(within))).tolist()
 
 
 def _bin_shares(values: DataFrame, edges: list[list[float]], by: Sequence[str]) -> DataFrame:

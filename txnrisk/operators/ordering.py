@@ -1,4 +1,4 @@
-"""Exact positions in a global order, without ever sorting in one task.
+"""Exact positions in a global order, without sorting a large table in one task.
 
 A window with no partition runs as a single task, and one partitioned by class runs as two. Here a bounded sample
 cuts the key space into ranges of similar size. Counting the rows of each range gives its first position, and
@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import evaluated_once, literal_array, random_fraction
+from txnrisk.functions.columns import evaluated_once, literal_array, random_fraction, sql_array
 from txnrisk.schema import DEFAULT_SEED, ID
 
 RANGE = "range_no"
@@ -28,11 +28,13 @@ POSITION = "position"
 # At most MAX_RANGES * SAMPLES_PER_RANGE keys are collected, and at most MAX_RANGES enter a query plan.
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
+# Up to this many rows are sorted in less time than it takes to divide them.
+MAX_UNDIVIDED_ROWS = 250_000
 
 
 def range_count(n_rows: int) -> int:
     """How many ranges to cut. The square root lets their number and their size share the growth of the data."""
-    return min(MAX_RANGES, max(1, math.isqrt(n_rows) // 4))
+    return 1 if n_rows <= MAX_UNDIVIDED_ROWS else min(MAX_RANGES, math.isqrt(n_rows) // 4 + 2)
 
 
 def per_range(values: Sequence, element_type: str = "bigint") -> Column:
@@ -50,7 +52,9 @@ class KeyRanges:
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], n_rows: int) -> KeyRanges:
         """Ranges that hold similar shares of the `n_rows` rows."""
-        chance = range_count(n_rows) * SAMPLES_PER_RANGE / max(n_rows, 1)
+        if range_count(n_rows) == 1:
+            return cls(keys, [])
+        chance = range_count(n_rows) * SAMPLES_PER_RANGE / n_rows
         drawn = rows.select(*keys).where(random_fraction(DEFAULT_SEED, "ranges", *keys) < chance).toArrow()
         sample = sorted(zip(*(column.to_pylist() for column in drawn.columns)), key=_nan_last)
         return cls(keys, sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE])
@@ -65,18 +69,19 @@ class KeyRanges:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's range number, by a binary search that is unrolled into one projection per bit."""
         types = dict(rows.dtypes)
-        key = F.struct(*self.keys)
-        key_type = "struct<{}>".format(", ".join(f"{name}: {types[name]}" for name in self.keys))
         rows = rows.withColumn(RANGE, F.lit(0))
         for bit in reversed(range(len(self.bounds).bit_length())):
-            pivots = [dict(zip(self.keys, bound)) for bound in self.bounds[2**bit - 1 :: 2 ** (bit + 1)]]
-            passed = F.when(per_range(pivots, key_type) <= key, 1).otherwise(0)
-            rows = rows.withColumn(RANGE, F.shiftleft(RANGE, 1).bitwiseOR(passed))
+            pivots = zip(*self.bounds[2**bit - 1 :: 2 ** (bit + 1)])
+            reached = "true"
+            for key, values in reversed(list(zip(self.keys, pivots))):
+                pivot = f"get({sql_array(values, types[key])}, {RANGE})"
+                reached = f"({pivot} < `{key}` OR {pivot} = `{key}` AND {reached})"
+            rows = rows.withColumn(RANGE, F.expr(f"shiftleft({RANGE}, 1) | if({reached}, 1, 0)"))
         return rows.withColumn(RANGE, evaluated_once(RANGE))
 
     def starts(self, ranged: DataFrame) -> list[int]:
         """The position of each range's first row, given rows that went through `assign`."""
-        sizes = dict(ranged.groupBy(RANGE).count().collect())
+        sizes = dict(ranged.groupBy(RANGE).count().collect()) if self.bounds else {}
         return list(accumulate((sizes.get(number, 0) for number in range(len(self) - 1)), initial=0))
 
     def number(self, ranged: DataFrame, starts: Sequence[int]) -> DataFrame:

@@ -20,7 +20,8 @@ def feature_values(payments: DataFrame, feature_names: Sequence[str], *keep: Col
 
     Aggregating this is faster than one aggregate per column, which is too wide for code generation.
     """
-    return payments.select(*keep, F.posexplode(vector(map(column_of, feature_names))).alias(FEATURE_NO, "value"))
+    rows = payments.select(*keep, vector(map(column_of, feature_names)).alias("values"))
+    return rows.select("*", F.posexplode("values").alias(FEATURE_NO, "value")).drop("values")
 
 
 def per_feature(values: Sequence, element_type: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TxnRiskError
-from txnrisk.functions.columns import all_finite, literal_array, vector
+from txnrisk.functions.columns import all_finite, evaluated_once, literal_array, vector
 from txnrisk.functions.scoring import DEFAULT_THRESHOLD, is_flagged, margin, probability
 from txnrisk.model import Model
 from txnrisk.schema import ID, LABEL
@@ -36,6 +36,13 @@ def alerts(payments: DataFrame, model: Model, threshold: float = DEFAULT_THRESHO
     return flagged.withColumn("prediction", F.lit(1.0))
 
 
+def alerts_and_rejects(parsed: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The few parsed lines or messages that a scoring job stores: the flagged ones, and those with a `reason`."""
+    scored = with_margin(parsed, model).drop(*set(model.scaler.columns) - {"time_s", "amount"})
+    notable = F.col("reason").isNotNull() | is_flagged(F.col(MARGIN), threshold)
+    return scored.where(notable).drop(MARGIN).withColumn("prediction", F.lit(1.0))
+
+
 def with_margin_of(payments: DataFrame, models: Sequence[Model], model_no: Column) -> DataFrame:
     """Score each payment with the model at a position of its own, adding that position and the margin.
 
@@ -57,7 +64,7 @@ def with_margin_of(payments: DataFrame, models: Sequence[Model], model_no: Colum
     terms = (f"weights.slope_{place} * (`{column}` - weights.mean_{place})" for place, column in enumerate(columns))
     return (
         payments.withColumn(MODEL_NO, model_no)
-        .withColumn("weights", F.get(table, MODEL_NO))
+        .withColumn("weights", evaluated_once(F.get(table, MODEL_NO)))
         .withColumn(MARGIN, F.expr(" + ".join(["weights.intercept", *terms])))
         .drop("weights")
     )

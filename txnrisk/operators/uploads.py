@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import csv_text
-from txnrisk.functions.columns import evaluated_once, literal_array
-from txnrisk.functions.payments import first_feature, payment_columns
+from txnrisk.functions.columns import evaluated_once, is_finite, literal_array
+from txnrisk.functions.payments import all_features_finite, first_feature, payment_columns
 from txnrisk.operators.joins import salted_lookup
 from txnrisk.schema import FEATURE_NAMES, LABEL_NAME
 
@@ -78,14 +78,18 @@ def parse_lines(
     else:
         located = _data_lines_with(lines, uploads.join(layouts, "upload_id", "left"), "inner")
 
-    fields, numbers = F.col("fields"), F.col("numbers")
-    in_model_order = F.when(F.size(fields) == F.col("width"), F.transform("places", lambda place: F.get(fields, place)))
+    numbers = F.col("numbers")
+    picks = ", ".join(f"get(fields, get(places, {place}))" for place in range(len(feature_names) + 1))
+    in_model_order = F.expr(f"if(places IS NOT NULL AND size(fields) = width, array({picks}), NULL)")
     reason = (
         F.when(F.col("places").isNull(), "bad_header")
         .when(numbers.isNull(), "field_count")
         .when(F.col("bad_feature").isNotNull(), "bad_value")
     )
-    bad_feature = first_feature(numbers, feature_names, lambda value: value.isNull() | F.isnan(value - value))
+    bad_feature = F.when(
+        ~all_features_finite(numbers, feature_names),
+        first_feature(numbers, feature_names, lambda value: value.isNull() | ~is_finite(value)),
+    )
     return (
         located.withColumn("fields", evaluated_once(csv_text.field_numbers(F.col("line_text"))))
         .withColumn("numbers", evaluated_once(in_model_order))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.scoring import DEFAULT_THRESHOLD, is_flagged, margin
+from txnrisk.functions.scoring import DEFAULT_THRESHOLD
 from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators.messages import encode_messages
-from txnrisk.operators.scoring import alerts
-from txnrisk.plans.ingest import LINE_KEY, uploaded_payments
+from txnrisk.operators.scoring import alerts, alerts_and_rejects
+from txnrisk.operators.uploads import parse_lines
+from txnrisk.plans.ingest import LINE_KEY, setting_aside
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
 from txnrisk.sources.csv_files import read_upload_lines
 from txnrisk.sources.models import load_model
@@ -29,8 +30,9 @@ def score_uploads(
     """
     model = load_model(spark, models_path, BALANCED)
     lines = read_upload_lines(spark, uploads_path)
-    with uploaded_payments(lines, folder, model.feature_names, is_flagged(margin(model), threshold)) as flagged:
-        found = flagged.withColumn("prediction", F.lit(1.0)).select(*LINE_KEY, *ALERT_COLUMNS)
+    notable = alerts_and_rejects(parse_lines(lines, model.feature_names), model, threshold)
+    with setting_aside(lines, notable, folder, model.feature_names) as flagged:
+        found = flagged.select(*LINE_KEY, *ALERT_COLUMNS)
         stored, _ = run_together(
             spark,
             lambda: OutputFolder(folder).write_table("flagged_lines", found),
@@ -51,7 +53,7 @@ def process_uploads(
     lines = read_upload_lines(spark, uploads_path)
     store, topic = AlertStore(spark, folder), FolderTopic(new_folder(spark, "topic"))
     store.clear()
-    with uploaded_payments(lines, folder) as payments:
+    with setting_aside(lines, parse_lines(lines), folder) as payments:
         run_together(
             spark,
             lambda: store.deliver(alerts(payments, file_model, threshold), "batch", "files"),
@@ -69,3 +71,8 @@ def export_alerts(stored: DataFrame, folder: str) -> DataFrame:
     )
     both = as_csv.select(F.lit("csv"), "*").union(as_json.select(F.lit("json"), "*"))
     return both.toDF("export_format", *ALERT_COLUMNS)
+
+
+def export_store(spark: SparkSession, store_folder: str, folder: str) -> DataFrame:
+    """Export everything in an alert store."""
+    return export_alerts(AlertStore(spark, store_folder).read(), folder)

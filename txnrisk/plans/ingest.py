@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.history import unusable, usable
@@ -23,17 +23,15 @@ REFUSED_UPLOADS = "refused_uploads"
 
 
 @contextmanager
-def uploaded_payments(
-    lines: DataFrame, folder: str, feature_names: Sequence[str] = FEATURE_NAMES, wanted: Column | None = None
+def setting_aside(
+    lines: DataFrame, parsed: DataFrame, folder: str, feature_names: Sequence[str] = FEATURE_NAMES
 ) -> Iterator[DataFrame]:
-    """The good lines of uploads, parsed once for any number of uses within a `with` block.
+    """The good ones among parsed lines, computed once for any number of uses within a `with` block.
 
     Rejected lines, with their reasons, and refused files, with the columns at fault, are written to the folder.
-    A job that needs only some of the good lines says which are `wanted`, so that the others are never stored.
     """
-    outputs, rejected = OutputFolder(folder), F.col("reason").isNotNull()
-    parsed = parse_lines(lines, feature_names).withColumn("line_text", F.when(rejected, F.col("line_text")))
-    with cached(parsed if wanted is None else parsed.where(rejected | wanted)) as kept:
+    outputs = OutputFolder(folder)
+    with cached(parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))) as kept:
         run_together(
             lines.sparkSession,
             lambda: outputs.write_table(REJECTED_LINES, rejected_lines(kept)),
@@ -44,7 +42,8 @@ def uploaded_payments(
 
 def ingest_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
     """Load the good lines of CSV files into one typed `payments` table, replacing an earlier load, and return it."""
-    with uploaded_payments(read_upload_lines(spark, uploads_path), folder) as payments:
+    lines = read_upload_lines(spark, uploads_path)
+    with setting_aside(lines, parse_lines(lines), folder) as payments:
         return OutputFolder(folder).write_table("payments", payments.select(*LINE_KEY, *FEATURES, LABEL))
 
 
@@ -56,7 +55,8 @@ def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> D
 
 def publish_uploads(spark: SparkSession, uploads_path: str, topic: Topic, folder: str) -> None:
     """Publish each good line as a JSON message that also says which upload and line it came from."""
-    with uploaded_payments(read_upload_lines(spark, uploads_path), folder) as payments:
+    lines = read_upload_lines(spark, uploads_path)
+    with setting_aside(lines, parse_lines(lines), folder) as payments:
         topic.publish(encode_messages(payments, carry=LINE_KEY))
 
 

@@ -142,19 +142,18 @@ def _path_length_sql(n_rows: str) -> str:
 
 
 def anomaly_scores_sql(rows: str) -> str:
-    """The rows with their `score` from the saved forest, found by walking every tree."""
+    """The rows with their `score` from the saved forest, found by taking eight steps down every tree."""
+    walk = f"(SELECT row_no, [{COLUMNS}] AS features, tree_id, 0 AS node_no, 0 AS depth FROM payments, saved_trees)"
+    for _ in range(8):
+        walk = f"""(
+            SELECT row_no, features, tree_id, depth + (split_feature IS NOT NULL)::INT AS depth,
+                   coalesce(if(features[split_feature + 1] <= split_value, left_node, right_node), node_no) AS node_no
+            FROM {walk} LEFT JOIN tree_nodes USING (tree_id, node_no))"""
     return f"""(
-    WITH RECURSIVE payments AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {rows}),
-    cells AS MATERIALIZED (SELECT row_no, place - 1 AS split_feature, value FROM {feature_values_sql("payments")}),
+    WITH payments AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM {rows}),
     tree_nodes AS MATERIALIZED (
         SELECT tree_id, unnest(range(len(nodes))) AS node_no, unnest(nodes, recursive := true) FROM saved_trees),
-    walk AS (
-        SELECT row_no, tree_id, 0 AS node_no, 0 AS depth FROM payments, saved_trees
-        UNION ALL
-        SELECT row_no, tree_id, if(value <= split_value, left_node, right_node), depth + 1
-        FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN cells USING (row_no, split_feature)),
-    scores AS (
-        SELECT row_no, pow(2, -avg(depth + {_path_length_sql("n_rows")} ORDER BY tree_id) / {_path_length_sql("256")})
-            AS score
-        FROM walk JOIN tree_nodes USING (tree_id, node_no) WHERE split_feature IS NULL GROUP BY row_no)
-    SELECT * FROM payments JOIN scores USING (row_no))"""
+    lengths AS (
+        SELECT row_no, avg((depth + {_path_length_sql("n_rows")})::DECIMAL(18, 15)) AS mean_length
+        FROM {walk} LEFT JOIN tree_nodes USING (tree_id, node_no) GROUP BY row_no)
+    SELECT *, pow(2, -mean_length / {_path_length_sql("256")}) AS score FROM payments JOIN lengths USING (row_no))"""

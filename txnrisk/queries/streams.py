@@ -23,7 +23,6 @@ from txnrisk.queries.inputs import (
     scorable_history,
     scored_sql,
 )
-from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.models import load_models
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
@@ -39,8 +38,8 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the standard model flags, after they have been appended to an alert store."""
-    model, folder = model_in_use(spark, data_dir, STANDARD), new_folder(spark, "stream")
-    return alerts.start_scoring(_topic(spark, data_dir), model, AlertStore(spark, folder), folder).finish()
+    topic = FolderTopic(table_path(data_dir, "txn_messages"))
+    return alerts.score_topic(spark, topic, table_path(data_dir, "saved_models"), new_folder(spark, "stream")).finish()
 
 
 STREAM_ALERTS_SQL = f"""

@@ -95,7 +95,7 @@ GROUP BY upload_id"""
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of each day's messages has moved from the history, as a population stability index."""
-    return monitoring.feature_drift(scorable_history(spark, data_dir), topic_payments(spark, data_dir))
+    return monitoring.feature_drift(spread(scorable_history(spark, data_dir)), topic_payments(spark, data_dir))
 
 
 FEATURE_DRIFT_SQL = f"""

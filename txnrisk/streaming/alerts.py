@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import evaluated_once
 from txnrisk.functions.scoring import DEFAULT_THRESHOLD, is_flagged
-from txnrisk.model import Model
+from txnrisk.model import STANDARD, Model
 from txnrisk.operators.forest import Forest, with_anomaly_score
 from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, rejected_messages, valid_messages
-from txnrisk.operators.scoring import MARGIN, with_margin, with_margin_as_of
+from txnrisk.operators.scoring import MARGIN, alerts_and_rejects, with_margin_as_of
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
+from txnrisk.sources.models import load_model
 from txnrisk.sources.outputs import OutputFolder
+from txnrisk.sources.topic import Topic
 from txnrisk.streaming.sinks import Batch, StreamJob, append_to_table, for_each_batch, read_so_far
 from txnrisk.workspace import cached, run_together, spread
 
@@ -42,12 +44,8 @@ def start_scoring(
     store.create()
 
     def handle(batch: Batch) -> None:
-        scored = with_margin(parse_messages(spread(batch.rows), model.feature_names), model)
-        invalid = F.col("reason").isNotNull()
-        notable = scored.where(invalid | is_flagged(F.col(MARGIN), threshold)).select(
-            *MESSAGE_KEY, "time_s", "amount", F.lit(1.0).alias("prediction"), "reason", "bad_feature", "payload"
-        )
-        with cached(notable):
+        parsed = parse_messages(spread(batch.rows), model.feature_names)
+        with cached(alerts_and_rejects(parsed, model, threshold)) as notable:
             flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
             run_together(
                 notable.sparkSession,
@@ -63,6 +61,20 @@ def start_scoring(
     return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path(FLAGGED_MESSAGES), _FLAGGED_SCHEMA))
 
 
+def score_topic(
+    spark: SparkSession,
+    topic: Topic,
+    models_path: str,
+    folder: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    console: bool = False,
+    interval: str | None = None,
+) -> StreamJob:
+    """Start scoring a topic with the saved standard model, keeping the alert store in the job's own folder."""
+    model = load_model(spark, models_path, STANDARD)
+    return start_scoring(topic.stream(spark), model, AlertStore(spark, folder), folder, threshold, console, interval)
+
+
 def start_quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Append the messages that cannot be scored to a table, with their reason and their bytes."""
     return append_to_table(rejected_messages(parse_messages(messages)), folder, QUARANTINE, interval)

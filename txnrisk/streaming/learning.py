@@ -8,6 +8,7 @@ the model can follow drift. A message is always scored before its own label is l
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,16 +16,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import literal_array
+from txnrisk.functions.columns import evaluated_once, literal_array
 from txnrisk.functions.scoring import is_flagged, log_loss, margin
 from txnrisk.model import Model
-from txnrisk.operators.blocks import pack
+from txnrisk.operators.blocks import CachedBlocks, pack
 from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, valid_messages
 from txnrisk.operators.monitoring import sent_date
 from txnrisk.operators.newton import Problem, minimise
-from txnrisk.operators.scoring import MARGIN, MODEL_NO, per_model, with_margin_of
+from txnrisk.operators.scoring import MARGIN, MODEL_NO, with_margin_of
 from txnrisk.schema import FEATURES, LABEL, PART
 from txnrisk.sources.outputs import OutputFolder
+from txnrisk.sources.tables import small_table
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
 from txnrisk.workspace import cached, run_together, spread
 
@@ -37,7 +39,7 @@ UPDATE_TOLERANCE = 1e-3
 
 _VERSIONS = """version bigint, first_sent_date date, n_messages bigint, n_labelled bigint, n_alerts bigint,
     log_loss double, saved_model_log_loss double, coefficients array<double>, intercept double"""
-_STATE = "stiffness array<double>, learnt_until date, batch bigint"
+_STATE = "stiffness array<double>, learnt_until date"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Belief:
     version: int = 0
     learnt_until: date | None = None
 
-    def updated(self, blocks: DataFrame, part: int, day: date, n_labelled: int) -> Belief:
+    def updated(self, blocks: CachedBlocks, part: int, day: date, n_labelled: int) -> Belief:
         """The next version, after the labelled messages in one part of the blocks."""
         learnt_until = max(day, self.learnt_until or day)
         kept = DAILY_RETENTION ** (learnt_until - (self.learnt_until or day)).days
@@ -70,7 +72,7 @@ def _prior_stiffness() -> np.ndarray:
 
 def _belief_before(spark: SparkSession, versions_path: str, batch_number: int, saved: Model) -> Belief:
     """Versions that a failed attempt at this very batch left behind are ignored."""
-    versions = read_so_far(spark, versions_path, f"{_VERSIONS}, {_STATE}")
+    versions = read_so_far(spark, versions_path, f"{_VERSIONS}, {_STATE}, batch bigint")
     last = versions.where(F.col("batch") < batch_number).orderBy(F.desc("version")).first()
     if last is None:
         return Belief(saved, _prior_stiffness())
@@ -78,47 +80,51 @@ def _belief_before(spark: SparkSession, versions_path: str, batch_number: int, s
     return Belief(model, np.reshape(last.stiffness, _prior_stiffness().shape), last.version, last.learnt_until)
 
 
-def _learn_from(messages: DataFrame, batch_number: int, saved: Model, outputs: OutputFolder) -> None:
-    labels_on = dict(messages.groupBy("sent_date").agg(F.count(LABEL)).collect())
-    if not labels_on:
-        return
+def _in_steps(payments: DataFrame) -> tuple[DataFrame, list[tuple[date, int]]]:
+    """Number the payments' days as parts; also return each part's last day and how many labels it has."""
+    labels_on = dict(payments.groupBy("sent_date").agg(F.count(LABEL)).collect())
     days = sorted(labels_on)
-    days_per_step = math.ceil(len(days) / MAX_STEPS_PER_BATCH)
+    days_per_step = max(1, math.ceil(len(days) / MAX_STEPS_PER_BATCH))
     steps = [days[first : first + days_per_step] for first in range(0, len(days), days_per_step)]
     day_no = F.array_position(literal_array(map(str, days), "date"), F.col("sent_date")) - 1
-    parted = messages.withColumn(PART, (day_no / days_per_step).cast("int"))
-
-    beliefs = [_belief_before(messages.sparkSession, outputs.path("versions"), batch_number, saved)]
-    with cached(pack(parted.where(F.col(LABEL).isNotNull()))) as blocks:
-        for part, step in enumerate(steps):
-            beliefs.append(beliefs[-1].updated(blocks, part, step[-1], sum(labels_on[day] for day in step)))
-    used, learnt = beliefs[:-1], beliefs[1:]
-
-    scored = with_margin_of(parted, [belief.model for belief in used], F.col(PART))
-    version = (F.col(MODEL_NO) + used[0].version).cast("bigint").alias("version")
-    flagged = is_flagged(F.col(MARGIN))
-    found = scored.where(flagged).select(*MESSAGE_KEY, version, "time_s", "amount", MARGIN)
-    versions = (
-        scored.withColumn("saved_margin", margin(saved))
-        .groupBy(MODEL_NO)
-        .agg(
-            per_model([belief.version for belief in learnt], "bigint").alias("version"),
-            F.min("sent_date").alias("first_sent_date"),
-            F.count("*").alias("n_messages"),
-            F.count(LABEL).alias("n_labelled"),
-            F.count_if(flagged).alias("n_alerts"),
-            F.avg(log_loss(F.col(MARGIN), F.col(LABEL))).alias("log_loss"),
-            F.avg(log_loss(F.col("saved_margin"), F.col(LABEL))).alias("saved_model_log_loss"),
-            per_model([belief.model.coefficients for belief in learnt], "array<double>").alias("coefficients"),
-            per_model([belief.model.intercept for belief in learnt], "double").alias("intercept"),
-            per_model([belief.stiffness.ravel().tolist() for belief in learnt], "array<double>").alias("stiffness"),
-            per_model([str(belief.learnt_until) for belief in learnt], "date").alias("learnt_until"),
-        )
+    parted = payments.withColumn(PART, (day_no / days_per_step).cast("int"))
+    return parted, [(step[-1], sum(map(labels_on.get, step))) for step in steps]
+
+
+def _version_rows(scored: DataFrame, learnt: Sequence[Belief]) -> DataFrame:
+    """Each new belief, with how the messages of its step had been scored."""
+    results = scored.groupBy(MODEL_NO).agg(
+        F.min("sent_date"),
+        F.count("*"),
+        F.count(LABEL),
+        F.count_if(is_flagged(F.col(MARGIN))),
+        F.avg(log_loss(F.col(MARGIN), F.col(LABEL))),
+        F.avg(log_loss(F.col("saved_margin"), F.col(LABEL))),
     )
+    rows = [
+        (new.version, *result[1:], new.model.coefficients, new.model.intercept, new.stiffness.ravel(), new.learnt_until)
+        for new, result in zip(learnt, sorted(results.collect()), strict=True)
+    ]
+    return small_table(scored.sparkSession, rows, f"{_VERSIONS}, {_STATE}")
+
+
+def _learn_from(payments: DataFrame, batch_number: int, saved: Model, outputs: OutputFolder) -> None:
+    spark = payments.sparkSession
+    parted, steps = _in_steps(payments)
+    if not steps:
+        return
+    beliefs = [_belief_before(spark, outputs.path("versions"), batch_number, saved)]
+    with CachedBlocks(pack(parted.where(F.col(LABEL).isNotNull()))) as blocks:
+        for part, (last_day, n_labelled) in enumerate(steps):
+            beliefs.append(beliefs[-1].updated(blocks, part, last_day, n_labelled))
+
+    scored = with_margin_of(parted, [belief.model for belief in beliefs[:-1]], F.col(PART))
+    version = (F.col(MODEL_NO) + beliefs[0].version).cast("bigint").alias("version")
+    judged = scored.select(*MESSAGE_KEY, version, "time_s", "amount", evaluated_once(MARGIN).alias(MARGIN))
     run_together(
-        messages.sparkSession,
-        lambda: outputs.write_table(f"adaptive_alerts/batch={batch_number}", found),
-        lambda: outputs.write_table(f"versions/batch={batch_number}", versions.drop(MODEL_NO)),
+        spark,
+        lambda: outputs.write_table(f"adaptive_alerts/batch={batch_number}", judged.where(is_flagged(F.col(MARGIN)))),
+        lambda: outputs.write_table(f"versions/batch={batch_number}", _version_rows(scored, beliefs[1:])),
     )
 
 
@@ -131,8 +137,8 @@ def start_learning(messages: DataFrame, saved: Model, folder: str, interval: str
     outputs = OutputFolder(folder)
 
     def handle(batch: Batch) -> None:
-        valid = valid_messages(parse_messages(spread(batch.rows)))
-        with cached(valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL)) as payments:
+        valid = valid_messages(parse_messages(spread(batch.rows))).withColumn("saved_margin", margin(saved))
+        with cached(valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL, "saved_margin")) as payments:
             _learn_from(payments, batch.number, saved, outputs)
 
     query = for_each_batch(messages, folder, interval, handle)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnrisk.sources.outputs import OutputFolder
+from txnrisk.sources.tables import small_table
 from txnrisk.workspace import exists
 
 
@@ -38,7 +39,7 @@ class Batch:
 
 def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stream's Parquet output, which is empty until its first batch."""
-    empty = spark.createDataFrame([], schema)
+    empty = small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(empty.columns) if exists(spark, path) else empty
 
 
