@@ -36,7 +36,7 @@ def auc(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def ridge_fit(features: np.ndarray, labels: np.ndarray, strength: float, ddof: int):
-    """The margin function that minimises mean log loss + strength * sum(w^2) / 2, by damped reweighted least squares."""
+    """The margin function that minimises mean log loss + strength * sum(w^2) / 2, by many short steps."""
 
     def design(rows: np.ndarray) -> np.ndarray:
         return np.c_[(rows - features.mean(axis=0)) / features.std(axis=0, ddof=ddof), np.ones(len(rows))]

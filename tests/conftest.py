@@ -55,7 +55,25 @@ def finely_divided(monkeypatch):
     monkeypatch.setattr(uploads, "LINES_PER_RUN", 7)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 40)
+    monkeypatch.setattr(neighbours, "MAX_COLLECTED_POINTS", 400)
     monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 25)
     monkeypatch.setattr(oversampling, "PAYMENTS_PER_GROUP", 8)
     monkeypatch.setattr(oversampling, "PAIRS_PER_RECIPE", 16)
     monkeypatch.setattr(oversampling, "DRAWS_PER_RECIPE", 50)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

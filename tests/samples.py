@@ -60,6 +60,10 @@ def payload(time_s: float, amount: float, **other) -> bytes:
     return json.dumps({**dict.fromkeys(FEATURE_NAMES, 0.5), "Time": time_s, "Amount": amount, **other}).encode()
 
 
+def labelled_payloads(features: np.ndarray, labels: np.ndarray) -> list[bytes]:
+    return [json.dumps(dict(zip([*FEATURE_NAMES, "Class"], row))).encode() for row in np.c_[features, labels].tolist()]
+
+
 def write_table(path: Path | str, name: str, rows: Sequence[tuple]) -> str:
     schema = StructType.fromDDL(SCHEMAS[name])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
@@ -80,8 +84,7 @@ def _awkward_history() -> list[tuple]:
     features[1::7, -1] = 1.0
     features[[4, 5, 7], -1] = -12.5, 0.0, 250_000.0
     features, labels = features.astype(object), labels.astype(object)
-    for row, column, value in ((10, 0, None), (11, 29, math.nan), (13, 5, math.inf), (14, 29, -math.inf), (13, 9, None)):
-        features[row, column] = value
+    features[[10, 11, 13, 13, 14], [0, 29, 5, 9, 29]] = None, math.nan, math.inf, None, -math.inf
     labels[[16, 17, 19, 11]] = None, -1, 2, 9
     return history_rows(features, labels)[::-1]
 
@@ -112,10 +115,9 @@ def _awkward_uploads(features: np.ndarray) -> tuple[list[tuple], list[tuple]]:
 
 
 def _awkward_messages(features: np.ndarray, labels: np.ndarray) -> list[tuple]:
-    sound = [json.dumps(dict(zip([*FEATURE_NAMES, "Class"], row))).encode() for row in np.c_[features, labels].tolist()]
     large = payload(9, 5000)
     payloads = [
-        *sound,
+        *labelled_payloads(features, labels),
         *[large] * 40,
         *(payload(-0.0, 4000, Class=label) for label in (1, 0.0, "1", 2, None, True, math.nan)),
         *(payload(0, 4000, V3=value) for value in (None, "1.5", math.nan, -math.inf, True, [1], {"V3": 1}, 7)),
@@ -153,7 +155,8 @@ def _saved_models() -> list[tuple]:
         stds = np.r_[1e5, np.ones(28), 60.0]
         weights[[6, 8]], stds[8], weights[20] = 0.0, 0.0, -weights[10]
         means = np.full(30, 0.0 if trainer == "standard" else 0.1)
-        rows.append((model_id, trainer, START + timedelta(hours=hours), FEATURE_NAMES, means, stds, weights, -2.0, None))
+        saved_at = START + timedelta(hours=hours)
+        rows.append((model_id, trainer, saved_at, FEATURE_NAMES, means, stds, weights, -2.0, None))
     return rows
 
 

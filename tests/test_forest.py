@@ -8,9 +8,12 @@ from tests import by_hand, samples
 from tests.compare import assert_same_rows
 from txnrisk.errors import NotEnoughDataError
 from txnrisk.operators.forest import Forest, average_path_length, grow_forest, with_anomaly_score
+from txnrisk.plans.training import train_forest
 from txnrisk.queries import anomalies
 from txnrisk.queries.inputs import scorable_history
 from txnrisk.schema import column_of
+from txnrisk.sources.forests import load_forest
+from txnrisk.sources.tables import table_path
 
 
 def trees_of(nodes) -> dict[int, dict]:
@@ -44,7 +47,8 @@ def test_trees_follow_the_rules_on_independent_samples(spark, request, data):
     drawn = [checked_sample(trees[tree_no], payments, depth_limit=8) for tree_no in range(100)]
     assert {len(sample) for sample in drawn} == {256}
 
-    times_drawn, chance = np.bincount(np.concatenate(drawn), minlength=max(payments) + 1)[list(payments)], 256 / len(payments)
+    times_drawn = np.bincount(np.concatenate(drawn), minlength=max(payments) + 1)[list(payments)]
+    chance = 256 / len(payments)
     assert times_drawn.var() == pytest.approx(100 * chance * (1 - chance), rel=0.2)
     assert abs(np.corrcoef(list(payments), times_drawn)[0, 1]) < 4 / math.sqrt(len(payments))
 
@@ -72,6 +76,13 @@ def test_scores_equal_a_recursive_walk_and_outliers_come_first(spark):
     assert set(np.argsort(scores)[-2:]) == {17, 60}
 
 
+def test_a_saved_forest_scores_like_the_one_that_was_grown(spark, tmp_path, awkward_data):
+    train_forest(spark, table_path(awkward_data, "card_txns"), str(tmp_path))
+    payments = scorable_history(spark, awkward_data)
+    saved, grown = load_forest(spark, str(tmp_path / "saved_trees")), Forest.grown_on(payments)
+    assert_same_rows(with_anomaly_score(payments, saved), with_anomaly_score(payments, grown))
+
+
 def test_the_report_marks_a_twentieth_and_agrees_with_another_forest(spark, small_data):
     marked = anomalies.anomaly_report(spark, small_data).toPandas().set_index("txn_id").sort_index()
     assert marked.anomaly.tolist() == (marked.score > np.quantile(marked.score, 0.95)).tolist()

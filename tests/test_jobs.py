@@ -12,8 +12,10 @@ from tests.compare import assert_same_rows, run_sql
 from tests.samples import HEADER, csv_line
 from txnrisk.cli import main
 from txnrisk.model import BALANCED, STANDARD
+from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.plans import training as training_jobs
 from txnrisk.queries import evaluation, inputs, reports, training, uploads
+from txnrisk.queries.topic import encode_messages
 from txnrisk.schema import FEATURE_NAMES, FEATURES
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.models import load_model, load_models, save_model
@@ -91,7 +93,8 @@ def test_publish_score_watch_and_export(spark, tmp_path, models, upload, capsys)
 
         expected = [{"Time": 4.0, "Amount": 250.0, "Prediction": 1.0}] * times
         assert read_csv(export / "csv").to_dict("records") == expected
-        assert [json.loads(line) for path in export.glob("json/*.json") for line in path.read_text().split()] == expected
+        records = (line for path in export.glob("json/*.json") for line in path.read_text().splitlines())
+        assert list(map(json.loads, records)) == expected
 
     assert run("watch", job="traffic", topic=topic, models=models, output=tmp_path / "watch") == 0
     assert pd.read_parquet(tmp_path / "watch" / "hourly_traffic")[["n_messages", "n_alerts"]].sum().tolist() == [6, 2]
@@ -108,6 +111,12 @@ def test_published_messages_hold_exactly_the_uploaded_numbers(spark, request, da
         assert all(message[column] == line[column] for column in message.asDict().keys() - {"payload"})
 
 
+def test_the_history_survives_being_encoded_and_parsed(spark, awkward_data):
+    parsed = valid_messages(parse_messages(encode_messages(spark, awkward_data))).select(*FEATURES, "is_fraud")
+    history = f"SELECT {inputs.COLUMNS}, if(is_fraud IN (0, 1), is_fraud, NULL) AS is_fraud FROM {inputs.SCORABLE}"
+    assert_same_rows(parsed, run_sql(history, awkward_data))
+
+
 def test_loading_files_again_replaces_the_table(spark, tmp_path, upload):
     for _ in range(2):
         assert run("load-files", uploads=upload, output=tmp_path / "output") == 0
@@ -141,7 +150,8 @@ def test_the_report_holds_every_table_and_a_rerun_replaces_it(spark, tmp_path, t
     (summary,) = run_sql(reports.MODEL_REPORT_SQL, awkward_data).to_pylist()
     assert [path.read_text() for path in tmp_path.glob("auc/*.txt")] == [summary["auc_text"] + "\n"]
 
-    ranked = f"SELECT feature Feature, importance Importance FROM ({reports.FEATURE_IMPORTANCE_SQL}) ORDER BY importance_rank"
+    ranked = f"""SELECT feature AS Feature, importance AS Importance
+        FROM ({reports.FEATURE_IMPORTANCE_SQL}) ORDER BY importance_rank"""
     assert read_csv(tmp_path / "feature_importance").to_dict("records") == run_sql(ranked, awkward_data).to_pylist()
 
     marked = read_csv(tmp_path / "anomalies")
@@ -213,6 +223,13 @@ def test_training_from_a_csv_file_and_a_failed_rerun(spark, tmp_path, capsys):
     assert load_models(spark, str(paths["models"])) == saved
 
 
+def test_on_held_out_payments_balancing_catches_more_fraud_for_more_false_alarms(spark, small_data):
+    balanced, standard = sorted(training.held_out_results(spark, small_data).collect())
+    assert sum(balanced[1:5]) == -(-len(by_hand.usable_rows(small_data)[0]) // 5)
+    assert balanced.true_positives > standard.true_positives and balanced.false_positives > standard.false_positives
+    assert min(balanced.auc, standard.auc) > 0.8
+
+
 def test_both_new_models_are_described_as_they_were_saved(spark, tiny_data):
     _, features, labels = by_hand.usable_rows(tiny_data)
     balanced, standard = sorted(training.train_and_report(spark, tiny_data).collect())

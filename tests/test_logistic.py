@@ -89,7 +89,8 @@ def test_separable_classes_still_have_a_minimum(spark):
     features, labels = samples.random_payments(200)
     features[:, 1] += 50 * labels
     (fit,) = fit_grid(samples.history(spark, features, labels), [Penalty(c_value=1000.0)], Scaling.Z_SCORE)
-    scaled, terms = (features - features.mean(axis=0)) / features.std(axis=0), (*fit.model.coefficients, fit.model.intercept)
+    scaled = (features - features.mean(axis=0)) / features.std(axis=0)
+    terms = (*fit.model.coefficients, fit.model.intercept)
     assert_is_minimum(terms, scaled, labels, 0, 1 / 200_000, fit.objective / 200_000)
 
 

@@ -11,7 +11,9 @@ from txnrisk.queries.reports import model_report
 
 QUERIES = all_queries()
 SQL = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 

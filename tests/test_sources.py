@@ -16,20 +16,6 @@ from txnrisk.sources.tables import SCHEMAS, small_table
 from txnrisk.sources.topic import FolderTopic, KafkaTopic, topic_at
 
 
-@pytest.fixture
-def setting(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_path, setting):
     texts = {"a b.csv": [f"line {number}" if number % 9 else "" for number in range(900)], "z.csv": ["only", "two"]}
     for name, lines in texts.items():
@@ -47,7 +33,8 @@ def test_history_files_may_differ_in_their_column_order(spark, tmp_path):
     (tmp_path / "2.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in (HEADER, csv_line(4, 40))))
     history = read_history(spark, str(tmp_path))
     assert history.schema == small_table(spark, [], SCHEMAS["card_txns"]).schema
-    assert [tuple(row) for row in history.orderBy("txn_id").select("file_id", "time_s", "amount", "is_fraud").collect()] == [
+    rows = history.orderBy("txn_id").select("file_id", "time_s", "amount", "is_fraud").collect()
+    assert list(map(tuple, rows)) == [
         (1, 1.0, 10.0, 1),
         (1, 2.0, None, 0),
         (1, None, None, None),
@@ -121,7 +108,9 @@ def test_kafka_addresses_options_and_columns(spark):
     wanted = {"subscribe": "payments", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "500"}
     assert wanted.items() <= topic.read_options(spark).items()
 
-    record = spark.sql("SELECT 3 partition, 7L offset, TIMESTAMP '2025-03-09 02:30:00.000001Z' timestamp, X'7B7D' value")
+    record = spark.sql(
+        "SELECT 3 AS partition, 7L AS offset, TIMESTAMP '2025-03-09 02:30:00.000001Z' AS timestamp, X'7B7D' AS value"
+    )
     messages = topic.as_messages(record)
     assert messages.dtypes == small_table(spark, [], SCHEMAS["txn_messages"]).dtypes
     assert tuple(messages.first()) == (3, 7, datetime(2025, 3, 9, 2, 30, 0, 1), b"{}")

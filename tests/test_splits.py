@@ -20,7 +20,8 @@ def test_about_a_fifth_of_every_file_and_class_is_held_out(spark, small_data, qu
     assert len(rows) == rows.txn_id.nunique() == read_table(spark, small_data, "card_txns").count()
     for column in ("everything", "file_id", "is_fraud"):
         for _, subsets in rows.groupby(column).subset:
-            assert len(subsets) < 100 or abs((subsets == "test").sum() - len(subsets) / 5) <= 2 * math.sqrt(len(subsets))
+            if len(subsets) >= 100:
+                assert abs((subsets == "test").sum() - len(subsets) / 5) <= 2 * math.sqrt(len(subsets))
 
 
 @pytest.mark.parametrize(("n_rows", "n_test"), [(0, 0), (1, 1), (5, 1), (15, 3), (501, 101)])

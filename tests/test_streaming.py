@@ -50,6 +50,7 @@ def jobs(spark, awkward_data) -> dict:
 
     return {
         "stream_alerts": lambda stream, folder: alerts.start_scoring(stream, model, AlertStore(spark, folder), folder),
+        "stream_source": alerts.start_archive,
         "stream_quarantine": alerts.start_quarantine,
         "stream_model_rollover": lambda stream, folder: alerts.start_versioned_scoring(
             stream, load_models(spark, table_path(awkward_data, "saved_models"), STANDARD), folder
@@ -124,7 +125,7 @@ def test_messages_are_read_by_the_models_own_feature_names(spark, tmp_path):
     assert [row.bad_feature for row in spark.read.parquet(f"{folder}/{alerts.QUARANTINE}").collect()] == ["Velocity"]
 
 
-def test_an_upsert_recovers_from_a_crash_while_a_bucket_is_being_replaced(spark, tmp_path, awkward_data, jobs, monkeypatch):
+def test_an_upsert_survives_a_crash_while_a_bucket_is_replaced(spark, tmp_path, awkward_data, jobs, monkeypatch):
     def crash_after_deleting(table, rows, overwrite_mode):
         for path in Path(table.path).glob("bucket=0/*"):
             path.unlink()
@@ -170,7 +171,7 @@ def test_the_model_adapts_to_a_new_kind_of_fraud_in_the_same_way_across_restarts
         return learning.start_learning(topic.stream(spark), outdated, str(tmp_path / name)).finish()
 
     for day, members in enumerate(np.split(np.arange(2400), 3)):
-        payloads = (samples.payload(0, 0, **dict(zip(FEATURE_NAMES, features[row])), Class=int(labels[row])) for row in members)
+        payloads = samples.labelled_payloads(features[members], labels[members])
         rows = [(day, offset, samples.START + timedelta(days=day), body) for offset, body in enumerate(payloads)]
         samples.write_table(tmp_path / "topic" / f"{day}.parquet", "txn_messages", rows)
         catch_up("daily")

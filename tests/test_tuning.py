@@ -50,7 +50,8 @@ def test_validation_accuracies_are_near_those_of_separate_oversampled_fits(spark
         assert (trial.fold_rows, trial.fold_frauds) == (held.sum(), labels[held].sum())
         fit = by_hand.balanced_fit(features[~held], labels[~held], trial.c_value)
         assert trial.accuracy == pytest.approx(np.mean((fit(features[held]) > 0) == labels[held]), abs=0.01)
-    assert set(trials[trials.best].c_value) == {trials[trials.mean_accuracy == trials.mean_accuracy.max()].c_value.min()}
+    leaders = trials[trials.mean_accuracy == trials.mean_accuracy.max()]
+    assert set(trials[trials.best].c_value) == {leaders.c_value.min()}
 
 
 def test_every_training_fold_needs_six_frauds(spark):

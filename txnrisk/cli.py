@@ -15,7 +15,6 @@ from txnrisk.model import BALANCED, STANDARD
 from txnrisk.plans import alerts, ingest, report, training
 from txnrisk.queries.catalog import all_queries
 from txnrisk.schema import DEFAULT_SEED
-from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_history
 from txnrisk.sources.models import load_mllib_model, load_model, save_model
 from txnrisk.sources.outputs import OutputFolder
@@ -73,7 +72,7 @@ def train(spark: SparkSession, history: str, models: str, output: str, seed: int
 def train_one(spark: SparkSession, trainer: str, history: str, models: str, seed: int) -> None:
     """Train and save the standard model, for the stream, or the balanced one, for files."""
     job = training.train_standard if trainer == STANDARD else training.train_balanced
-    job(spark, history, models, seed).held_out_results().show()
+    training.held_out_results([job(spark, history, models, seed)]).show()
 
 
 def retrain(spark: SparkSession, history: str, topic: str, models: str) -> None:
@@ -81,6 +80,11 @@ def retrain(spark: SparkSession, history: str, topic: str, models: str) -> None:
     training.retrain_with_stream_labels(spark, history, topic_at(topic), models)
 
 
+def train_forest(spark: SparkSession, history: str, output: str, seed: int) -> None:
+    """Grow and save an isolation forest."""
+    training.train_forest(spark, history, output, seed)
+
+
 def import_model(spark: SparkSession, scaler: str, classifier: str, trainer: str, models: str) -> None:
     """Take over a scaler and a classifier that were saved with MLlib."""
     save_model(spark, load_mllib_model(scaler, classifier), models, trainer)
@@ -161,6 +165,7 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     train,
     train_one,
     retrain,
+    train_forest,
     import_model,
     write_report,
     find_anomalies,
@@ -180,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
         options.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
             options.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])

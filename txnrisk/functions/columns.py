@@ -35,8 +35,8 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(columns: Iterable[str]) -> Column:
-    """True if every named column is finite; false or null if not."""
-    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in columns))
+    """True if every named column is finite; false or null if not. Only a finite number times 0 is 0."""
+    return F.expr(" + ".join(f"`{name}` * 0D" for name in columns) + " = 0D")
 
 
 def finite_or_null(column: str) -> Column:

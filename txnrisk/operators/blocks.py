@@ -15,6 +15,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import vector
 from txnrisk.operators.arrays import groups, to_matrix
@@ -140,5 +141,7 @@ class CachedBlocks:
 
         totals = self._blocks.mapInArrow(add_up_blocks, _TOTALS)
         if self._n_tasks > MAX_COLLECTED_TASKS:
-            totals = totals.repartition(MAX_COLLECTED_TASKS).mapInArrow(add_up_totals, _TOTALS)
+            # A task that is run again may differ in the last bits of its totals, but must send them the same way.
+            by_task = totals.withColumn("task", F.spark_partition_id()).repartition(MAX_COLLECTED_TASKS, "task")
+            totals = by_task.mapInArrow(add_up_totals, _TOTALS)
         return _add(_totals_in(totals.toArrow().to_batches()))

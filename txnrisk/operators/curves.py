@@ -18,7 +18,7 @@ from txnrisk.functions.scoring import is_flagged
 from txnrisk.operators.ordering import RANGE, KeyRanges, per_range
 from txnrisk.operators.scoring import MARGIN
 from txnrisk.schema import LABEL
-from txnrisk.workspace import materialize
+from txnrisk.workspace import for_sketching, materialize
 
 
 def margin_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -165,11 +165,12 @@ def sketched_roc_curve(scored: DataFrame, n_steps: int = 1000) -> DataFrame:
 
     def quantiles(label: int, shares: Sequence[float]) -> Column:
         margins = F.when(F.col(LABEL) == label, F.col(MARGIN))
-        return F.percentile_approx(margins, literal_array(shares, "double"), 10 * n_steps)
+        return F.percentile_approx(margins, literal_array(shares, "double"), 4 * n_steps)
 
     caught = F.size(F.filter("frauds", lambda quantile: quantile > F.col("cutoff"))) / n_quantiles
     return (
-        scored.agg(quantiles(0, cutoff_shares).alias("cutoffs"), quantiles(1, fraud_shares).alias("frauds"))
+        for_sketching(scored.select(LABEL, MARGIN))
+        .agg(quantiles(0, cutoff_shares).alias("cutoffs"), quantiles(1, fraud_shares).alias("frauds"))
         .where(F.col("frauds").isNotNull())
         .select("frauds", F.posexplode("cutoffs").alias("point_no", "cutoff"))
         .select(

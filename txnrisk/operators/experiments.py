@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import literal_array
 from txnrisk.functions.scoring import log_loss
 from txnrisk.model import Model, Penalty, Scaling
@@ -20,6 +21,7 @@ from txnrisk.schema import DEFAULT_SEED, LABEL, PART
 from txnrisk.workspace import materialize
 
 SECONDS_PER_DAY = 86_400
+MAX_BACKTEST_DAYS = 3660
 # The penalties to use where there is no search: one for each way of scaling.
 DEFAULT_RIDGE = Penalty(reg_param=0.01, elastic_net=0.0)
 DEFAULT_C = Penalty(c_value=1.0)
@@ -48,7 +50,9 @@ def compare_balancing(payments: DataFrame, penalty: Penalty = DEFAULT_C, seed: i
 def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> DataFrame:
     """Judge each day with a model fitted on all earlier days, provided that these hold both classes."""
     parted = payments.withColumn(PART, F.floor(F.col("time_s") / SECONDS_PER_DAY))
-    days = sorted(row[PART] for row in parted.select(PART).distinct().collect())
+    days = sorted(row[PART] for row in parted.select(PART).distinct().take(MAX_BACKTEST_DAYS + 1))
+    if len(days) > MAX_BACKTEST_DAYS:
+        raise TxnRiskError(f"The payments fall on more than {MAX_BACKTEST_DAYS} days; is their time in seconds?")
     sets = [TrainingSet(range(days[0], day), optional=True) for day in days]
     found = fit_sets(parted, sets, [penalty], Scaling.UNIT_VARIANCE)
     fits = {day: by_penalty[penalty] for day, by_penalty in zip(days, found) if by_penalty}

@@ -70,8 +70,8 @@ def feature_drift(history: DataFrame, messages: DataFrame, feature_names: Sequen
         FEATURE_NO, F.col("shares").alias("usual")
     )
     daily = _bin_shares(feature_values(messages, feature_names, sent_date()), edges, ["sent_date", FEATURE_NO])
-    without_history = F.array_repeat(F.lit(1 / DRIFT_BINS), DRIFT_BINS)
-    terms = F.zip_with("shares", F.coalesce("usual", without_history), lambda now, then: (now - then) * F.ln(now / then))
+    expected = F.coalesce("usual", F.array_repeat(F.lit(1 / DRIFT_BINS), DRIFT_BINS))
+    terms = F.zip_with("shares", expected, lambda now, then: (now - then) * F.ln(now / then))
     # The broadcast side has one row per feature.
     return daily.join(F.broadcast(usual), FEATURE_NO, "left").select(
         "sent_date",

@@ -117,7 +117,7 @@ def validate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("upload_id")
         .agg(F.count("*").alias("data_lines"), F.count_if(F.col("reason").isNull()).alias("good_lines"))
     )
-    verdicts = headers(lines).select("upload_id", "bad_columns", F.array_contains("names", LABEL_NAME).alias("labelled"))
+    verdicts = headers(lines).withColumn("labelled", F.array_contains("names", LABEL_NAME))
     status = F.when(F.col("bad_columns").isNull(), "empty").when(F.size("bad_columns") > 0, "bad_header")
     return (
         uploads.join(verdicts, "upload_id", "left")

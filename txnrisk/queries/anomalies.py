@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import is_flagged, margin
 from txnrisk.model import BALANCED
-from txnrisk.operators.forest import anomaly_flag, grow_forest, score_and_cut, sketched_cutoff
+from txnrisk.operators.forest import anomaly_flag, count_anomalies, grow_forest, score_and_cut, sketched_cutoff
 from txnrisk.operators.scaling import per_feature
 from txnrisk.plans.report import write_anomalies
-from txnrisk.queries.inputs import SCORABLE, anomaly_scores_sql, model_in_use, saved_forest, scorable_history, scored_sql
+from txnrisk.queries.inputs import (
+    SCORABLE,
+    anomaly_scores_sql,
+    model_in_use,
+    saved_forest,
+    scorable_history,
+    scored_sql,
+)
 from txnrisk.schema import FEATURE_NAMES, ID, LABEL
 from txnrisk.sources.tables import read_table
 from txnrisk.workspace import new_folder
@@ -35,6 +42,15 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 IFOREST_SCORE_SQL = f"SELECT txn_id, score, cutoff, anomaly FROM {MARKED_HISTORY}"
 
 
+def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact score above which the oddest 5% of the history lie, and how many payments do."""
+    return count_anomalies(*score_and_cut(scorable_history(spark, data_dir), saved_forest(spark, data_dir)))
+
+
+ANOMALY_THRESHOLD_SQL = f"""
+SELECT count(*) AS n_rows, max(cutoff) AS cutoff, count(*) FILTER (anomaly = 1) AS n_anomalies FROM {MARKED_HISTORY}"""
+
+
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's anomalies, the balanced model's alerts and the true labels overlap."""
     predicted = is_flagged(margin(model_in_use(spark, data_dir, BALANCED))).cast("int").alias("predicted")

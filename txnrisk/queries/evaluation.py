@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators import comparison, metrics
@@ -48,6 +49,17 @@ FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells(is_fraud, predicted)
 LEFT JOIN (SELECT *, (margin > 0)::INT AS predicted FROM {_SCORED}) USING (is_fraud, predicted) GROUP BY ALL"""
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced model's accuracy, beside what flagging nothing at all would score."""
+    counts = scored_history(spark, data_dir, BALANCED).agg(F.count("*").alias("n_rows"), *metrics.confusion_counts())
+    without_alerts = F.expr("try_divide(true_negatives + false_positives, n_rows) AS accuracy_without_alerts")
+    return counts.select("n_rows", metrics.accuracy(), without_alerts)
+
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS n_rows, {ACCURACY} AS accuracy, avg(1 - is_fraud) AS accuracy_without_alerts FROM {_SCORED}"""
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of the stream's model, which is also written as a line of text."""
     summary = write_auc(MarginRanking(scored_history(spark, data_dir, STANDARD)), new_folder(spark, "auc"))
@@ -67,7 +79,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_CURVE_SQL = f"""
 WITH points AS (
     SELECT false_positives, true_positives, cutoff FROM {_CUTOFFS} WINDOW downwards AS (ORDER BY cutoff DESC)
-    QUALIFY row_number() OVER downwards = 1 OR lead([frauds, legitimate]) OVER downwards IS DISTINCT FROM [frauds, legitimate]
+    QUALIFY row_number() OVER downwards = 1
+        OR lead([frauds, legitimate]) OVER downwards IS DISTINCT FROM [frauds, legitimate]
     UNION ALL SELECT 0, 0, NULL)
 SELECT points.*, false_positives / nullif(n_legitimate, 0) AS fpr, true_positives / nullif(n_frauds, 0) AS tpr
 FROM points, {_SIZES}"""
@@ -152,7 +165,8 @@ FROM {ranked_sql(_SCORED, "file_id")} GROUP BY file_id"""
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact results on the history, ranked by AUC."""
-    return comparison.rank_models(usable_history(spark, data_dir), load_models(spark, table_path(data_dir, "saved_models")))
+    models = load_models(spark, table_path(data_dir, "saved_models"))
+    return comparison.rank_models(usable_history(spark, data_dir), models)
 
 
 MODEL_COMPARISON_SQL = f"""

@@ -97,7 +97,8 @@ DECODED_MESSAGES = f"""(
     picked AS (SELECT *, [items[list_position(keys, name)] FOR name IN {NAMES} || ['Class']] AS tokens FROM members),
     typed AS (SELECT *, [try_cast(token::VARCHAR AS DOUBLE) FOR token IN tokens] AS doubles FROM picked)
     SELECT *, [if(isfinite(number), number, NULL) FOR number IN doubles] AS numbers FROM typed)"""
-PAYMENT_COLUMNS = each_feature("numbers[{place}] AS {column}") + ", [0, 1][list_position([0, 1], numbers[31])] AS is_fraud"
+PAYMENT_COLUMNS = f"""{each_feature("numbers[{place}] AS {column}")},
+    [0, 1][list_position([0, 1], numbers[31])] AS is_fraud"""
 TOPIC_PAYMENTS = f"""(SELECT partition_no, msg_offset, sent_at, {PAYMENT_COLUMNS}
     FROM {DECODED_MESSAGES} WHERE list_count(numbers[:30]) = 30)"""
 

@@ -8,6 +8,7 @@ from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators import scoring
 from txnrisk.queries.inputs import SCORABLE, feature_values_sql, model_in_use, model_sql, scorable_history, scored_sql
 from txnrisk.schema import ID, LABEL
+from txnrisk.sources.alert_store import ALERT_COLUMNS
 from txnrisk.sources.tables import read_table
 
 
@@ -22,6 +23,16 @@ SELECT txn_id, card_txns.is_fraud, margin, 1 / (1 + exp(-margin)) AS probability
 FROM card_txns LEFT JOIN {scored_sql(SCORABLE, BALANCED)} USING (txn_id)"""
 
 
+def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the balanced model would have raised on the history."""
+    flagged = scoring.alerts(scorable_history(spark, data_dir), model_in_use(spark, data_dir, BALANCED))
+    return flagged.select(ID, *ALERT_COLUMNS)
+
+
+FILTER_FLAGGED_SQL = f"""
+SELECT txn_id, time_s, amount, 1::DOUBLE AS prediction FROM {scored_sql(SCORABLE, BALANCED)} WHERE margin > 0"""
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that would raise an alert in a file but not on the stream, or the other way about."""
     models = (model_in_use(spark, data_dir, trainer) for trainer in (STANDARD, BALANCED))

@@ -36,6 +36,14 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderTopic(table_path(data_dir, "txn_messages")).stream(spark)
 
 
+def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the topic, as an archiving subscriber has stored it."""
+    return alerts.start_archive(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
+
+
+STREAM_SOURCE_SQL = "SELECT partition_no, msg_offset, sent_at, payload FROM txn_messages"
+
+
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the standard model flags, after they have been appended to an alert store."""
     topic = FolderTopic(table_path(data_dir, "txn_messages"))

@@ -24,7 +24,7 @@ from txnrisk.queries.inputs import (
     topic_payments,
     uploaded_payments,
 )
-from txnrisk.schema import FEATURES, LABEL
+from txnrisk.schema import FEATURES, ID, LABEL
 from txnrisk.sources.tables import read_table
 from txnrisk.workspace import spread
 
@@ -39,6 +39,11 @@ PARSE_MESSAGES_SQL = f"""
 SELECT partition_no, msg_offset, {PAYMENT_COLUMNS}, list_count(numbers[:30]) = 30 AS is_valid FROM {DECODED_MESSAGES}"""
 
 
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorable history as JSON payloads, ready to be replayed on a topic."""
+    return messages.encode_messages(spread(scorable_history(spark, data_dir)), carry=[ID])
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that senders really use, how often and since when."""
     return messages.observed_schema(spread(read_table(spark, data_dir, "txn_messages")))

@@ -112,8 +112,8 @@ def train_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models and write the report; return each saved model with its results on the whole history."""
-    folder = new_folder(spark, "training")
-    trainings = training.train_and_report(spark, table_path(data_dir, "card_txns"), f"{folder}/models", f"{folder}/report")
+    history_path, folder = table_path(data_dir, "card_txns"), new_folder(spark, "training")
+    trainings = training.train_and_report(spark, history_path, f"{folder}/models", f"{folder}/report")
     models = [trained.model for trained in trainings]
     return evaluate_models(usable_history(spark, data_dir), models).select(
         per_model([model.trainer for model in models], "string").alias("trainer"),
@@ -128,10 +128,16 @@ def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models and judge each only on the payments that were held out from it."""
+    trainings = training.train_both(spark, table_path(data_dir, "card_txns"), new_folder(spark, "models"))
+    return training.held_out_results(trainings)
+
+
 def retrain_with_stream_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and save the standard model with the topic's labelled payments added; return its terms."""
-    topic = FolderTopic(table_path(data_dir, "txn_messages"))
-    done = training.retrain_with_stream_labels(spark, table_path(data_dir, "card_txns"), topic, new_folder(spark, "models"))
+    history_path, topic = table_path(data_dir, "card_txns"), FolderTopic(table_path(data_dir, "txn_messages"))
+    done = training.retrain_with_stream_labels(spark, history_path, topic, new_folder(spark, "models"))
     rows = [
         (*term, std, done.fit.n_rows - done.message_rows, done.message_rows, done.fit.objective)
         for term, std in zip(_terms(done.fit.model), (*done.fit.model.scaler.stds, None))

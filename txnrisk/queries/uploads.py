@@ -110,6 +110,8 @@ def alerts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_alerts(read_table(spark, data_dir, "prior_alerts"), new_folder(spark, "export"))
 
 
-FINITE_PRIOR_ALERTS = """(SELECT if(isfinite(time_s), time_s, NULL) AS time_s, if(isfinite(amount), amount, NULL) AS amount,
-    if(isfinite(prediction), prediction, NULL) AS prediction FROM prior_alerts)"""
+FINITE_PRIOR_ALERTS = """(
+    SELECT if(isfinite(time_s), time_s, NULL) AS time_s, if(isfinite(amount), amount, NULL) AS amount,
+           if(isfinite(prediction), prediction, NULL) AS prediction
+    FROM prior_alerts)"""
 ALERTS_EXPORT_SQL = f"SELECT unnest(['csv', 'json']) AS export_format, * FROM {FINITE_PRIOR_ALERTS}"

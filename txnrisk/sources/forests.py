@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.errors import MissingInputError, TxnRiskError
 from txnrisk.operators.forest import Forest
@@ -25,6 +26,26 @@ def _numbered_nodes(tree_no: int, nodes: list[dict], position: int = 0, node_no:
         yield from _numbered_nodes(tree_no, nodes, node["right_node"], 2 * node_no + 1)
 
 
+def as_saved_trees(nodes: DataFrame) -> DataFrame:
+    """The nodes from `grow_forest` as the rows of a `saved_trees` table."""
+
+    def position(node_no: Column) -> Column:
+        return F.nullifzero(F.array_position("nodes.node_no", node_no)).cast("int") - 1
+
+    def linked(node: Column) -> Column:
+        return F.struct(
+            node["feature_no"].alias("split_feature"),
+            node["split_value"].alias("split_value"),
+            position(2 * node["node_no"]).alias("left_node"),
+            position(2 * node["node_no"] + 1).alias("right_node"),
+            node["n_rows"].alias("n_rows"),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct("node_no", "feature_no", "split_value", "n_rows")))
+    trees = nodes.groupBy(F.col("tree_no").cast("bigint").alias("tree_id")).agg(in_order.alias("nodes"))
+    return trees.withColumn("nodes", F.transform("nodes", linked))
+
+
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """The forest in a `saved_trees` table."""
     trees = read_table_at(spark, path, "saved_trees").limit(MAX_TREES + 1).toArrow().sort_by("tree_id")

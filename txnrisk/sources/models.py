@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import MissingInputError, TxnRiskError
@@ -28,63 +28,45 @@ def _scaler_of(row: Row) -> Scaler:
     return Scaler(tuple(row.feature_names), tuple(row.means), tuple(row.stds))
 
 
-def model_of(row: Row) -> Model:
-    """The model in a row of a `saved_models` table."""
+def _model_of(row: Row) -> Model:
     penalty = Penalty(**row.params.asDict()) if row.params else Penalty()
     coefficients = tuple(row.coefficients)
     return Model(_scaler_of(row), coefficients, row.intercept, penalty, row.trainer, row.model_id, row.saved_at)
 
 
-def models_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
-    """Models as the rows of a `saved_models` table."""
-    rows = [
-        (
-            model.model_id,
-            model.trainer,
-            model.saved_at,
-            model.feature_names,
-            model.scaler.means,
-            model.scaler.stds,
-            model.coefficients,
-            model.intercept,
-            asdict(model.penalty),
-        )
-        for model in models
-    ]
-    return small_table(spark, rows, SCHEMAS["saved_models"])
-
-
-def load_models(spark: SparkSession, path: str, trainer: str | None = None) -> list[Model]:
-    """Every saved model, or every model of one trainer, by rising version."""
+def _newest_first(spark: SparkSession, path: str, trainer: str | None, limit: int) -> list[Model]:
     table = read_table_at(spark, path, "saved_models")
-    rows = (table.where(F.col("trainer") == trainer) if trainer else table).take(MAX_MODELS + 1)
+    rows = (table.where(F.col("trainer") == trainer) if trainer else table).orderBy(F.desc("model_id")).take(limit)
     if not rows:
         raise MissingInputError(f"There is no {trainer or 'saved'} model at {path}; train one first.")
-    if len(rows) > MAX_MODELS:
-        raise TxnRiskError(f"{path} holds more than {MAX_MODELS} models; move old versions elsewhere.")
-    return sorted(map(model_of, rows), key=lambda model: model.model_id)
+    return [_model_of(row) for row in rows]
 
 
 def load_model(spark: SparkSession, path: str, trainer: str) -> Model:
     """The trainer's model in use, which is the one with the greatest version."""
-    return load_models(spark, path, trainer)[-1]
+    return _newest_first(spark, path, trainer, 1)[0]
+
+
+def load_models(spark: SparkSession, path: str, trainer: str | None = None) -> list[Model]:
+    """Every saved model, or every model of one trainer, by rising version."""
+    models = _newest_first(spark, path, trainer, MAX_MODELS + 1)
+    if len(models) > MAX_MODELS:
+        raise TxnRiskError(f"{path} holds more than {MAX_MODELS} models; move old versions elsewhere.")
+    return models[::-1]
 
 
 def save_model(spark: SparkSession, model: Model, path: str, trainer: str) -> None:
     """Save a model under the next version, replacing that trainer's earlier save and keeping the other's."""
     latest = read_table_at(spark, path, "saved_models").agg(F.max("model_id")).first()[0] if exists(spark, path) else 0
-    stamp = {
-        "model_id": F.lit((latest or 0) + 1).cast("bigint"),
-        "saved_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
-    }
-    row = models_table(spark, [model]).withColumns(stamp).drop("trainer")
-    OutputFolder(path).write_table(f"trainer={trainer}", row)
+    version, now = (latest or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
+    row = (version, trainer, now, *astuple(model.scaler), model.coefficients, model.intercept, asdict(model.penalty))
+    table = small_table(spark, [row], SCHEMAS["saved_models"])
+    OutputFolder(path).write_table(f"trainer={trainer}", table.drop("trainer"))
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Save a scaler on its own, with its feature names."""
-    row = (scaler.feature_names, scaler.means, scaler.stds)
-    OutputFolder(folder).write_table("scaler", small_table(spark, [row], _SCALER_SCHEMA))
+    OutputFolder(folder).write_table("scaler", small_table(spark, [astuple(scaler)], _SCALER_SCHEMA))
 
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:

@@ -68,6 +68,7 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     """A Parquet table as a stream of the files that it has or will get."""
     if not exists(spark, path):
         raise MissingInputError(f"There is no {name} table at {path}.")
+    # By default Spark would skip a file that arrives with a modification time more than a week old.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -87,7 +88,10 @@ class FolderTopic:
         return read_table_at(spark, self.path, "txn_messages")
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.path, "txn_messages", self.batch_limit)
+        """Parsing costs more than a shuffle, so batches with fewer splits than there are cores are shared out."""
+        messages = stream_table(spark, self.path, "txn_messages", self.batch_limit)
+        splits, cores = self.read(spark).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+        return messages.repartition(cores) if min(splits, self.batch_limit or splits) < cores else messages
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Each task fills a new partition of the topic, so tasks need not agree on offsets."""

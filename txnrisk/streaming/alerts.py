@@ -18,7 +18,7 @@ from txnrisk.sources.models import load_model
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.topic import Topic
 from txnrisk.streaming.sinks import Batch, StreamJob, append_to_table, for_each_batch, read_so_far
-from txnrisk.workspace import cached, run_together, spread
+from txnrisk.workspace import cached, run_together
 
 FLAGGED_MESSAGES = "flagged_messages"
 QUARANTINE = "quarantine"
@@ -44,7 +44,7 @@ def start_scoring(
     store.create()
 
     def handle(batch: Batch) -> None:
-        parsed = parse_messages(spread(batch.rows), model.feature_names)
+        parsed = parse_messages(batch.rows, model.feature_names)
         with cached(alerts_and_rejects(parsed, model, threshold)) as notable:
             flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
             run_together(
@@ -75,6 +75,11 @@ def score_topic(
     return start_scoring(topic.stream(spark), model, AlertStore(spark, folder), folder, threshold, console, interval)
 
 
+def start_archive(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+    """Append every message, untouched, to a `txn_messages` table that outlasts the topic's own retention."""
+    return append_to_table(messages, folder, "txn_messages.parquet", interval)
+
+
 def start_quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Append the messages that cannot be scored to a table, with their reason and their bytes."""
     return append_to_table(rejected_messages(parse_messages(messages)), folder, QUARANTINE, interval)

@@ -28,7 +28,7 @@ from txnrisk.schema import FEATURES, LABEL, PART
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.tables import small_table
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
-from txnrisk.workspace import cached, run_together, spread
+from txnrisk.workspace import cached, run_together
 
 # How firmly the saved weights are held at the start: about the evidence of a hundred frauds.
 PRIOR_STIFFNESS = 100.0
@@ -137,7 +137,7 @@ def start_learning(messages: DataFrame, saved: Model, folder: str, interval: str
     outputs = OutputFolder(folder)
 
     def handle(batch: Batch) -> None:
-        valid = valid_messages(parse_messages(spread(batch.rows))).withColumn("saved_margin", margin(saved))
+        valid = valid_messages(parse_messages(batch.rows)).withColumn("saved_margin", margin(saved))
         with cached(valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL, "saved_margin")) as payments:
             _learn_from(payments, batch.number, saved, outputs)
 

@@ -17,7 +17,7 @@ from txnrisk.operators.uploads import good_lines, line_run, parse_lines
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.tables import read_table_at
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
-from txnrisk.workspace import cached, exists, spread
+from txnrisk.workspace import cached, exists
 
 BUCKET = "bucket"
 
@@ -104,7 +104,7 @@ def start_alert_upsert(
         )
 
     def handle(batch: Batch) -> None:
-        flagged = alerts(valid_messages(parse_messages(spread(batch.rows), model.feature_names)), model)
+        flagged = alerts(valid_messages(parse_messages(batch.rows, model.feature_names)), model)
         changes = _one_row_per_payment(sightings(flagged, 0, F.col("sent_at")))
         table.merge(batch, changes, lambda stored, new: _one_row_per_payment(stored.unionByName(new)))
 
@@ -122,8 +122,9 @@ _UPLOAD = ("upload_id", "file_name", "uploaded_at", BUCKET)
 def _latest_per_name(uploads: DataFrame) -> DataFrame:
     """The latest upload of each file name, and every upload that has no name."""
     unnamed = F.when(F.col("file_name").isNull(), F.col("upload_id"))
-    latest = uploads.groupBy("file_name", BUCKET, unnamed).agg(F.max(F.struct("uploaded_at", "upload_id")).alias("latest"))
-    return latest.select("latest.upload_id", "file_name", "latest.uploaded_at", BUCKET)
+    latest = F.max(F.struct("uploaded_at", "upload_id")).alias("latest")
+    by_name = uploads.groupBy("file_name", BUCKET, unnamed).agg(latest)
+    return by_name.select("latest.upload_id", "file_name", "latest.uploaded_at", BUCKET)
 
 
 def start_upload_scoring(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import TxnRiskError
 
+MAX_SKETCHES = 16_384
+
 _RUN_NAME = f"txnrisk-{uuid.uuid4().hex}"
 
 
@@ -75,6 +77,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, and with it the number of quantile sketches that a single task has to merge."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
