@@ -8,7 +8,7 @@ from tests import by_hand, samples
 from txnrisk.errors import NotEnoughDataError
 from txnrisk.model import Penalty, Scaling
 from txnrisk.operators import newton
-from txnrisk.operators.logistic import TrainingSet, fit_grid, fit_sets
+from txnrisk.operators.logistic import TrainingSet, fit_grid, fit_sets, training_blocks
 from txnrisk.operators.scaling import apply_scaler, fit_scaler
 from txnrisk.queries import training
 from txnrisk.schema import FEATURES, PART
@@ -107,7 +107,8 @@ def test_each_set_learns_only_from_its_own_parts(spark):
     parts = np.arange(1, 601) % 3
     payments = samples.history(spark, features, labels).withColumn(PART, F.col("txn_id") % 3)
     sets = [TrainingSet({0}), TrainingSet({7}, optional=True), TrainingSet({1, 2})]
-    first, skipped, rest = fit_sets(payments, sets, [RIDGE], Scaling.UNIT_VARIANCE)
+    with training_blocks(payments) as blocks:
+        first, skipped, rest = fit_sets(blocks, sets, [RIDGE], Scaling.UNIT_VARIANCE)
     assert skipped == {}
     for fits, own in ((first, parts == 0), (rest, parts > 0)):
         expected = by_hand.ridge_fit(features[own], labels[own], 0.01, ddof=1)(features)

@@ -42,6 +42,12 @@ def test_history_files_may_differ_in_their_column_order(spark, tmp_path):
     ]
 
 
+def test_a_history_file_that_lacks_a_feature_is_named(spark, tmp_path):
+    (tmp_path / "march.csv").write_text(HEADER.replace("Time,", "").replace(",Amount", ""))
+    with pytest.raises(MissingInputError, match="march.csv.*Time, Amount"):
+        read_history(spark, str(tmp_path))
+
+
 def test_saving_replaces_only_the_same_trainers_model(spark, tmp_path):
     first, second = samples.amount_model(1 / 3, penalty=Penalty(0.1, 0.5)), samples.amount_model(7.0)
     for model, trainer in ((second, STANDARD), (second, BALANCED), (first, STANDARD)):
@@ -92,6 +98,10 @@ def test_the_alert_store_through_its_life(spark, tmp_path):
     assert store.read().collect() == [] and headers() == {"Time,Amount,Prediction"}
     assert (tmp_path / "notes.txt").exists()
 
+    (tmp_path / "alerts" / "notes.txt").write_text("not the store's either")
+    with pytest.raises(TxnRiskError, match="not cleared"):
+        store.clear()
+
 
 def test_a_folder_topic_never_gives_two_messages_the_same_place(spark, tmp_path):
     topic = topic_at(str(tmp_path / "topic"))

@@ -158,7 +158,8 @@ def test_a_newer_upload_replaces_alerts_and_an_older_one_does_not(spark, tmp_pat
         arrival = [(upload_id, name, samples.START + timedelta(hours=hour))]
         samples.write_table(tmp_path / "uploads" / f"{upload_id}.parquet", "uploads", arrival)
         stream = stream_table(spark, str(tmp_path / "uploads"), "uploads")
-        job = merging.start_upload_scoring(stream, lines_path, samples.amount_model(), str(tmp_path), n_buckets=1)
+        # Only the first of these bucket counts may take effect.
+        job = merging.start_upload_scoring(stream, lines_path, samples.amount_model(), str(tmp_path), upload_id)
         assert sorted(row.amount for row in job.finish().collect()) == standing
 
 

@@ -22,7 +22,7 @@ def payment_columns(numbers: str, feature_names: Sequence[str]) -> list[Column]:
     return [*features, F.when(label == 0, 0).when(label == 1, 1).alias(LABEL)]
 
 
-def all_features_finite(numbers: Column, feature_names: Sequence[str]) -> Column:
+def all_features_finite(numbers: str, feature_names: Sequence[str]) -> Column:
     """A quick test that spares good rows the search for their fault. A null makes `array_contains` null."""
     features = F.slice(numbers, 1, len(feature_names))
     return ((F.array_max(features) < math.inf) & ~F.array_contains(features, -math.inf)).eqNullSafe(True)

@@ -7,10 +7,11 @@ smaller than its rows and quicker to follow than they would be to read.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ def follow_recipe(segments: pa.BinaryScalar, n_draws: int, seed: int) -> tuple[n
     return rows, chosen, gaps
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for block, matrix in zip(batch.drop_columns("matrix").to_pylist(), batch["matrix"]):
             if block["n_draws"] is None:
@@ -51,6 +52,21 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
                 yield block[PART], follow_recipe(matrix, block["n_draws"], block["seed"])[0]
 
 
+def joined_blocks(batches: Iterable[pa.RecordBatch], n_rows: float = math.inf) -> Iterator[tuple[int, np.ndarray]]:
+    """Take blocks about `n_rows` rows at a time, and give one matrix for each part among them."""
+    blocks = _unpacked(batches)
+    while True:
+        by_part, size = defaultdict(list), 0
+        for part, matrix in blocks:
+            by_part[part].append(matrix)
+            size += len(matrix)
+            if size >= n_rows:
+                break
+        if not by_part:
+            return
+        yield from ((part, np.concatenate(matrices)) for part, matrices in by_part.items())
+
+
 def _as_blocks(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in cut(batches):
@@ -95,18 +111,18 @@ class CachedBlocks:
     """Blocks that are kept on the executors for the length of a `with` block. Lost ones are recomputed."""
 
     def __init__(self, blocks: DataFrame):
-        self._blocks = blocks
+        self.frame = blocks
 
     def __enter__(self) -> CachedBlocks:
-        self._blocks.persist()
+        self.frame.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
+        self.frame.unpersist()
 
     @cached_property
     def _n_tasks(self) -> int:
-        return self._blocks.select(PART).rdd.getNumPartitions()
+        return self.frame.select(PART).rdd.getNumPartitions()
 
     def thinned(self, stride: int) -> CachedBlocks:
         """Blocks with one row out of every `stride`, gathered into correspondingly fewer tasks."""
@@ -118,12 +134,8 @@ class CachedBlocks:
                     yield part, matrix[skip::stride]
                 skip = (skip - len(matrix)) % stride
 
-        def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-            for part, scraps in groupby(sorted(_unpacked(batches), key=itemgetter(0)), key=itemgetter(0)):
-                yield part, np.concatenate([matrix for _, matrix in scraps])
-
-        scraps = _as_blocks(self._blocks, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
-        return CachedBlocks(_as_blocks(scraps, joined))
+        scraps = _as_blocks(self.frame, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
+        return CachedBlocks(_as_blocks(scraps, joined_blocks))
 
     def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
         """One pass over the blocks, giving the total of a measure under each of its keys.
@@ -139,7 +151,7 @@ class CachedBlocks:
         def add_up_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _totals_as_batches(_add(_totals_in(batches)))
 
-        totals = self._blocks.mapInArrow(add_up_blocks, _TOTALS)
+        totals = self.frame.mapInArrow(add_up_blocks, _TOTALS)
         if self._n_tasks > MAX_COLLECTED_TASKS:
             # A task that is run again may differ in the last bits of its totals, but must send them the same way.
             by_task = totals.withColumn("task", F.spark_partition_id()).repartition(MAX_COLLECTED_TASKS, "task")

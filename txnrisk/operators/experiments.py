@@ -13,7 +13,7 @@ from txnrisk.functions.scoring import log_loss
 from txnrisk.model import Model, Penalty, Scaling
 from txnrisk.operators.comparison import evaluate_models
 from txnrisk.operators.curves import auc_by
-from txnrisk.operators.logistic import TrainingSet, fit_sets
+from txnrisk.operators.logistic import TrainingSet, fit_sets, training_blocks
 from txnrisk.operators.oversampling import synthetic_blocks
 from txnrisk.operators.scoring import MARGIN, MODEL_NO, per_model, with_margin_of
 from txnrisk.operators.splits import held_out_rows, split_latest, training_rows
@@ -34,7 +34,8 @@ def compare_balancing(payments: DataFrame, penalty: Penalty = DEFAULT_C, seed: i
     split, _ = split_latest(payments)
     earlier = training_rows(split).withColumn(PART, F.lit(0))
     synthetic, (balanced,) = synthetic_blocks(earlier, [{0}], seed=seed)
-    found = fit_sets(earlier, [TrainingSet({0}), TrainingSet(balanced)], [penalty], Scaling.Z_SCORE, synthetic)
+    with training_blocks(earlier, synthetic) as blocks:
+        found = fit_sets(blocks, [TrainingSet({0}), TrainingSet(balanced)], [penalty], Scaling.Z_SCORE)
     fits = [by_penalty[penalty] for by_penalty in found]
     return evaluate_models(held_out_rows(split), [fit.model for fit in fits]).select(
         per_model(["none", "oversampled"], "string").alias("method"),
@@ -48,20 +49,21 @@ def compare_balancing(payments: DataFrame, penalty: Penalty = DEFAULT_C, seed: i
 
 
 def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> DataFrame:
-    """Judge each day with a model fitted on all earlier days, provided that these hold both classes."""
+    """Test each day against a model fitted on all earlier days, provided that these hold both classes."""
     parted = payments.withColumn(PART, F.floor(F.col("time_s") / SECONDS_PER_DAY))
     days = sorted(row[PART] for row in parted.select(PART).distinct().take(MAX_BACKTEST_DAYS + 1))
     if len(days) > MAX_BACKTEST_DAYS:
         raise TxnRiskError(f"The payments fall on more than {MAX_BACKTEST_DAYS} days; is their time in seconds?")
     sets = [TrainingSet(range(days[0], day), optional=True) for day in days]
-    found = fit_sets(parted, sets, [penalty], Scaling.UNIT_VARIANCE)
+    with training_blocks(parted) as blocks:
+        found = fit_sets(blocks, sets, [penalty], Scaling.UNIT_VARIANCE)
     fits = {day: by_penalty[penalty] for day, by_penalty in zip(days, found) if by_penalty}
     if not fits:
         return payments.sparkSession.createDataFrame([], _BACKTEST)
 
     model_no = F.array_position(literal_array(fits, "bigint"), F.col(PART)).cast("int") - 1
-    judged = with_margin_of(parted.where(F.col(PART) >= min(fits)), [fit.model for fit in fits.values()], model_no)
-    scored = materialize(judged.select(MODEL_NO, LABEL, MARGIN))
+    tested = with_margin_of(parted.where(F.col(PART) >= min(fits)), [fit.model for fit in fits.values()], model_no)
+    scored = materialize(tested.select(MODEL_NO, LABEL, MARGIN))
     losses = scored.groupBy(MODEL_NO).agg(F.avg(log_loss(F.col(MARGIN), F.col(LABEL))).alias("log_loss"))
     return (
         auc_by(scored, [MODEL_NO])
@@ -83,7 +85,9 @@ def compare_feature_sets(
     """Refit on just the features that a model ranks highest, and give each fit's objective and AUC on the same rows."""
     ranked = [name for name, _ in ranking.importances()]
     chosen = [ranked[:size] for size in sizes]
-    found = fit_sets(payments, [TrainingSet(feature_names=names) for names in chosen], [penalty], Scaling.UNIT_VARIANCE)
+    sets = [TrainingSet(feature_names=names) for names in chosen]
+    with training_blocks(payments) as blocks:
+        found = fit_sets(blocks, sets, [penalty], Scaling.UNIT_VARIANCE)
     fits = [by_penalty[penalty] for by_penalty in found]
     return evaluate_models(payments, [fit.model for fit in fits]).select(
         per_model(sizes, "int").alias("n_features"),

@@ -33,7 +33,7 @@ def parse_messages(messages: DataFrame, feature_names: Sequence[str] = FEATURE_N
         first_feature(numbers, feature_names, F.isnull).alias("missing"),
         first_feature(numbers, feature_names, lambda value: ~is_finite(value)).alias("spoilt"),
     )
-    checked = F.when(all_features_finite(numbers, feature_names), sound).otherwise(faulty)
+    checked = F.when(F.col("is_sound"), sound).otherwise(faulty)
     reason = (
         F.when(F.col("finite").isNull(), "malformed")
         .when(F.col("missing").isNotNull(), "missing_feature")
@@ -42,6 +42,7 @@ def parse_messages(messages: DataFrame, feature_names: Sequence[str] = FEATURE_N
     return (
         messages.withColumn("text", json_text.utf8_text(F.col("payload")))
         .withColumn("numbers", evaluated_once(decoded))
+        .withColumn("is_sound", all_features_finite("numbers", feature_names))
         .select(*messages.columns, F.inline(F.array(checked)))
         .select(
             *messages.columns,

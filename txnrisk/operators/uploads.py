@@ -22,7 +22,9 @@ def _bad_columns(names: Column, feature_names: Sequence[str]) -> Column:
     def not_named_once(feature: Column) -> Column:
         return F.size(names) - F.size(F.array_remove(names, feature)) != 1
 
-    return F.filter(literal_array(feature_names, "string"), not_named_once)
+    wanted = literal_array(feature_names, "string")
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(wanted, not_named_once)).otherwise(F.array_except(wanted, names))
 
 
 def _upload_columns(lines: DataFrame) -> list[str]:
@@ -86,16 +88,14 @@ def parse_lines(
         .when(numbers.isNull(), "field_count")
         .when(F.col("bad_feature").isNotNull(), "bad_value")
     )
-    bad_feature = F.when(
-        ~all_features_finite(numbers, feature_names),
-        first_feature(numbers, feature_names, lambda value: value.isNull() | ~is_finite(value)),
-    )
+    bad_feature = first_feature(numbers, feature_names, lambda value: value.isNull() | ~is_finite(value))
     return (
         located.withColumn("fields", evaluated_once(csv_text.field_numbers(F.col("line_text"))))
         .withColumn("numbers", evaluated_once(in_model_order))
-        .withColumn("bad_feature", evaluated_once(bad_feature))
+        .withColumn("is_sound", all_features_finite("numbers", feature_names))
+        .withColumn("bad_feature", evaluated_once(F.when(~F.col("is_sound"), bad_feature)))
         .select("*", *payment_columns("numbers", feature_names), reason.alias("reason"))
-        .drop("width", "places", "fields", "numbers")
+        .drop("width", "places", "fields", "numbers", "is_sound")
     )
 
 
@@ -135,7 +135,7 @@ def validate_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Name and type every column of every upload, judging by all the lines that are as wide as the header."""
+    """Name and type every column of every upload, going by all the lines that are as wide as the header."""
     named = headers(lines)
     kind = F.col("kind")
     seen = (

@@ -10,7 +10,7 @@ from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators.messages import encode_messages
 from txnrisk.operators.scoring import alerts, alerts_and_rejects
 from txnrisk.operators.uploads import parse_lines
-from txnrisk.plans.ingest import LINE_KEY, setting_aside
+from txnrisk.plans.ingest import LINE_KEY, set_aside
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
 from txnrisk.sources.csv_files import read_upload_lines
 from txnrisk.sources.models import load_model
@@ -31,13 +31,12 @@ def score_uploads(
     model = load_model(spark, models_path, BALANCED)
     lines = read_upload_lines(spark, uploads_path)
     notable = alerts_and_rejects(parse_lines(lines, model.feature_names), model, threshold)
-    with setting_aside(lines, notable, folder, model.feature_names) as flagged:
-        found = flagged.select(*LINE_KEY, *ALERT_COLUMNS)
-        stored, _ = run_together(
-            spark,
-            lambda: OutputFolder(folder).write_table("flagged_lines", found),
-            lambda: AlertStore(spark, folder).deliver(found, "batch", "files"),
-        )
+    flagged = set_aside(lines, notable, folder, model.feature_names).select(*LINE_KEY, *ALERT_COLUMNS)
+    stored, _ = run_together(
+        spark,
+        lambda: OutputFolder(folder).write_table("flagged_lines", flagged),
+        lambda: AlertStore(spark, folder).deliver(flagged, "batch", "files"),
+    )
     return stored
 
 
@@ -52,13 +51,13 @@ def process_uploads(
     file_model, stream_model = (load_model(spark, models_path, trainer) for trainer in (BALANCED, STANDARD))
     lines = read_upload_lines(spark, uploads_path)
     store, topic = AlertStore(spark, folder), FolderTopic(new_folder(spark, "topic"))
+    payments = set_aside(lines, parse_lines(lines), folder)
     store.clear()
-    with setting_aside(lines, parse_lines(lines), folder) as payments:
-        run_together(
-            spark,
-            lambda: store.deliver(alerts(payments, file_model, threshold), "batch", "files"),
-            lambda: topic.publish(encode_messages(payments, carry=LINE_KEY)),
-        )
+    run_together(
+        spark,
+        lambda: store.deliver(alerts(payments, file_model, threshold), "batch", "files"),
+        lambda: topic.publish(encode_messages(payments, carry=LINE_KEY)),
+    )
     start_scoring(topic.stream(spark), stream_model, store, new_folder(spark, "stream"), threshold).finish()
     return store.read()
 

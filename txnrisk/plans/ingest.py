@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,36 +14,35 @@ from txnrisk.schema import FEATURE_NAMES, FEATURES, LABEL
 from txnrisk.sources.csv_files import read_history, read_upload_lines
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.topic import Topic
-from txnrisk.workspace import cached, run_together
+from txnrisk.workspace import materialize, run_together
 
 LINE_KEY = ("upload_id", "line_no")
 REJECTED_LINES = "rejected_lines"
 REFUSED_UPLOADS = "refused_uploads"
 
 
-@contextmanager
-def setting_aside(
+def set_aside(
     lines: DataFrame, parsed: DataFrame, folder: str, feature_names: Sequence[str] = FEATURE_NAMES
-) -> Iterator[DataFrame]:
-    """The good ones among parsed lines, computed once for any number of uses within a `with` block.
+) -> DataFrame:
+    """Write the rejected lines, with their reasons, and the refused files, with the columns at fault, to a folder.
 
-    Rejected lines, with their reasons, and refused files, with the columns at fault, are written to the folder.
+    Returns the good ones among the parsed lines, which can be used any number of times without parsing them again.
     """
     outputs = OutputFolder(folder)
-    with cached(parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))) as kept:
-        run_together(
-            lines.sparkSession,
-            lambda: outputs.write_table(REJECTED_LINES, rejected_lines(kept)),
-            lambda: outputs.write_table(REFUSED_UPLOADS, refused_uploads(lines, feature_names)),
-        )
-        yield good_lines(kept)
+    kept, _ = run_together(
+        lines.sparkSession,
+        lambda: materialize(parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))),
+        lambda: outputs.write_table(REFUSED_UPLOADS, refused_uploads(lines, feature_names)),
+    )
+    outputs.write_table(REJECTED_LINES, rejected_lines(kept))
+    return good_lines(kept)
 
 
 def ingest_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
     """Load the good lines of CSV files into one typed `payments` table, replacing an earlier load, and return it."""
     lines = read_upload_lines(spark, uploads_path)
-    with setting_aside(lines, parse_lines(lines), folder) as payments:
-        return OutputFolder(folder).write_table("payments", payments.select(*LINE_KEY, *FEATURES, LABEL))
+    payments = set_aside(lines, parse_lines(lines), folder)
+    return OutputFolder(folder).write_table("payments", payments.select(*LINE_KEY, *FEATURES, LABEL))
 
 
 def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
@@ -56,8 +54,8 @@ def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> D
 def publish_uploads(spark: SparkSession, uploads_path: str, topic: Topic, folder: str) -> None:
     """Publish each good line as a JSON message that also says which upload and line it came from."""
     lines = read_upload_lines(spark, uploads_path)
-    with setting_aside(lines, parse_lines(lines), folder) as payments:
-        topic.publish(encode_messages(payments, carry=LINE_KEY))
+    payments = set_aside(lines, parse_lines(lines), folder)
+    topic.publish(encode_messages(payments, carry=LINE_KEY))
 
 
 def quarantine_history(spark: SparkSession, history_path: str, folder: str) -> DataFrame:

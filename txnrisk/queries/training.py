@@ -129,7 +129,7 @@ def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_out_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train both models and judge each only on the payments that were held out from it."""
+    """Train both models and evaluate each only on the payments that were held out from it."""
     trainings = training.train_both(spark, table_path(data_dir, "card_txns"), new_folder(spark, "models"))
     return training.held_out_results(trainings)
 

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import finite_or_null
 from txnrisk.sources.tables import required, small_table
+from txnrisk.workspace import exists
 
 # The columns of an alert, and what files call them.
 ALERT_COLUMNS = {"time_s": "Time", "amount": "Amount", "prediction": "Prediction"}
@@ -42,7 +44,11 @@ class AlertStore:
         empty.write.mode("ignore").csv(f"{self.path}/channel=none/delivery=header", header=True)
 
     def clear(self) -> None:
-        """Replace the store by an empty one."""
+        """Replace the store by an empty one. A folder that holds anything but deliveries is refused."""
+        if exists(self.spark, self.path):
+            files = self.spark.read.text(self.path, recursiveFileLookup=True).inputFiles()
+            if not all("/delivery=" in name for name in files):
+                raise TxnRiskError(f"{self.path} holds files that are not alerts, so it is not cleared.")
         writer = small_table(self.spark, [], _STORE_SCHEMA).write.partitionBy("channel", "delivery")
         writer.option("partitionOverwriteMode", "static").mode("overwrite").csv(self.path)
         self.create()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.uploads import parse_lines
+from txnrisk.errors import MissingInputError
+from txnrisk.operators.uploads import parse_lines, refused_uploads
 from txnrisk.schema import FEATURE_NAMES, FEATURES, ID, LABEL, LABEL_NAME
 from txnrisk.sources.tables import read_table_at, required, small_table
 from txnrisk.workspace import materialize
@@ -63,5 +64,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """
     if _is_parquet(spark, path):
         return read_table_at(spark, path, "card_txns")
-    parsed = parse_lines(read_csv_lines(spark, path).drop("file_name"))
+    lines = read_csv_lines(spark, path)
+    if refused := refused_uploads(lines).first():
+        raise MissingInputError(f"The header of {refused.file_name} must name once: {', '.join(refused.bad_columns)}.")
+    parsed = parse_lines(lines.drop("file_name"))
     return materialize(parsed.selectExpr(f"row_no AS {ID}", "upload_id AS file_id", *FEATURES, LABEL))

@@ -15,6 +15,7 @@ from txnrisk.errors import MissingInputError
 from txnrisk.sources.tables import SCHEMAS, read_table_at
 from txnrisk.workspace import exists
 
+# The name under which senders publish payments, unless an address gives another.
 DEFAULT_TOPIC_NAME = "credit_card_transactions"
 
 _KAFKA_ADDRESS = re.compile(r"kafka://(?P<servers>[^/]+)/?(?P<name>.*)")

@@ -1,4 +1,4 @@
-"""Stateless scoring of the topic: every message is judged on its own, when it arrives, however late."""
+"""Stateless scoring of the topic: every message is scored on its own, when it arrives, however late."""
 
 from __future__ import annotations
 
@@ -47,9 +47,9 @@ def start_scoring(
         parsed = parse_messages(batch.rows, model.feature_names)
         with cached(alerts_and_rejects(parsed, model, threshold)) as notable:
             flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
+            store.deliver(flagged, "stream", batch.name)
             run_together(
                 notable.sparkSession,
-                lambda: store.deliver(flagged, "stream", batch.name),
                 lambda: outputs.write_table(f"{FLAGGED_MESSAGES}/batch={batch.name}", flagged),
                 lambda: outputs.write_table(f"{QUARANTINE}/batch={batch.name}", rejected_messages(notable)),
             )

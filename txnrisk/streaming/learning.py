@@ -120,10 +120,10 @@ def _learn_from(payments: DataFrame, batch_number: int, saved: Model, outputs: O
 
     scored = with_margin_of(parted, [belief.model for belief in beliefs[:-1]], F.col(PART))
     version = (F.col(MODEL_NO) + beliefs[0].version).cast("bigint").alias("version")
-    judged = scored.select(*MESSAGE_KEY, version, "time_s", "amount", evaluated_once(MARGIN).alias(MARGIN))
+    narrow = scored.select(*MESSAGE_KEY, version, "time_s", "amount", evaluated_once(MARGIN).alias(MARGIN))
     run_together(
         spark,
-        lambda: outputs.write_table(f"adaptive_alerts/batch={batch_number}", judged.where(is_flagged(F.col(MARGIN)))),
+        lambda: outputs.write_table(f"adaptive_alerts/batch={batch_number}", narrow.where(is_flagged(F.col(MARGIN)))),
         lambda: outputs.write_table(f"versions/batch={batch_number}", _version_rows(scored, beliefs[1:])),
     )
 

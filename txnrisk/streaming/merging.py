@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.operators.scoring import alerts
 from txnrisk.operators.uploads import good_lines, line_run, parse_lines
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import read_table_at
+from txnrisk.sources.tables import read_table_at, small_table
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
 from txnrisk.workspace import cached, exists
 
 BUCKET = "bucket"
+MIN_FILE_BUCKETS = 16
+LINES_PER_BUCKET = 5_000_000
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -39,6 +42,15 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return read_so_far(self.spark, self.path, self.schema)
 
+    def settle(self, **bucketing: int) -> tuple[int, ...]:
+        """The settings by which rows are bucketed. Those given first are stored and hold for the table's life."""
+        path, schema = f"{self.path}_settings", ", ".join(f"{name} bigint" for name in bucketing)
+        if exists(self.spark, f"{path}/_SUCCESS"):
+            return tuple(self.spark.read.schema(schema).parquet(path).first())
+        settings = small_table(self.spark, [bucketing.values()], schema)
+        settings.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(path)
+        return tuple(bucketing.values())
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("overwrite")
         writer.options(partitionOverwriteMode=overwrite_mode, **_MARK_SUCCESS).parquet(self.path)
@@ -87,10 +99,11 @@ def start_alert_upsert(
 ) -> StreamJob:
     """Keep one alert row per payment, known by its time and amount, counting how often and when it was flagged.
 
-    Buckets are stretches of payment time, since a batch holds mostly recent payments. Shorten them as traffic grows,
-    but keep both bucket settings for the life of a table.
+    Buckets are stretches of payment time, since a batch holds mostly recent payments. The heavier the traffic, the
+    shorter they should be. A table keeps the bucket settings that it was started with.
     """
     table = BucketedTable(messages.sparkSession, OutputFolder(folder).path("payment_alerts"), _PAYMENT_ALERTS)
+    bucket_seconds, n_buckets = table.settle(bucket_seconds=bucket_seconds, n_buckets=n_buckets)
 
     def sightings(found: DataFrame, prior: int, sent_at: Column) -> DataFrame:
         return found.select(
@@ -105,7 +118,7 @@ def start_alert_upsert(
 
     def handle(batch: Batch) -> None:
         flagged = alerts(valid_messages(parse_messages(batch.rows, model.feature_names)), model)
-        changes = _one_row_per_payment(sightings(flagged, 0, F.col("sent_at")))
+        changes = sightings(flagged, 0, F.col("sent_at"))
         table.merge(batch, changes, lambda stored, new: _one_row_per_payment(stored.unionByName(new)))
 
     known = prior_alerts.where(all_finite(["time_s", "amount"]))
@@ -128,16 +141,23 @@ def _latest_per_name(uploads: DataFrame) -> DataFrame:
 
 
 def start_upload_scoring(
-    uploads: DataFrame, lines_path: str, model: Model, folder: str, n_buckets: int = 16, interval: str | None = None
+    uploads: DataFrame,
+    lines_path: str,
+    model: Model,
+    folder: str,
+    n_buckets: int | None = None,
+    interval: str | None = None,
 ) -> StreamJob:
     """Score a stream of uploads, keeping for each file name only the alerts of its latest upload.
 
     An upload's lines must be in the table at `lines_path` by the time it arrives. Those of an upload that is already
-    outdated are never parsed. Choose `n_buckets` so that one bucket is cheap to rewrite, and keep it for the life
-    of a table.
+    outdated are never parsed. File names are hashed into `n_buckets`, by default as many as keep a bucket cheap to
+    rewrite at the present number of lines. A table keeps the number that it was started with.
     """
     spark = uploads.sparkSession
     table = BucketedTable(spark, OutputFolder(folder).path("file_alerts"), _FILE_ALERTS)
+    all_lines = partial(read_table_at, spark, lines_path, "upload_lines")
+    (n_buckets,) = table.settle(n_buckets=n_buckets or max(MIN_FILE_BUCKETS, all_lines().count() // LINES_PER_BUCKET))
     is_alert = F.col("line_no").isNotNull()
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -146,7 +166,7 @@ def start_upload_scoring(
         kept = salted_lookup(stored.where(is_alert), standing.select("upload_id"), ["upload_id"], line_run(), "inner")
 
         least, greatest = arrived.agg(F.min("upload_id"), F.max("upload_id")).first()
-        lines = read_table_at(spark, lines_path, "upload_lines").where(F.col("upload_id").between(least, greatest))
+        lines = all_lines().where(F.col("upload_id").between(least, greatest))
         winners = standing.join(earlier.select("upload_id"), "upload_id", "left_anti")
         added = alerts(good_lines(parse_lines(lines, model.feature_names, winners)), model)
         return kept.unionByName(added.select(stored.columns)).unionByName(standing, allowMissingColumns=True)

@@ -14,6 +14,10 @@ from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.tables import small_table
 from txnrisk.workspace import exists
 
+SMALL_STATE_PARTITIONS = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -76,5 +80,12 @@ def keep_up_to_date(totals: DataFrame, folder: str, name: str, interval: str | N
     def rewrite(rows: DataFrame, _: int) -> None:
         outputs.write_table(name, rows)
 
-    query = _writer(totals, folder, interval).outputMode("complete").foreachBatch(rewrite).start()
+    # A stream takes its number of state partitions from the session as it starts, and commits each in every batch.
+    settings = totals.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
+    try:
+        query = _writer(totals, folder, interval).outputMode("complete").foreachBatch(rewrite).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
     return StreamJob(query, lambda: read_so_far(totals.sparkSession, outputs.path(name), totals.schema))
