@@ -52,6 +52,7 @@ def finely_divided(monkeypatch):
     monkeypatch.setattr(ordering, "MAX_UNDIVIDED_ROWS", 10)
     monkeypatch.setattr(comparison, "ROWS_PER_CHUNK", 50)
     monkeypatch.setattr(comparison, "ROWS_PER_RANGE", 40)
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADERS", 2)
     monkeypatch.setattr(uploads, "LINES_PER_RUN", 7)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
     monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 40)

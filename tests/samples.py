@@ -83,6 +83,7 @@ def _awkward_history() -> list[tuple]:
     features[::3] = features[0]
     features[1::7, -1] = 1.0
     features[[4, 5, 7], -1] = -12.5, 0.0, 250_000.0
+    features[20, 12], features[22, 13] = -1e10, 1e12
     features, labels = features.astype(object), labels.astype(object)
     features[[10, 11, 13, 13, 14], [0, 29, 5, 9, 29]] = None, math.nan, math.inf, None, -math.inf
     labels[[16, 17, 19, 11]] = None, -1, 2, 9

@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from tests import by_hand, samples
-from txnrisk.errors import NotEnoughDataError
+from txnrisk.errors import NotEnoughDataError, TxnRiskError
 from txnrisk.model import Penalty, Scaling
 from txnrisk.operators import newton
 from txnrisk.operators.logistic import TrainingSet, fit_grid, fit_sets, training_blocks
@@ -85,6 +85,17 @@ def test_a_constant_feature_is_ignored_and_a_far_offset_is_harmless(spark, scali
     assert {row.v7 for row in apply_scaler(payments, scaler).collect()} == {0.0}
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_a_feature_whose_variance_overflows_is_named(spark):
+    features, labels = samples.random_payments(50)
+    features[0, -1] = 1e300
+    payments = samples.history(spark, features, labels)
+    with pytest.raises(TxnRiskError, match="Amount cannot be scaled"):
+        fit_scaler(payments, Scaling.Z_SCORE)
+    with pytest.raises(TxnRiskError, match="Amount cannot be scaled"):
+        fit_grid(payments, [RIDGE], Scaling.UNIT_VARIANCE)
+
+
 def test_separable_classes_still_have_a_minimum(spark):
     features, labels = samples.random_payments(200)
     features[:, 1] += 50 * labels

@@ -44,6 +44,11 @@ def finite_or_null(column: str) -> Column:
     return F.expr(f"if(abs(`{column}`) < double('inf'), `{column}`, NULL) AS `{column}`")
 
 
+def signed_log(value: Column) -> Column:
+    """A scale that keeps the order of values, is nearly linear near 0, and puts every finite double within 710 of 0."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def vector(columns: Iterable[str]) -> Column:
     """The named columns as one array of doubles, the cheapest form in which to hand them to NumPy."""
     return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in columns)))

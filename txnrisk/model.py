@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum
 
+from txnrisk.errors import TxnRiskError
 from txnrisk.schema import column_of
 
 # The standard trainer's model scores the topic; the balanced trainer's scores files and feeds the report.
@@ -28,6 +30,11 @@ class Scaler:
     means: tuple[float, ...]
     stds: tuple[float, ...]
 
+    def __post_init__(self) -> None:
+        for name, mean, std in zip(self.feature_names, self.means, self.stds, strict=True):
+            if not (math.isfinite(mean) and math.isfinite(std)):
+                raise TxnRiskError(f"{name} cannot be scaled: its values are so large that their variance overflows.")
+
     @property
     def columns(self) -> tuple[str, ...]:
         return tuple(column_of(name) for name in self.feature_names)

@@ -26,6 +26,8 @@ WIDTH = len(FEATURES) + 1
 MAX_COLLECTED_TASKS = 256
 THINNED_TASKS = 8
 
+# Few enough rows for the work on them to stay in the processor's cache.
+_ROWS_PER_MEASURE = 3000
 _TOTALS = "key bigint, total binary"
 
 # Given a block's part, features and labels, a measure yields arrays to be added up under whole-number keys.
@@ -145,7 +147,11 @@ class CachedBlocks:
         """
 
         def add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            measured = (measure(part, matrix[:, :-1], matrix[:, -1]) for part, matrix in _unpacked(batches))
+            measured = (
+                measure(part, rows[:, :-1], rows[:, -1])
+                for part, matrix in _unpacked(batches)
+                for rows in np.array_split(matrix, len(matrix) // _ROWS_PER_MEASURE + 1)
+            )
             yield from _totals_as_batches(_add(chain.from_iterable(measured)))
 
         def add_up_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

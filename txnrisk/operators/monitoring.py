@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import signed_log
 from txnrisk.functions.scoring import is_flagged, margin
 from txnrisk.model import Model
 from txnrisk.operators.joins import salted_lookup
@@ -19,9 +20,9 @@ from txnrisk.workspace import cached, materialize
 # Time moves by its nature, so it is not watched for drift.
 DRIFT_FEATURES = tuple(name for name in FEATURE_NAMES if name != "Time")
 DRIFT_BINS = 10
-# Histogram cells are equally wide in asinh(value), which lies within 711 of 0 for every finite double.
+# Histogram cells are equally wide on the scale of `signed_log`.
 _CELLS_PER_UNIT = 256
-_CELLS_PER_FEATURE = 2 * 711 * _CELLS_PER_UNIT
+_CELLS_PER_FEATURE = 2 * 710 * _CELLS_PER_UNIT
 
 # A payment that occurs in very many uploads is looked up in up to this many tasks.
 AUDIT_SALTS = 4096
@@ -37,7 +38,7 @@ def _bin_edges(history: DataFrame, feature_names: Sequence[str]) -> list[list[fl
     A histogram with fixed cells shows which cells hold an edge. Only their values, normally a hundredth of all,
     then have to be put in order.
     """
-    cell_no = F.col(FEATURE_NO) * _CELLS_PER_FEATURE + F.floor(F.asinh("value") * _CELLS_PER_UNIT)
+    cell_no = F.col(FEATURE_NO) * _CELLS_PER_FEATURE + F.floor(signed_log(F.col("value")) * _CELLS_PER_UNIT)
     values = feature_values(history, feature_names, ID).select(cell_no.alias("cell"), "value", ID)
     histogram = values.groupBy("cell").count().toArrow().sort_by("cell")
     cells, sizes = histogram["cell"].to_numpy(), histogram["count"].to_numpy()

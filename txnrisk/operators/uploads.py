@@ -12,8 +12,11 @@ from txnrisk.functions.columns import evaluated_once, is_finite, literal_array
 from txnrisk.functions.payments import all_features_finite, first_feature, payment_columns
 from txnrisk.operators.joins import salted_lookup
 from txnrisk.schema import FEATURE_NAMES, LABEL_NAME
+from txnrisk.workspace import spread
 
-# A long file is shared out among tasks in runs of this many lines.
+# What lines need to know of their header takes about 200 bytes.
+MAX_BROADCAST_HEADERS = 200_000
+# With more headers than that, a long file is shared out among tasks in runs of this many lines.
 LINES_PER_RUN = 4096
 MAX_TASKS_PER_FILE = 65_536
 
@@ -53,9 +56,15 @@ def line_run() -> Column:
     return F.expr(f"line_no div {LINES_PER_RUN} % {MAX_TASKS_PER_FILE}")
 
 
-def _data_lines_with(lines: DataFrame, per_upload: DataFrame, how: str) -> DataFrame:
-    data = lines.where((F.col("line_no") > 1) & ~csv_text.is_blank(F.col("line_text")))
-    return salted_lookup(data, per_upload, ["upload_id"], line_run(), how)
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") > 1) & ~csv_text.is_blank(F.col("line_text")))
+
+
+def _with_own_header(lines: DataFrame, per_header: DataFrame, how: str) -> DataFrame:
+    """Join the data lines to a fixed-size row for each header, without shuffling them if the headers are few."""
+    if lines.where(F.col("line_no") == 1).count() <= MAX_BROADCAST_HEADERS:
+        return spread(_data_lines(lines)).join(F.broadcast(per_header), "upload_id", how)
+    return salted_lookup(_data_lines(lines), per_header, ["upload_id"], line_run(), how)
 
 
 def parse_lines(
@@ -68,21 +77,30 @@ def parse_lines(
     upload_id, only their lines are read, and these get the uploads' columns too.
     """
     names = F.col("names")
-    places = F.transform(
-        literal_array([*feature_names, LABEL_NAME], "string"),
-        lambda name: F.array_position(names, name).cast("int") - 1,
-    )
-    layouts = headers(lines, feature_names).select(
-        "upload_id", F.size(names).alias("width"), F.when(F.size("bad_columns") == 0, places).alias("places")
+    wanted = literal_array([*feature_names, LABEL_NAME], "string")
+    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    layouts = (
+        headers(lines, feature_names)
+        .where(F.size("bad_columns") == 0)
+        .select(
+            "upload_id",
+            F.size(names).alias("width"),
+            places.alias("places"),
+            (names == F.slice(wanted, 1, F.size(names))).alias("in_order"),
+        )
     )
     if uploads is None:
-        located = _data_lines_with(lines, layouts, "left")
+        located = _with_own_header(lines, layouts, "left")
     else:
-        located = _data_lines_with(lines, uploads.join(layouts, "upload_id", "left"), "inner")
-
-    numbers = F.col("numbers")
-    picks = ", ".join(f"get(fields, get(places, {place}))" for place in range(len(feature_names) + 1))
-    in_model_order = F.expr(f"if(places IS NOT NULL AND size(fields) = width, array({picks}), NULL)")
+        chosen = uploads.join(layouts, "upload_id", "left")
+        located = salted_lookup(_data_lines(lines), chosen, ["upload_id"], line_run(), "inner")
+
+    fields, numbers = F.col("fields"), F.col("numbers")
+    in_model_order = (
+        F.when(F.size(fields) != F.col("width"), None)
+        .when(F.col("in_order"), fields)
+        .otherwise(F.transform("places", lambda place: F.get(fields, place)))
+    )
     reason = (
         F.when(F.col("places").isNull(), "bad_header")
         .when(numbers.isNull(), "field_count")
@@ -95,7 +113,7 @@ def parse_lines(
         .withColumn("is_sound", all_features_finite("numbers", feature_names))
         .withColumn("bad_feature", evaluated_once(F.when(~F.col("is_sound"), bad_feature)))
         .select("*", *payment_columns("numbers", feature_names), reason.alias("reason"))
-        .drop("width", "places", "fields", "numbers", "is_sound")
+        .drop("width", "places", "in_order", "fields", "numbers", "is_sound")
     )
 
 
@@ -139,7 +157,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     named = headers(lines)
     kind = F.col("kind")
     seen = (
-        _data_lines_with(lines, named.select("upload_id", F.size("names").alias("width")), "inner")
+        _with_own_header(lines, named.select("upload_id", F.size("names").alias("width")), "inner")
         .withColumn("fields", evaluated_once(csv_text.split_fields(F.col("line_text"))))
         .where(F.size("fields") == F.col("width"))
         .select("upload_id", F.posexplode("fields").alias("place", "field"))

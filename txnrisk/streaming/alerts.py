@@ -44,8 +44,7 @@ def start_scoring(
     store.create()
 
     def handle(batch: Batch) -> None:
-        parsed = parse_messages(batch.rows, model.feature_names)
-        with cached(alerts_and_rejects(parsed, model, threshold)) as notable:
+        with cached(batch.rows) as notable:
             flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
             store.deliver(flagged, "stream", batch.name)
             run_together(
@@ -57,7 +56,8 @@ def start_scoring(
                 print(f"Batch {batch.number}")
                 to_file_columns(flagged).show(truncate=False)
 
-    query = for_each_batch(messages, folder, interval, handle)
+    parsed = parse_messages(messages, model.feature_names)
+    query = for_each_batch(alerts_and_rejects(parsed, model, threshold), folder, interval, handle)
     return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path(FLAGGED_MESSAGES), _FLAGGED_SCHEMA))
 
 

@@ -137,9 +137,10 @@ def start_learning(messages: DataFrame, saved: Model, folder: str, interval: str
     outputs = OutputFolder(folder)
 
     def handle(batch: Batch) -> None:
-        valid = valid_messages(parse_messages(batch.rows)).withColumn("saved_margin", margin(saved))
-        with cached(valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL, "saved_margin")) as payments:
+        with cached(batch.rows) as payments:
             _learn_from(payments, batch.number, saved, outputs)
 
-    query = for_each_batch(messages, folder, interval, handle)
+    valid = valid_messages(parse_messages(messages))
+    arriving = valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL, margin(saved).alias("saved_margin"))
+    query = for_each_batch(arriving, folder, interval, handle)
     return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path("versions"), _VERSIONS))

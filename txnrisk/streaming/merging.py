@@ -60,12 +60,12 @@ class BucketedTable:
         if not exists(self.spark, f"{self.path}/_SUCCESS"):
             self._write(rows, "static")
 
-    def merge(self, batch: Batch, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that the changes fall in by `combine(their stored rows, changes)`, which empties none."""
+    def merge(self, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that a batch falls in by `combine(their rows, its rows)`, which must empty none."""
         staging = f"{self.path}_staged"
         staged = f"{staging}/batch={batch.name}"
         if not (exists(self.spark, staged) and exists(self.spark, f"{staging}/_SUCCESS")):
-            with cached(changes):
+            with cached(batch.rows) as changes:
                 touched = [row[BUCKET] for row in changes.select(BUCKET).distinct().collect()]
                 if not touched:
                     return
@@ -117,13 +117,13 @@ def start_alert_upsert(
         )
 
     def handle(batch: Batch) -> None:
-        flagged = alerts(valid_messages(parse_messages(batch.rows, model.feature_names)), model)
-        changes = sightings(flagged, 0, F.col("sent_at"))
-        table.merge(batch, changes, lambda stored, new: _one_row_per_payment(stored.unionByName(new)))
+        table.merge(batch, lambda stored, new: _one_row_per_payment(stored.unionByName(new)))
 
     known = prior_alerts.where(all_finite(["time_s", "amount"]))
     table.create(_one_row_per_payment(sightings(known, 1, F.lit(None).cast("timestamp_ntz"))))
-    return StreamJob(for_each_batch(messages, folder, interval, handle), lambda: table.read().drop(BUCKET))
+    flagged = alerts(valid_messages(parse_messages(messages, model.feature_names)), model)
+    query = for_each_batch(sightings(flagged, 0, F.col("sent_at")), folder, interval, handle)
+    return StreamJob(query, lambda: table.read().drop(BUCKET))
 
 
 # Besides its alerts, a standing upload has one row without a line number, so that it is known even if it has none.
@@ -171,9 +171,7 @@ def start_upload_scoring(
         added = alerts(good_lines(parse_lines(lines, model.feature_names, winners)), model)
         return kept.unionByName(added.select(stored.columns)).unionByName(standing, allowMissingColumns=True)
 
-    def handle(batch: Batch) -> None:
-        owner = F.coalesce("file_name", F.col("upload_id").cast("string"))
-        table.merge(batch, batch.rows.withColumn(BUCKET, F.pmod(F.hash(owner), F.lit(n_buckets))), combine)
-
-    query = for_each_batch(uploads, folder, interval, handle)
+    owner = F.coalesce("file_name", F.col("upload_id").cast("string"))
+    bucketed = uploads.withColumn(BUCKET, F.pmod(F.hash(owner), F.lit(n_buckets)))
+    query = for_each_batch(bucketed, folder, interval, lambda batch: table.merge(batch, combine))
     return StreamJob(query, lambda: table.read().where(is_alert).drop("uploaded_at", BUCKET))
