@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from txnrisk.operators import blocks, comparison, neighbours, ordering, oversampling, uploads
+from tests.running import small_units_of_work
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -47,20 +48,9 @@ def empty_data(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def finely_divided(monkeypatch):
-    """Shrink the units of work, so that a few hundred rows take the paths that billions would."""
-    monkeypatch.setattr(ordering, "MAX_UNDIVIDED_ROWS", 10)
-    monkeypatch.setattr(comparison, "ROWS_PER_CHUNK", 50)
-    monkeypatch.setattr(comparison, "ROWS_PER_RANGE", 40)
-    monkeypatch.setattr(uploads, "MAX_BROADCAST_HEADERS", 2)
-    monkeypatch.setattr(uploads, "LINES_PER_RUN", 7)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
-    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 40)
-    monkeypatch.setattr(neighbours, "MAX_COLLECTED_POINTS", 400)
-    monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 25)
-    monkeypatch.setattr(oversampling, "PAYMENTS_PER_GROUP", 8)
-    monkeypatch.setattr(oversampling, "PAIRS_PER_RECIPE", 16)
-    monkeypatch.setattr(oversampling, "DRAWS_PER_RECIPE", 50)
+def finely_divided():
+    with small_units_of_work():
+        yield
 
 
 @pytest.fixture

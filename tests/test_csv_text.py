@@ -60,7 +60,7 @@ def test_long_fractions_give_the_nearest_double(spark):
 def test_a_very_long_quoted_note_is_one_field(spark):
     line = '1,"' + 'said ""no"", then ' * 50_000 + '",2'
     assert apply(spark, csv_text.field_numbers, [line]) == [[1.0, None, 2.0]]
-    assert apply(spark, csv_text.header_names, [line]) == [fields_of(line)]
+    assert apply(spark, csv_text.header_names, [line]) == [["1", ('said "no", then ' * 50_000).strip(), "2"]]
 
 
 def test_field_types(spark):

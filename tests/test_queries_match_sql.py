@@ -5,9 +5,9 @@ import inspect
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.running import outcomes, small_units_of_work
 from txnrisk.errors import NotEnoughDataError
 from txnrisk.queries.catalog import all_queries
-from txnrisk.queries.reports import model_report
 
 QUERIES = all_queries()
 SQL = {
@@ -17,23 +17,46 @@ SQL = {
 }
 
 
+def compare_all(spark, data_dir: str) -> dict:
+    def matching_rows(name: str) -> int:
+        expected = run_sql(SQL[name], data_dir)
+        assert_same_rows(QUERIES[name](spark, data_dir), expected)
+        return expected.num_rows
+
+    return outcomes(matching_rows, SQL)
+
+
+@pytest.fixture(scope="module")
+def on_shared_tables(spark, small_data):
+    return compare_all(spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, awkward_data):
+    with small_units_of_work():
+        return compare_all(spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_data):
+    return compare_all(spark, empty_data)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_shared_tables(spark, small_data, name):
-    assert_same_rows(QUERIES[name](spark, small_data), run_sql(SQL[name], small_data))
+def test_on_the_shared_tables(on_shared_tables, name):
+    assert on_shared_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables_in_many_pieces(spark, awkward_data, finely_divided, name):
-    expected = run_sql(SQL[name], awkward_data)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_data), expected)
+def test_on_awkward_tables_in_many_pieces(on_awkward_tables, name):
+    assert on_awkward_tables[name].result() > 0
 
 
-@pytest.mark.parametrize("name", [name for name in SQL if QUERIES[name] is not model_report])
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(QUERIES[name](spark, empty_data), run_sql(SQL[name], empty_data))
+@pytest.mark.parametrize("name", [name for name in SQL if name != "model_report"])
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
-def test_a_report_needs_payments_to_grow_its_forest_on(spark, empty_data):
+def test_a_report_needs_payments_to_grow_its_forest_on(on_empty_tables):
     with pytest.raises(NotEnoughDataError, match="at least two payments"):
-        model_report(spark, empty_data)
+        on_empty_tables["model_report"].result()

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
+from tests.running import outcomes
 from tests.samples import HEADER, csv_line
 from txnrisk.model import BALANCED, STANDARD, Model, Scaler
 from txnrisk.operators.forest import score_and_cut
@@ -23,6 +24,8 @@ from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
 from txnrisk.streaming import alerts, learning, merging, monitors
 
+SQL = {name.removesuffix("_SQL").lower(): sql for name, sql in vars(streams).items() if name.endswith("_SQL")}
+
 
 def forget_last_commit(folder: Path) -> None:
     """Leave the checkpoint as a crash would between a batch's writes and its commit, so that it is replayed."""
@@ -38,7 +41,7 @@ def in_three_lots(table: str) -> list[list[tuple]]:
     return [rows[lot::3] for lot in range(3)]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def jobs(spark, awkward_data) -> dict:
     """By the name of its query, a function that starts each job on a stream and a folder."""
     model = model_in_use(spark, awkward_data, STANDARD)
@@ -68,20 +71,31 @@ def jobs(spark, awkward_data) -> dict:
     }
 
 
-@pytest.mark.parametrize("name", [name.removesuffix("_SQL").lower() for name in vars(streams) if name.endswith("_SQL")])
-def test_shuffled_arrival_with_restarts_and_replays(spark, tmp_path, awkward_data, jobs, name):
-    table = "uploads" if name == "stream_upload_alerts" else "txn_messages"
-    source, folder = tmp_path / "source", tmp_path / "job"
+@pytest.fixture(scope="module")
+def after_a_rough_run(spark, tmp_path_factory, jobs) -> dict:
+    """Each job's result when its input comes shuffled in three batches, of which two are replayed after a restart."""
+    root = tmp_path_factory.mktemp("streams")
 
-    def catch_up():
-        return jobs[name](stream_table(spark, str(source), table, files_per_batch=1), str(folder)).finish()
-
-    for number, lot in enumerate(in_three_lots(table)):
-        samples.write_table(source / f"{number}.parquet", table, lot)
-        if number:
-            catch_up()
-            forget_last_commit(folder)
-    assert_same_rows(catch_up(), run_sql(getattr(streams, f"{name.upper()}_SQL"), awkward_data))
+    def run(name: str):
+        table = "uploads" if name == "stream_upload_alerts" else "txn_messages"
+        source, folder = root / name / "source", root / name / "job"
+
+        def catch_up():
+            return jobs[name](stream_table(spark, str(source), table, files_per_batch=1), str(folder)).finish()
+
+        for number, lot in enumerate(in_three_lots(table)):
+            samples.write_table(source / f"{number}.parquet", table, lot)
+            if number:
+                catch_up()
+                forget_last_commit(folder)
+        return catch_up()
+
+    return outcomes(run, SQL)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_shuffled_arrival_with_restarts_and_replays(after_a_rough_run, awkward_data, name):
+    assert_same_rows(after_a_rough_run[name].result(), run_sql(SQL[name], awkward_data))
 
 
 def test_a_stop_with_input_outstanding_loses_and_repeats_nothing(spark, tmp_path, awkward_data):

@@ -47,9 +47,10 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
     with required("input", path):
-        files = spark.read.text(path).inputFiles()
-    return path.rstrip("/").endswith(".parquet") or any(name.endswith(".parquet") for name in files)
+        return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

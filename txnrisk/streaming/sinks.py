@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,7 @@ from txnrisk.workspace import exists
 SMALL_STATE_PARTITIONS = 4
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_SETTINGS = Lock()
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,18 @@ def append_to_table(stream: DataFrame, folder: str, name: str, interval: str | N
     return StreamJob(query, lambda: read_so_far(stream.sparkSession, path, stream.schema))
 
 
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its number of state partitions from the session as it starts, and commits each in every batch."""
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def keep_up_to_date(totals: DataFrame, folder: str, name: str, interval: str | None) -> StreamJob:
     """Rewrite a small table with the whole of a streaming aggregate after every batch."""
     outputs = OutputFolder(folder)
@@ -80,12 +95,6 @@ def keep_up_to_date(totals: DataFrame, folder: str, name: str, interval: str | N
     def rewrite(rows: DataFrame, _: int) -> None:
         outputs.write_table(name, rows)
 
-    # A stream takes its number of state partitions from the session as it starts, and commits each in every batch.
-    settings = totals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
-    try:
+    with _few_state_partitions(totals.sparkSession):
         query = _writer(totals, folder, interval).outputMode("complete").foreachBatch(rewrite).start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
     return StreamJob(query, lambda: read_so_far(totals.sparkSession, outputs.path(name), totals.schema))
