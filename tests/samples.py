@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from txnrisk.model import Model, Scaler
 from txnrisk.schema import FEATURE_NAMES
-from txnrisk.sources.tables import SCHEMAS, small_table, table_path
+from txnrisk.sources.tables import SCHEMAS, table_path
+from txnrisk.workspace import small_table
 
 HEADER = ",".join([*FEATURE_NAMES, "Class"])
 # Clocks in the tests' time zone jump from 02:00 to 03:00 on the following day.

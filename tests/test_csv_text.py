@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from txnrisk.functions import csv_text
-from txnrisk.sources.tables import small_table
+from txnrisk.workspace import small_table
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 PIECES = [*',,,""" .+-e', "1", "25", "0.5", '"7"', "d", "f", "0x1p3", "\t", "NaN", "inf", "٣", "1e999", "é"]

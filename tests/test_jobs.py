@@ -14,12 +14,12 @@ from txnrisk.cli import main
 from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.plans import training as training_jobs
-from txnrisk.queries import evaluation, inputs, reports, training, uploads
+from txnrisk.queries import evaluation, inputs, reports, streams, training, uploads
 from txnrisk.queries.topic import encode_messages
 from txnrisk.schema import FEATURE_NAMES, FEATURES
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.models import load_model, load_models, save_model
-from txnrisk.sources.tables import table_path
+from txnrisk.sources.tables import read_table, table_path
 
 
 def run(command: str, **options) -> int:
@@ -100,6 +100,30 @@ def test_publish_score_watch_and_export(spark, tmp_path, models, upload, capsys)
     assert pd.read_parquet(tmp_path / "watch" / "hourly_traffic")[["n_messages", "n_alerts"]].sum().tolist() == [6, 2]
 
 
+def test_every_other_stream_can_be_started_from_the_command_line(spark, tmp_path, awkward_data):
+    topic, models, trees, history = (
+        table_path(awkward_data, name) for name in ("txn_messages", "saved_models", "saved_trees", "card_txns")
+    )
+    AlertStore(spark, str(tmp_path)).deliver(read_table(spark, awkward_data, "prior_alerts"), "prior", "import")
+
+    def assert_stores(table: str, sql: str, command: str, **options) -> None:
+        assert run(command, output=tmp_path / command, **options) == 0
+        expected = run_sql(sql, awkward_data)
+        stored = spark.read.parquet(str(tmp_path / command / table)).select(expected.column_names)
+        assert_same_rows(stored.dropna(subset=expected.column_names[:2]), expected)
+
+    assert_stores("txn_messages.parquet", streams.STREAM_SOURCE_SQL, "archive-stream", topic=topic)
+    assert_stores("quarantine", streams.STREAM_QUARANTINE_SQL, "quarantine-stream", topic=topic)
+    assert_stores("versioned_alerts", streams.STREAM_MODEL_ROLLOVER_SQL, "replay-stream", topic=topic, models=models)
+    assert_stores("file_alerts", streams.STREAM_UPLOAD_ALERTS_SQL, "watch-uploads", data=awkward_data, models=models)
+    assert_stores(
+        "anomalies", streams.STREAM_ANOMALIES_SQL, "watch-anomalies", topic=topic, trees=trees, history=history
+    )
+    assert_stores(
+        "payment_alerts", streams.STREAM_ALERT_UPSERT_SQL, "merge-alerts", topic=topic, models=models, store=tmp_path
+    )
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_published_messages_hold_exactly_the_uploaded_numbers(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions import json_text
-from txnrisk.sources.tables import small_table
+from txnrisk.workspace import small_table
 
 KEYS = ['"a"', '"a"', '"b"', '"A"', '"\\u0062"', '"x.y"', '""', '": 1,"', '"_unparsed"']
 NUMBERS = ["1", "-0.25", "3.5", "1E2", "1e999", "9" * 25, "NaN", "-Infinity", "+INF", "01", "1."]

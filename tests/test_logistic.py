@@ -113,6 +113,14 @@ def test_warming_up_on_a_few_rows_does_not_change_the_result(spark, monkeypatch)
     assert by_hand.margins(fit.model, features) == pytest.approx(expected, abs=1e-6)
 
 
+def test_thinning_is_fair_to_every_part_when_tasks_have_fewer_rows_than_the_stride(spark):
+    zeros = (F.lit(0.0).alias(column) for column in (*FEATURES, "is_fraud"))
+    payments = spark.range(12_000, numPartitions=120).select((F.col("id") % 3).alias(PART), *zeros)
+    with training_blocks(payments) as blocks, blocks.thinned(150) as few:
+        sizes = few.add_up(lambda part, _, labels: [(part, np.array([len(labels)]))])
+    assert {part: size.item() for part, size in sizes.items()} == pytest.approx({0: 27, 1: 27, 2: 27}, abs=15)
+
+
 def test_each_set_learns_only_from_its_own_parts(spark):
     features, labels = samples.random_payments(600)
     parts = np.arange(1, 601) % 3

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from txnrisk.operators import ordering
-from txnrisk.sources.tables import small_table
+from txnrisk.workspace import small_table
 
 pytestmark = pytest.mark.usefixtures("finely_divided")
 

@@ -12,8 +12,9 @@ from txnrisk.model import BALANCED, STANDARD, Penalty
 from txnrisk.sources import models
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_csv_lines, read_history
-from txnrisk.sources.tables import SCHEMAS, small_table
+from txnrisk.sources.tables import SCHEMAS
 from txnrisk.sources.topic import FolderTopic, KafkaTopic, topic_at
+from txnrisk.workspace import small_table
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_path, setting):

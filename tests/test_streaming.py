@@ -22,7 +22,7 @@ from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.models import load_models
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
-from txnrisk.streaming import alerts, learning, merging, monitors
+from txnrisk.streaming import learning, merging, monitors, scoring
 
 SQL = {name.removesuffix("_SQL").lower(): sql for name, sql in vars(streams).items() if name.endswith("_SQL")}
 
@@ -49,13 +49,13 @@ def jobs(spark, awkward_data) -> dict:
     def watch_anomalies(stream, folder):
         forest = saved_forest(spark, awkward_data)
         _, cutoff = score_and_cut(scorable_history(spark, awkward_data), forest)
-        return alerts.start_anomaly_watch(stream, forest, cutoff, folder)
+        return scoring.start_anomaly_watch(stream, forest, cutoff, folder)
 
     return {
-        "stream_alerts": lambda stream, folder: alerts.start_scoring(stream, model, AlertStore(spark, folder), folder),
-        "stream_source": alerts.start_archive,
-        "stream_quarantine": alerts.start_quarantine,
-        "stream_model_rollover": lambda stream, folder: alerts.start_versioned_scoring(
+        "stream_alerts": lambda stream, folder: scoring.start_scoring(stream, model, AlertStore(spark, folder), folder),
+        "stream_source": scoring.start_archive,
+        "stream_quarantine": scoring.start_quarantine,
+        "stream_model_rollover": lambda stream, folder: scoring.start_versioned_scoring(
             stream, load_models(spark, table_path(awkward_data, "saved_models"), STANDARD), folder
         ),
         "stream_anomalies": watch_anomalies,
@@ -106,17 +106,17 @@ def test_a_stop_with_input_outstanding_loses_and_repeats_nothing(spark, tmp_path
     store.deliver(read_table(spark, awkward_data, "prior_alerts"), "prior", "import")
     expected = run_sql(f"SELECT time_s, amount, prediction FROM ({streams.STREAM_ALERTS_SQL})", awkward_data)
 
-    first = alerts.score_topic(spark, topic, models_path, folder, interval="1 day")
+    first = scoring.score_topic(spark, topic, models_path, folder, interval="1 day")
     while first.query.isActive and first.query.lastProgress is None:
         time.sleep(0.05)
     first.query.stop()
     assert 0 < first.result().count() < expected.num_rows
 
     for _ in range(2):
-        alerts.score_topic(spark, topic, models_path, folder).finish()
+        scoring.score_topic(spark, topic, models_path, folder).finish()
         assert_same_rows(store.read().where("channel = 'stream'").drop("channel"), expected)
     assert store.read().where("channel = 'prior'").count() == 5
-    set_aside = spark.read.parquet(f"{folder}/{alerts.QUARANTINE}").drop("batch")
+    set_aside = spark.read.parquet(f"{folder}/{scoring.QUARANTINE}").drop("batch")
     assert_same_rows(set_aside, run_sql(streams.STREAM_QUARANTINE_SQL, awkward_data))
 
 
@@ -125,7 +125,7 @@ def test_a_second_stream_adds_to_a_store_without_overwriting_the_first(spark, tm
     for amount in (500, 600):
         rows = [(0, 0, samples.START, samples.payload(1, amount))]
         topic = FolderTopic(samples.write_table(tmp_path / f"{amount}.parquet", "txn_messages", rows))
-        alerts.start_scoring(topic.stream(spark), samples.amount_model(), store, str(tmp_path / f"{amount}")).finish()
+        scoring.start_scoring(topic.stream(spark), samples.amount_model(), store, str(tmp_path / f"{amount}")).finish()
     assert sorted(row.amount for row in store.read().collect()) == [500, 600]
 
 
@@ -134,9 +134,9 @@ def test_messages_are_read_by_the_models_own_feature_names(spark, tmp_path):
     payloads = [b'{"Time": 1, "Amount": 2, "Velocity": 9}', samples.payload(3, 4), samples.payload(5, 6, Velocity=1)]
     rows = [(0, offset, samples.START, body) for offset, body in enumerate(payloads)]
     topic, folder = FolderTopic(samples.write_table(tmp_path / "topic.parquet", "txn_messages", rows)), str(tmp_path)
-    flagged = alerts.start_scoring(topic.stream(spark), model, AlertStore(spark, folder), folder).finish()
+    flagged = scoring.start_scoring(topic.stream(spark), model, AlertStore(spark, folder), folder).finish()
     assert [tuple(row) for row in flagged.collect()] == [(0, 0, 1.0, 2.0, 1.0)]
-    assert [row.bad_feature for row in spark.read.parquet(f"{folder}/{alerts.QUARANTINE}").collect()] == ["Velocity"]
+    assert [row.bad_feature for row in spark.read.parquet(f"{folder}/{scoring.QUARANTINE}").collect()] == ["Velocity"]
 
 
 def test_an_upsert_survives_a_crash_while_a_bucket_is_replaced(spark, tmp_path, awkward_data, jobs, monkeypatch):

@@ -12,15 +12,19 @@ from pyspark.sql import SparkSession
 from txnrisk.errors import TxnRiskError
 from txnrisk.functions.scoring import DEFAULT_THRESHOLD
 from txnrisk.model import BALANCED, STANDARD
+from txnrisk.operators.forest import score_and_cut
+from txnrisk.operators.history import scorable
 from txnrisk.plans import alerts, ingest, report, training
 from txnrisk.queries.catalog import all_queries
 from txnrisk.schema import DEFAULT_SEED
+from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_history
-from txnrisk.sources.models import load_mllib_model, load_model, save_model
+from txnrisk.sources.forests import load_forest
+from txnrisk.sources.models import load_mllib_model, load_model, load_models, save_model
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.topic import topic_at
-from txnrisk.streaming import learning, monitors
-from txnrisk.streaming.alerts import score_topic
+from txnrisk.sources.tables import table_path
+from txnrisk.sources.topic import stream_table, topic_at
+from txnrisk.streaming import learning, merging, monitors, scoring
 from txnrisk.workspace import discard_own_folders
 
 _WATCHERS = {
@@ -35,6 +39,7 @@ _OPTIONS = {
     "history": {"required": True, "help": "labelled payments: a Parquet table, or CSV files with a header"},
     "uploads": {"required": True, "help": "CSV files to score, or a Parquet table of their lines"},
     "models": {"required": True, "help": "folder of saved models"},
+    "trees": {"required": True, "help": "the saved_trees table of a forest"},
     "topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "store": {"required": True, "help": "output folder of the jobs that raised the alerts"},
     "output": {"required": True, "help": "folder for the results"},
@@ -134,7 +139,7 @@ def score_stream(
     batch_limit: int | None,
 ) -> None:
     """Score the topic with the standard model and append the alerts."""
-    score_topic(spark, topic_at(topic, batch_limit), models, output, threshold, console, interval).finish()
+    scoring.score_topic(spark, topic_at(topic, batch_limit), models, output, threshold, console, interval).finish()
 
 
 def watch(
@@ -145,6 +150,46 @@ def watch(
     _WATCHERS[job](messages, load_model(spark, models, STANDARD), output, interval).finish().show()
 
 
+def archive_stream(spark: SparkSession, topic: str, output: str, interval: str | None) -> None:
+    """Append every message of the topic to a table."""
+    scoring.start_archive(topic_at(topic).stream(spark), output, interval).finish()
+
+
+def quarantine_stream(spark: SparkSession, topic: str, output: str, interval: str | None) -> None:
+    """Append the messages that cannot be scored to a table, with the reason."""
+    scoring.start_quarantine(topic_at(topic).stream(spark), output, interval).finish()
+
+
+def replay_stream(
+    spark: SparkSession, topic: str, models: str, output: str, threshold: float, interval: str | None
+) -> None:
+    """Score each message with the version of the standard model that was in use when it was sent."""
+    versions = load_models(spark, models, STANDARD)
+    scoring.start_versioned_scoring(topic_at(topic).stream(spark), versions, output, threshold, interval).finish()
+
+
+def watch_anomalies(
+    spark: SparkSession, topic: str, trees: str, history: str, output: str, interval: str | None
+) -> None:
+    """Append the live payments that a saved forest finds odder than 95 per cent of the history."""
+    forest = load_forest(spark, trees)
+    _, cutoff = score_and_cut(scorable(read_history(spark, history)), forest)
+    scoring.start_anomaly_watch(topic_at(topic).stream(spark), forest, cutoff, output, interval).finish()
+
+
+def merge_alerts(spark: SparkSession, topic: str, models: str, store: str, output: str, interval: str | None) -> None:
+    """Keep a table with one row per flagged payment, starting from the alerts of a store."""
+    model, prior = load_model(spark, models, STANDARD), AlertStore(spark, store).read()
+    merging.start_alert_upsert(topic_at(topic).stream(spark), model, prior, output, interval=interval).finish()
+
+
+def watch_uploads(spark: SparkSession, data: str, models: str, output: str, interval: str | None) -> None:
+    """Score a data folder's uploads as they arrive, keeping only the alerts of each file name's latest upload."""
+    arriving, lines = stream_table(spark, table_path(data, "uploads"), "uploads"), table_path(data, "upload_lines")
+    model = load_model(spark, models, BALANCED)
+    merging.start_upload_scoring(arriving, lines, model, output, interval=interval).finish()
+
+
 def upload(spark: SparkSession, uploads: str, models: str, output: str, threshold: float) -> None:
     """Clear the alert store, then score CSV files both as files and as a stream."""
     alerts.process_uploads(spark, uploads, models, output, threshold).groupBy("channel").count().show()
@@ -175,6 +220,12 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     publish,
     score_stream,
     watch,
+    archive_stream,
+    quarantine_stream,
+    replay_stream,
+    watch_anomalies,
+    merge_alerts,
+    watch_uploads,
     upload,
     export,
     query,

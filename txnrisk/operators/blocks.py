@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from txnrisk.operators.arrays import groups, to_matrix
 from txnrisk.schema import FEATURES, LABEL, PART
 
 WIDTH = len(FEATURES) + 1
-MAX_COLLECTED_TASKS = 256
+MAX_COLLECTED_TASKS = 64
 THINNED_TASKS = 8
 
 # Few enough rows for the work on them to stay in the processor's cache.
@@ -127,14 +128,14 @@ class CachedBlocks:
         return self.frame.select(PART).rdd.getNumPartitions()
 
     def thinned(self, stride: int) -> CachedBlocks:
-        """Blocks with one row out of every `stride`, gathered into correspondingly fewer tasks."""
+        """Blocks with a random one in `stride` of the rows, gathered into correspondingly fewer tasks."""
 
         def some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-            skip = 0
+            random = np.random.default_rng(TaskContext.get().partitionId())
             for part, matrix in _unpacked(batches):
-                if skip < len(matrix):
-                    yield part, matrix[skip::stride]
-                skip = (skip - len(matrix)) % stride
+                kept = matrix[random.random(len(matrix)) * stride < 1]
+                if len(kept):
+                    yield part, kept
 
         scraps = _as_blocks(self.frame, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
         return CachedBlocks(_as_blocks(scraps, joined_blocks))

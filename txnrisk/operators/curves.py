@@ -99,9 +99,10 @@ class MarginRanking:
     def _points(self) -> DataFrame:
         """Each margin as a `cutoff`, with what it flags and whether the next lower margin `repeats` its step."""
         step = F.array("frauds", "legitimate")
-        totals = self._counts.groupBy(RANGE).agg(F.sum("frauds"), F.sum("legitimate"), F.max_by(step, MARGIN))
-        found = {number: rest for number, *rest in totals.collect()}
-        frauds, legitimate, top_steps = zip(*(found.get(number, (0, 0, None)) for number in range(len(self._ranges))))
+        totals = self._counts.groupBy(RANGE).agg(
+            F.sum("frauds"), F.sum("legitimate"), F.array(F.max_by("frauds", MARGIN), F.max_by("legitimate", MARGIN))
+        )
+        _, frauds, legitimate, top_steps = zip(*sorted(totals.collect()) or [(0, 0, 0, None)])
         downwards = Window.partitionBy(RANGE).orderBy(F.desc(MARGIN))
 
         def at_or_above(column: str, sizes: Sequence[int]) -> Column:

@@ -18,7 +18,7 @@ from txnrisk.operators.oversampling import synthetic_blocks
 from txnrisk.operators.scoring import MARGIN, MODEL_NO, per_model, with_margin_of
 from txnrisk.operators.splits import held_out_rows, split_latest, training_rows
 from txnrisk.schema import DEFAULT_SEED, LABEL, PART
-from txnrisk.workspace import materialize
+from txnrisk.workspace import materialize, small_table
 
 SECONDS_PER_DAY = 86_400
 MAX_BACKTEST_DAYS = 3660
@@ -59,7 +59,7 @@ def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> Dat
         found = fit_sets(blocks, sets, [penalty], Scaling.UNIT_VARIANCE)
     fits = {day: by_penalty[penalty] for day, by_penalty in zip(days, found) if by_penalty}
     if not fits:
-        return payments.sparkSession.createDataFrame([], _BACKTEST)
+        return small_table(payments.sparkSession, [], _BACKTEST)
 
     model_no = F.array_position(literal_array(fits, "bigint"), F.col(PART)).cast("int") - 1
     tested = with_margin_of(parted.where(F.col(PART) >= min(fits)), [fit.model for fit in fits.values()], model_no)

@@ -16,7 +16,7 @@ from txnrisk.sources.csv_files import read_upload_lines
 from txnrisk.sources.models import load_model
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.topic import FolderTopic
-from txnrisk.streaming.alerts import start_scoring
+from txnrisk.streaming.scoring import start_scoring
 from txnrisk.workspace import new_folder, run_together
 
 
@@ -73,5 +73,5 @@ def export_alerts(stored: DataFrame, folder: str) -> DataFrame:
 
 
 def export_store(spark: SparkSession, store_folder: str, folder: str) -> DataFrame:
-    """Export everything in an alert store."""
-    return export_alerts(AlertStore(spark, store_folder).read(), folder)
+    """Export everything in an alert store, gathering its many small deliveries into few files."""
+    return export_alerts(AlertStore(spark, store_folder).read().hint("rebalance"), folder)

@@ -26,7 +26,7 @@ from txnrisk.queries.inputs import (
 from txnrisk.sources.models import load_models
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
-from txnrisk.streaming import alerts, learning, merging, monitors
+from txnrisk.streaming import learning, merging, monitors, scoring
 from txnrisk.workspace import new_folder
 
 _SCORED = scored_sql(TOPIC_PAYMENTS, STANDARD)
@@ -38,7 +38,7 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic, as an archiving subscriber has stored it."""
-    return alerts.start_archive(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
+    return scoring.start_archive(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
 
 
 STREAM_SOURCE_SQL = "SELECT partition_no, msg_offset, sent_at, payload FROM txn_messages"
@@ -47,7 +47,7 @@ STREAM_SOURCE_SQL = "SELECT partition_no, msg_offset, sent_at, payload FROM txn_
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the standard model flags, after they have been appended to an alert store."""
     topic = FolderTopic(table_path(data_dir, "txn_messages"))
-    return alerts.score_topic(spark, topic, table_path(data_dir, "saved_models"), new_folder(spark, "stream")).finish()
+    return scoring.score_topic(spark, topic, table_path(data_dir, "saved_models"), new_folder(spark, "stream")).finish()
 
 
 STREAM_ALERTS_SQL = f"""
@@ -56,7 +56,7 @@ SELECT partition_no, msg_offset, time_s, amount, 1::DOUBLE AS prediction FROM {_
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be scored, diverted with their reason as they arrive."""
-    return alerts.start_quarantine(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
+    return scoring.start_quarantine(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
 
 
 STREAM_QUARANTINE_SQL = f"""
@@ -73,7 +73,7 @@ FROM checked WHERE unusable > 0"""
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts across changes of model, each from the version that was in use when its message was sent."""
     versions = load_models(spark, table_path(data_dir, "saved_models"), STANDARD)
-    return alerts.start_versioned_scoring(_topic(spark, data_dir), versions, new_folder(spark, "stream")).finish()
+    return scoring.start_versioned_scoring(_topic(spark, data_dir), versions, new_folder(spark, "stream")).finish()
 
 
 STREAM_MODEL_ROLLOVER_SQL = f"""
@@ -87,7 +87,7 @@ def stream_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live payments that the saved forest finds odder than 95% of the history."""
     forest = saved_forest(spark, data_dir)
     _, cutoff = score_and_cut(scorable_history(spark, data_dir), forest)
-    return alerts.start_anomaly_watch(_topic(spark, data_dir), forest, cutoff, new_folder(spark, "stream")).finish()
+    return scoring.start_anomaly_watch(_topic(spark, data_dir), forest, cutoff, new_folder(spark, "stream")).finish()
 
 
 STREAM_ANOMALIES_SQL = f"""

@@ -18,9 +18,9 @@ from txnrisk.operators.tuning import BALANCED_GRID, STANDARD_GRID, tune_by_accur
 from txnrisk.plans import training
 from txnrisk.queries.inputs import model_in_use, usable_history
 from txnrisk.schema import ID, LABEL
-from txnrisk.sources.tables import small_table, table_path
+from txnrisk.sources.tables import table_path
 from txnrisk.sources.topic import FolderTopic
-from txnrisk.workspace import new_folder
+from txnrisk.workspace import new_folder, small_table
 
 
 def _terms(model: Model) -> Iterator[tuple[str, float]]:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import finite_or_null
-from txnrisk.sources.tables import required, small_table
-from txnrisk.workspace import exists
+from txnrisk.workspace import exists, require, small_table
 
 # The columns of an alert, and what files call them.
 ALERT_COLUMNS = {"time_s": "Time", "amount": "Amount", "prediction": "Prediction"}
@@ -60,6 +59,6 @@ class AlertStore:
 
     def read(self) -> DataFrame:
         """Every stored alert, with its `channel`."""
-        with required("alert store", self.folder):
-            stored = self.spark.read.csv(self.path, _STORE_SCHEMA, header=True, enforceSchema=False)
+        path = require(self.spark, "alert store", self.path)
+        stored = self.spark.read.csv(path, _STORE_SCHEMA, header=True, enforceSchema=False)
         return stored.select("channel", *ALERT_COLUMNS.values()).toDF("channel", *ALERT_COLUMNS)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txnrisk.errors import MissingInputError
 from txnrisk.operators.uploads import parse_lines, refused_uploads
 from txnrisk.schema import FEATURE_NAMES, FEATURES, ID, LABEL, LABEL_NAME
-from txnrisk.sources.tables import read_table_at, required, small_table
-from txnrisk.workspace import materialize
+from txnrisk.sources.tables import read_table_at
+from txnrisk.workspace import materialize, require, small_table
 
 
 def csv_columns() -> list[Column]:
@@ -23,8 +23,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are numbered from 1 by name. A large file is read in parallel splits, whose lines are numbered by adding
     up the sizes of the splits before them. Only that list of splits is collected.
     """
-    with required("input", path):
-        text = spark.read.text(path)
+    text = spark.read.text(require(spark, "input", path))
     # The sequence numbers depend on how the files were packed into tasks, so they are fixed before they are used.
     lines = materialize(
         text.select(
@@ -49,8 +48,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True
-    with required("input", path):
-        return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
+    return any(name.endswith(".parquet") for name in spark.read.text(require(spark, "input", path)).inputFiles())
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

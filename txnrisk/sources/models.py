@@ -15,8 +15,8 @@ from txnrisk.errors import MissingInputError, TxnRiskError
 from txnrisk.model import Model, Penalty, Scaler
 from txnrisk.schema import FEATURE_NAMES
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import SCHEMAS, read_table_at, required, small_table
-from txnrisk.workspace import exists
+from txnrisk.sources.tables import SCHEMAS, read_table_at
+from txnrisk.workspace import exists, require, small_table
 
 # Models travel to the executors inside query plans, at about 1 kB each.
 MAX_MODELS = 10_000
@@ -71,8 +71,8 @@ def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
 
 def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     """The scaler that `save_scaler` left in a folder."""
-    with required("scaler", folder):
-        return _scaler_of(spark.read.schema(_SCALER_SCHEMA).parquet(OutputFolder(folder).path("scaler")).first())
+    path = require(spark, "scaler", OutputFolder(folder).path("scaler"))
+    return _scaler_of(spark.read.schema(_SCALER_SCHEMA).parquet(path).first())
 
 
 def load_mllib_model(scaler_path: str, classifier_path: str, feature_names: Sequence[str] = FEATURE_NAMES) -> Model:

@@ -1,18 +1,11 @@
-"""The Parquet tables of a data folder, and the small tables that jobs build from fitted values."""
+"""The Parquet tables of a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from txnrisk.errors import MissingInputError
 from txnrisk.schema import FEATURES
+from txnrisk.workspace import require
 
 _FEATURE_FIELDS = ", ".join(f"{column} double" for column in FEATURES)
 
@@ -32,17 +25,6 @@ SCHEMAS = {
 }
 
 
-@contextmanager
-def required(what: str, path: str) -> Iterator[None]:
-    """Report a path that Spark cannot find by what should have been there."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInputError(f"There is no {what} at {path}.") from None
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -50,17 +32,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at a path, with the declared schema of the named table."""
-    with required(f"{name} table", path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(require(spark, f"{name} table", path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return read_table_at(spark, table_path(data_dir, name), name)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few Python tuples. Going through Arrow makes it a local relation that needs no tasks."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.errors import MissingInputError
 from txnrisk.sources.tables import SCHEMAS, read_table_at
-from txnrisk.workspace import exists
+from txnrisk.workspace import exists, require
 
 # The name under which senders publish payments, unless an address gives another.
 DEFAULT_TOPIC_NAME = "credit_card_transactions"
@@ -67,8 +66,7 @@ class KafkaTopic:
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream of the files that it has or will get."""
-    if not exists(spark, path):
-        raise MissingInputError(f"There is no {name} table at {path}.")
+    require(spark, f"{name} table", path)
     # By default Spark would skip a file that arrives with a modification time more than a week old.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:

@@ -26,9 +26,8 @@ from txnrisk.operators.newton import Problem, minimise
 from txnrisk.operators.scoring import MARGIN, MODEL_NO, with_margin_of
 from txnrisk.schema import FEATURES, LABEL, PART
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import small_table
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
-from txnrisk.workspace import cached, run_together
+from txnrisk.workspace import cached, run_together, small_table
 
 # How firmly the saved weights are held at the start: about the evidence of a hundred frauds.
 PRIOR_STIFFNESS = 100.0

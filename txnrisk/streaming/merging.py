@@ -16,9 +16,9 @@ from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.operators.scoring import alerts
 from txnrisk.operators.uploads import good_lines, line_run, parse_lines
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import read_table_at, small_table
+from txnrisk.sources.tables import read_table_at
 from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
-from txnrisk.workspace import cached, exists
+from txnrisk.workspace import cached, exists, small_table
 
 BUCKET = "bucket"
 MIN_FILE_BUCKETS = 16

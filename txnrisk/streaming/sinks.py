@@ -13,8 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import small_table
-from txnrisk.workspace import exists
+from txnrisk.workspace import exists, small_table
 
 SMALL_STATE_PARTITIONS = 4
 

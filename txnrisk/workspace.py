@@ -1,19 +1,22 @@
-"""Where jobs keep intermediate data: the cluster's shared checkpoint folder and the executors' cache."""
+"""How jobs use the cluster: its shared folder and cache for intermediate data, and its cores."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from txnrisk.errors import TxnRiskError
+from txnrisk.errors import MissingInputError, TxnRiskError
 
 MAX_SKETCHES = 16_384
 
@@ -42,9 +45,16 @@ def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, on any file system that Spark can reach."""
+    """Whether a path or pattern matches anything, on any file system that Spark can reach."""
     file_system, location = _hadoop_path(spark, path)
-    return file_system.exists(location)
+    return file_system.exists(location) or bool(file_system.globStatus(location))
+
+
+def require(spark: SparkSession, what: str, path: str) -> str:
+    """The path, if it exists. If not, the error says what should have been there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"There is no {what} at {path}.")
+    return path
 
 
 def discard_own_folders(spark: SparkSession) -> None:
@@ -61,6 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few Python tuples. Going through Arrow makes it a local relation that needs no tasks."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a `with` block. Lost partitions are recomputed."""
