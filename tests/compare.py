@@ -13,7 +13,7 @@ from txnrisk.sources.tables import SCHEMAS, table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

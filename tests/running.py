@@ -16,7 +16,7 @@ def small_units_of_work() -> Iterator[None]:
     """Shrink the units of work, so that a few hundred rows take the paths that billions would."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MAX_UNDIVIDED_ROWS", 10)
-        patch.setattr(comparison, "ROWS_PER_CHUNK", 50)
+        patch.setattr(comparison, "MARGINS_PER_SORT", 50)
         patch.setattr(comparison, "ROWS_PER_RANGE", 40)
         patch.setattr(uploads, "MAX_BROADCAST_HEADERS", 2)
         patch.setattr(uploads, "LINES_PER_RUN", 7)

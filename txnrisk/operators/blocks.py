@@ -7,7 +7,6 @@ smaller than its rows and quicker to follow than they would be to read.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -46,8 +45,18 @@ def follow_recipe(segments: pa.BinaryScalar, n_draws: int, seed: int) -> tuple[n
     return rows, chosen, gaps
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def as_vectors(payments: DataFrame) -> DataFrame:
+    """Usable payments in a form that `unpacked` reads directly, for a single pass that is not worth packing for."""
+    return payments.select(PART, vector([*FEATURES, LABEL]).alias("values"))
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Matrices of rows, each with its part, from batches of blocks or of `as_vectors`."""
     for batch in batches:
+        if "values" in batch.column_names:
+            rows = to_matrix(batch["values"], WIDTH)
+            yield from ((part, rows[members]) for part, members in groups(batch[PART].to_numpy()))
+            continue
         for block, matrix in zip(batch.drop_columns("matrix").to_pylist(), batch["matrix"]):
             if block["n_draws"] is None:
                 yield block[PART], np.frombuffer(matrix.as_buffer()).reshape(-1, WIDTH)
@@ -55,19 +64,11 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
                 yield block[PART], follow_recipe(matrix, block["n_draws"], block["seed"])[0]
 
 
-def joined_blocks(batches: Iterable[pa.RecordBatch], n_rows: float = math.inf) -> Iterator[tuple[int, np.ndarray]]:
-    """Take blocks about `n_rows` rows at a time, and give one matrix for each part among them."""
-    blocks = _unpacked(batches)
-    while True:
-        by_part, size = defaultdict(list), 0
-        for part, matrix in blocks:
-            by_part[part].append(matrix)
-            size += len(matrix)
-            if size >= n_rows:
-                break
-        if not by_part:
-            return
-        yield from ((part, np.concatenate(matrices)) for part, matrices in by_part.items())
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    by_part = defaultdict(list)
+    for part, matrix in unpacked(batches):
+        by_part[part].append(matrix)
+    return ((part, np.concatenate(matrices)) for part, matrices in by_part.items())
 
 
 def _as_blocks(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
@@ -84,14 +85,7 @@ def pack(payments: DataFrame) -> DataFrame:
 
     A cached block reaches Python as one run of bytes, several times faster than the rows that it holds.
     """
-
-    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            matrix = to_matrix(batch["values"], WIDTH)
-            for part, members in groups(batch[PART].to_numpy()):
-                yield part, matrix[members]
-
-    return _as_blocks(payments.select(PART, vector([*FEATURES, LABEL]).alias("values")), by_part)
+    return _as_blocks(as_vectors(payments), unpacked)
 
 
 def _add(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -132,13 +126,13 @@ class CachedBlocks:
 
         def some_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
             random = np.random.default_rng(TaskContext.get().partitionId())
-            for part, matrix in _unpacked(batches):
+            for part, matrix in unpacked(batches):
                 kept = matrix[random.random(len(matrix)) * stride < 1]
                 if len(kept):
                     yield part, kept
 
         scraps = _as_blocks(self.frame, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
-        return CachedBlocks(_as_blocks(scraps, joined_blocks))
+        return CachedBlocks(_as_blocks(scraps, _joined))
 
     def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
         """One pass over the blocks, giving the total of a measure under each of its keys.
@@ -150,7 +144,7 @@ class CachedBlocks:
         def add_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             measured = (
                 measure(part, rows[:, :-1], rows[:, -1])
-                for part, matrix in _unpacked(batches)
+                for part, matrix in unpacked(batches)
                 for rows in np.array_split(matrix, len(matrix) // _ROWS_PER_MEASURE + 1)
             )
             yield from _totals_as_batches(_add(chain.from_iterable(measured)))
