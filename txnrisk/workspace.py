@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ from txnrisk.errors import MissingInputError, TxnRiskError
 MAX_SKETCHES = 16_384
 
 _RUN_NAME = f"txnrisk-{uuid.uuid4().hex}"
+_OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -68,7 +70,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _OWN_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _OWN_TABLES.pop(table, None):
+            file_system, location = _hadoop_path(table.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
