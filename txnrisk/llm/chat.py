@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import settled
+from txnrisk.llm.frames import join_totals, settled
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -54,7 +54,8 @@ def _rotate_in_parts(messages: DataFrame) -> DataFrame:
     starts = totals.select("dialogue", "range", _sum_before(F.col("size"), ["dialogue"], ("range",)).alias("start"))
     offset = F.col("start") + _sum_before(_size(), ["dialogue", "range"], _ORDER)
     participants = ranged.select("dialogue", _participant().alias("participant")).dropna().distinct()
-    return ranged.join(starts, ["dialogue", "range"]).withColumn("offset", offset).join(participants, "dialogue")
+    placed = ranged.join(starts, ["dialogue", "range"]).withColumn("offset", offset)
+    return join_totals(placed, participants, "dialogue")
 
 
 def _render(rotated: DataFrame) -> DataFrame:

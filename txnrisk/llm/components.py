@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import settled
+from txnrisk.llm.frames import join_totals, settled
 from txnrisk.workspace import release
 
 
@@ -26,12 +26,12 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of the node and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_totals(links, least, "root", how="left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("least")), "node")
+    joined = join_totals(links, links.groupBy("node").agg(F.min("root").alias("least")), "node")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 

@@ -1,7 +1,8 @@
-"""The DataFrame side of what the operators share: document keys, Python stages and intermediate tables."""
+"""The DataFrame side of what the operators share: document keys, joins, Python stages and intermediate tables."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from txnrisk.functions.columns import evaluated_once, random_fraction
 from txnrisk.llm.texts import BLOCK_BYTES, block_slices, well_formed
 from txnrisk.workspace import materialize
 
@@ -27,6 +29,22 @@ def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on its grouping keys, in such a way that Spark can split a hot key over many tasks.
+
+    Spark does that only where both sides come straight from a shuffle. Passing a key through a generator makes it
+    shuffle the aggregate once more, rather than keep each key's rows in the task that holds its total.
+    """
+    return rows.join(totals.withColumn(keys[0], evaluated_once(keys[0])), list(keys), how)
+
+
+def sample_by_id(rows: DataFrame, size: int, seed: int, purpose: str) -> DataFrame:
+    """The `size` rows whose ids give the least random `draw`. A filter with ample slack keeps the final sort small."""
+    chance = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", random_fraction(seed, purpose, "doc_id")).where(F.col("draw") < chance)
+    return drawn.orderBy("draw", *rows.columns).limit(size)
+
+
 def text_function(work: Callable[..., Any], result_type: str, budget: int = BLOCK_BYTES) -> Callable[..., Column]:
     """A column function of a text and any further columns. `work` gets them block by block, as Arrow arrays."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

@@ -12,9 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import random_bits
 from txnrisk.llm.factorisation import FactorisationMachine, SparseRows
-from txnrisk.llm.frames import settled, text_function
+from txnrisk.llm.frames import sample_by_id, settled, text_function
 from txnrisk.llm.texts import TextBlock, gram_hashes, offsets_of
 from txnrisk.operators.arrays import to_lists
 from txnrisk.schema import DEFAULT_SEED
@@ -123,8 +122,8 @@ def _training_sample(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str], max_rows: int, max_values: int, seed: int
 ) -> pa.Table:
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.withColumn("draw", random_bits(seed, "quality", "doc_id")).orderBy("draw").limit(max_rows)
+    present = settled(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = sample_by_id(present, max_rows, seed, "quality")
     inputs = [column.alias(f"input{no}") for no, column in enumerate(_inputs(metadata))]
     names = [f"input{no}" for no in range(len(inputs))]
     features = text_function(_feature_lists, "array<struct<feature: int, value: float>>")(*names)
@@ -135,8 +134,8 @@ def _training_sample(
     )
     sizes = sample.groupBy("draw").agg(F.sum(F.size("features")).alias("size")).toArrow().sort_by("draw")
     within = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_values]
-    table = sample.where(F.col("draw") <= int(within[-1]) if len(within) else F.lit(False)).toArrow()
-    release(sample)
+    table = sample.where(F.col("draw") <= float(within[-1]) if len(within) else F.lit(False)).toArrow()
+    release(present, sample)
     return table.sort_by([("draw", "ascending"), ("tie", "ascending")])
 
 

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import random_below, random_bits
+from txnrisk.functions.columns import random_below
 from txnrisk.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
-from txnrisk.llm.frames import text_function
+from txnrisk.llm.frames import sample_by_id, text_function
 from txnrisk.llm.secret_examples import Example, plant_examples
 from txnrisk.llm.secret_features import N_FEATURES, Tokens
 from txnrisk.schema import DEFAULT_SEED
@@ -53,11 +53,8 @@ def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = TRAINING_EXAMPLES, s
     Passages with a base match are not used. An empty corpus gives a tagger that knows the planted text alone.
     """
     start = random_below(F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)), seed, "passage", "doc_id") + 1
-    passages = docs.where(F.col("text").isNotNull()).select(
-        random_bits(seed, "secrets", "doc_id").alias("draw"),
-        F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("passage"),
-    )
-    sample = [row.passage for row in passages.orderBy("draw", "passage").take(n_examples)]
+    passages = docs.select("doc_id", F.substring("text", start.cast("int"), PASSAGE_CHARS).alias("passage"))
+    sample = [row.passage for row in sample_by_id(passages, n_examples, seed, "secrets").collect() if row.passage]
     return fit_tagger(plant_examples([passage for passage in sample if not base_spans(passage)], n_examples, seed))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import literal_array
 from txnrisk.llm.components import connected_components, spanning_stars
-from txnrisk.llm.frames import document_key, keyed_rows, map_batches, settled
+from txnrisk.llm.frames import document_key, join_totals, keyed_rows, map_batches, settled
 from txnrisk.llm.texts import expand
 from txnrisk.operators.arrays import to_lists
 from txnrisk.workspace import release
@@ -151,7 +151,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     members = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first"))
-    return members.join(firsts, "root")
+    return join_totals(members, firsts, "root")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
