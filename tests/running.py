@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
+from txnrisk.cli import main
 from txnrisk.operators import blocks, comparison, neighbours, ordering, oversampling, uploads
 
 
@@ -37,3 +42,24 @@ def outcomes(work: Callable[[str], object], names: Iterable[str]) -> dict[str, F
     """
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(work, name) for name in names}
+
+
+def run(command: str, **options) -> int:
+    """The exit status of a command line."""
+    return main([command, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
+
+
+def read_csv(folder: Path) -> pd.DataFrame:
+    return pd.concat([pd.read_csv(path, float_precision="round_trip") for path in sorted(folder.rglob("*.csv"))])
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises whenever one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read

@@ -7,7 +7,7 @@ import pytest
 from tests import by_hand, samples
 from tests.compare import assert_same_rows
 from txnrisk.errors import NotEnoughDataError
-from txnrisk.operators.forest import Forest, average_path_length, grow_forest, with_anomaly_score
+from txnrisk.operators.forest import average_path_length, forest_grown_on, grow_forest, with_anomaly_score
 from txnrisk.plans.training import train_forest
 from txnrisk.queries import anomalies
 from txnrisk.queries.inputs import scorable_history
@@ -71,7 +71,7 @@ def test_scores_equal_a_recursive_walk_and_outliers_come_first(spark):
         return 1 + path_length(tree, point, 2 * node_no + int(point[node.feature_no] > node.split_value))
 
     lengths = np.array([np.mean([path_length(tree, point) for tree in trees.values()]) for point in features])
-    scores = [row.score for row in with_anomaly_score(payments, Forest.grown_on(payments)).orderBy("txn_id").collect()]
+    scores = [row.score for row in with_anomaly_score(payments, forest_grown_on(payments)).orderBy("txn_id").collect()]
     assert scores == pytest.approx(2 ** (-lengths / average_path_length(100)), rel=1e-12)
     assert set(np.argsort(scores)[-2:]) == {17, 60}
 
@@ -79,7 +79,7 @@ def test_scores_equal_a_recursive_walk_and_outliers_come_first(spark):
 def test_a_saved_forest_scores_like_the_one_that_was_grown(spark, tmp_path, awkward_data):
     train_forest(spark, table_path(awkward_data, "card_txns"), str(tmp_path))
     payments = scorable_history(spark, awkward_data)
-    saved, grown = load_forest(spark, str(tmp_path / "saved_trees")), Forest.grown_on(payments)
+    saved, grown = load_forest(spark, str(tmp_path / "saved_trees")), forest_grown_on(payments)
     assert_same_rows(with_anomaly_score(payments, saved), with_anomaly_score(payments, grown))
 
 
@@ -88,7 +88,7 @@ def test_the_report_marks_a_twentieth_and_agrees_with_another_forest(spark, smal
     assert marked.anomaly.tolist() == (marked.score > np.quantile(marked.score, 0.95)).tolist()
 
     payments = scorable_history(spark, small_data)
-    other = with_anomaly_score(payments, Forest.grown_on(payments, seed=7)).orderBy("txn_id").toArrow()["score"]
+    other = with_anomaly_score(payments, forest_grown_on(payments, seed=7)).orderBy("txn_id").toArrow()["score"]
     assert np.corrcoef(marked.score, other)[0, 1] > 0.85
     ids, _, labels = by_hand.usable_rows(small_data)
     assert by_hand.auc(marked.score[ids].to_numpy(), labels) > 0.7
@@ -108,10 +108,10 @@ def test_without_payments_there_are_no_nodes_and_no_cutoff(spark, empty_data):
 
 def test_equal_payments_all_score_a_half(spark):
     payments = samples.history(spark, np.ones((20, 30)), [0] * 20)
-    scores = with_anomaly_score(payments, Forest.grown_on(payments)).toArrow()["score"].to_pylist()
+    scores = with_anomaly_score(payments, forest_grown_on(payments)).toArrow()["score"].to_pylist()
     assert scores == pytest.approx([0.5] * 20)
 
 
 def test_one_payment_is_too_few_to_score_by(spark):
     with pytest.raises(NotEnoughDataError, match="at least two"):
-        Forest.grown_on(samples.history(spark, *samples.random_payments(1)))
+        forest_grown_on(samples.history(spark, *samples.random_payments(1)))

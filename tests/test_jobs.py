@@ -1,6 +1,7 @@
 """Whole batch jobs, mostly started from the command line on real CSV files."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,25 +10,21 @@ import pytest
 
 from tests import by_hand, samples
 from tests.compare import assert_same_rows, run_sql
+from tests.running import counting_reads, read_csv, run
 from tests.samples import HEADER, csv_line
 from txnrisk.cli import main
-from txnrisk.model import BALANCED, STANDARD
+from txnrisk.model import BALANCED, STANDARD, Model, Scaler
 from txnrisk.operators.messages import parse_messages, valid_messages
+from txnrisk.plans import report
 from txnrisk.plans import training as training_jobs
 from txnrisk.queries import evaluation, inputs, reports, streams, training, uploads
 from txnrisk.queries.topic import encode_messages
 from txnrisk.schema import FEATURE_NAMES, FEATURES
 from txnrisk.sources.alert_store import AlertStore
+from txnrisk.sources.mllib import load_mllib_model
 from txnrisk.sources.models import load_model, load_models, save_model
 from txnrisk.sources.tables import read_table, table_path
-
-
-def run(command: str, **options) -> int:
-    return main([command, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
-
-
-def read_csv(folder: Path) -> pd.DataFrame:
-    return pd.concat([pd.read_csv(path, float_precision="round_trip") for path in sorted(folder.rglob("*.csv"))])
+from txnrisk.streaming.merging import read_file_alerts, read_payment_alerts
 
 
 def stored_alerts(spark, folder: Path) -> list[tuple]:
@@ -88,7 +85,7 @@ def test_publish_score_watch_and_export(spark, tmp_path, models, upload, capsys)
     for times in (1, 2):
         assert run("publish", uploads=upload, topic=topic, output=tmp_path / "publisher") == 0
         assert main(["score-stream", f"--topic={topic}", f"--models={models}", f"--output={output}", "--console"]) == 0
-        assert "|4.0 |250.0 |1.0" in capsys.readouterr().out
+        assert capsys.readouterr().out == "Time,Amount,Prediction\n4.0,250.0,1.0\n"
         assert run("export", store=output, output=export) == 0
 
         expected = [{"Time": 4.0, "Amount": 250.0, "Prediction": 1.0}] * times
@@ -110,18 +107,19 @@ def test_every_other_stream_can_be_started_from_the_command_line(spark, tmp_path
         assert run(command, output=tmp_path / command, **options) == 0
         expected = run_sql(sql, awkward_data)
         stored = spark.read.parquet(str(tmp_path / command / table)).select(expected.column_names)
-        assert_same_rows(stored.dropna(subset=expected.column_names[:2]), expected)
+        assert_same_rows(stored, expected)
 
     assert_stores("txn_messages.parquet", streams.STREAM_SOURCE_SQL, "archive-stream", topic=topic)
     assert_stores("quarantine", streams.STREAM_QUARANTINE_SQL, "quarantine-stream", topic=topic)
     assert_stores("versioned_alerts", streams.STREAM_MODEL_ROLLOVER_SQL, "replay-stream", topic=topic, models=models)
-    assert_stores("file_alerts", streams.STREAM_UPLOAD_ALERTS_SQL, "watch-uploads", data=awkward_data, models=models)
     assert_stores(
         "anomalies", streams.STREAM_ANOMALIES_SQL, "watch-anomalies", topic=topic, trees=trees, history=history
     )
-    assert_stores(
-        "payment_alerts", streams.STREAM_ALERT_UPSERT_SQL, "merge-alerts", topic=topic, models=models, store=tmp_path
-    )
+    files, payments = str(tmp_path / "files"), str(tmp_path / "payments")
+    assert run("watch-uploads", data=awkward_data, models=models, output=files) == 0
+    assert_same_rows(read_file_alerts(spark, files), run_sql(streams.STREAM_UPLOAD_ALERTS_SQL, awkward_data))
+    assert run("merge-alerts", topic=topic, models=models, store=tmp_path, output=payments) == 0
+    assert_same_rows(read_payment_alerts(spark, payments), run_sql(streams.STREAM_ALERT_UPSERT_SQL, awkward_data))
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -184,6 +182,56 @@ def test_the_report_holds_every_table_and_a_rerun_replaces_it(spark, tmp_path, t
     assert dict(pd.read_parquet(tmp_path / "anomaly_counts").values) == dict(marked.Anomaly.value_counts())
 
 
+def test_the_report_takes_three_scans_and_a_failed_rerun_leaves_it_untouched(spark, tmp_path, models):
+    def files() -> dict:
+        return {path: path.read_bytes() for path in (tmp_path / "report").rglob("*") if path.is_file()}
+
+    history, n_read = counting_reads(samples.history(spark, *samples.random_payments(300)))
+    arguments = load_model(spark, str(models), BALANCED), str(models), str(tmp_path / "report")
+    assert report.report_on(history, *arguments).first().n_rows == 300
+    assert n_read.value == 3 * 300
+    before, failing = files(), {"extra": lambda: spark.range(1).selectExpr("int(raise_error('made up')) AS value")}
+    with pytest.raises(Exception, match="made up"):
+        report.report_on(history.where("txn_id < 100"), *arguments, more_tables=failing)
+    assert files() == before and before[tmp_path / "report" / report.STATUS] == b"complete\n"
+
+
+def test_the_balanced_trainer_takes_five_scans_with_its_result(spark, tmp_path, monkeypatch):
+    history, n_read = counting_reads(samples.history(spark, *samples.random_payments(300)))
+    monkeypatch.setattr(training_jobs, "read_history", lambda *_: history)
+    assert len(training_jobs.train_balanced(spark, "history", str(tmp_path)).split.collect()) == 300
+    assert n_read.value == 5 * 300
+
+
+def test_importances_are_ranked_in_spark_with_ties_by_name(spark, tmp_path):
+    weights = (0.0, -2.0, 2.0, *[0.0] * 7, 2.0, *[-0.0] * 19)
+    model = replace(samples.amount_model(), coefficients=weights)
+    save_model(spark, model, f"{tmp_path}/saved_models.parquet", BALANCED)
+    ranked = reports.feature_importance(spark, str(tmp_path))
+    assert all("saved_models" in name for name in ranked.inputFiles()) and ranked.inputFiles()
+    assert [row.feature for row in ranked.orderBy("importance_rank").take(5)] == ["V1", "V10", "V2", "Amount", "Time"]
+
+
+def test_an_export_replaces_the_earlier_one_and_can_be_imported(spark, tmp_path, awkward_data):
+    for trainer in (STANDARD, BALANCED):
+        assert run("export-model", trainer=trainer, models=f"{awkward_data}/saved_models.parquet", output=tmp_path) == 0
+        saved = inputs.model_in_use(spark, awkward_data, trainer)
+        copy = load_mllib_model(f"{tmp_path}/scaler", f"{tmp_path}/classifier")
+        assert (copy.scaler, copy.coefficients, copy.intercept) == (saved.scaler, saved.coefficients, saved.intercept)
+
+
+def test_after_a_retrain_the_topic_gets_the_new_model_and_the_files_keep_theirs(spark, tiny_data):
+    balanced, standard = sorted(training.retrain_and_score(spark, tiny_data).collect())
+    given = load_models(spark, table_path(tiny_data, "saved_models"))
+    assert standard.model_id == given[-1].model_id + 1
+    assert tuple(balanced.coefficients) == inputs.model_in_use(spark, tiny_data, BALANCED).coefficients
+    for row, payments in ((balanced, inputs.UPLOADED_PAYMENTS), (standard, inputs.TOPIC_PAYMENTS)):
+        features = run_sql(f"SELECT {inputs.COLUMNS} FROM {payments}", tiny_data).to_pandas().to_numpy()
+        model = Model(Scaler(FEATURE_NAMES, row.means, row.stds), row.coefficients, row.intercept)
+        flagged = features[by_hand.margins(model, features) > 0]
+        assert row[-3:] == pytest.approx((len(features), len(flagged), flagged[:, -1].sum()))
+
+
 def test_the_standard_model_is_the_minimiser_on_its_training_rows(spark, small_data):
     ids, features, labels = by_hand.usable_rows(small_data)
     rows = training.train_standard(spark, small_data).toPandas().sort_values("txn_id")
@@ -247,9 +295,16 @@ def test_training_from_a_csv_file_and_a_failed_rerun(spark, tmp_path, capsys):
     assert load_models(spark, str(paths["models"])) == saved
 
 
-def test_on_held_out_payments_balancing_catches_more_fraud_for_more_false_alarms(spark, small_data):
-    balanced, standard = sorted(training.held_out_results(spark, small_data).collect())
-    assert sum(balanced[1:5]) == -(-len(by_hand.usable_rows(small_data)[0]) // 5)
+def test_on_held_out_payments_balancing_catches_more_fraud_for_more_false_alarms(spark, tmp_path, small_data):
+    ids, features, labels = by_hand.usable_rows(small_data)
+    trainings = training_jobs.train_both(spark, table_path(small_data, "card_txns"), str(tmp_path))
+    balanced, standard = sorted(training_jobs.held_out_results(trainings).collect())
+    for row, trained in zip((standard, balanced), trainings):
+        held = np.isin(ids, trained.split.where("subset = 'test'").toArrow()["txn_id"])
+        margins, truth = by_hand.margins(trained.model, features[held]), labels[held]
+        cells = [np.sum((truth == label) & ((margins > 0) == flag)) for label, flag in ((1, 1), (0, 1), (1, 0), (0, 0))]
+        assert (list(row[1:5]), row.auc) == (cells, pytest.approx(by_hand.auc(margins, truth)))
+    assert sum(balanced[1:5]) == -(-len(ids) // 5)
     assert balanced.true_positives > standard.true_positives and balanced.false_positives > standard.false_positives
     assert min(balanced.auc, standard.auc) > 0.8
 

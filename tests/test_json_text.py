@@ -70,3 +70,13 @@ def test_doubles_survive_encoding_exactly(spark):
     table = small_table(spark, [(value, None) for value in values], "amount double, label int")
     payloads = table.select(json_text.encode_object({"Amount": "amount", "Class": "label"})).collect()
     assert [json.loads(row[0]) for row in payloads] == [{"Amount": value} for value in values]
+
+
+def test_the_stated_limits_of_the_parser(spark):
+    def messages(key_length: int, depth: int, digits: int) -> list[str]:
+        extras = f'"{"k" * key_length}": 1', f'"x": {"[" * depth}{"]" * depth}', f'"x": 0.{"1" * digits}'
+        return [f'{{"a": 4, {extra}}}' for extra in extras]
+
+    texts = messages(50_000, 990, 990) + messages(60_000, 1100, 1200)
+    found = [numbers for _, numbers in apply(spark, lambda text: json_text.object_numbers(text, ["a"]), texts)]
+    assert found == [[4.0]] * 3 + [None] * 3

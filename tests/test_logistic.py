@@ -5,14 +5,15 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from tests import by_hand, samples
-from txnrisk.errors import NotEnoughDataError, TxnRiskError
+from txnrisk.errors import NotConvergedError, NotEnoughDataError, TxnRiskError
 from txnrisk.model import Penalty, Scaling
 from txnrisk.operators import newton
 from txnrisk.operators.logistic import TrainingSet, fit_grid, fit_sets, training_blocks
 from txnrisk.operators.scaling import apply_scaler, fit_scaler
+from txnrisk.plans.training import train_standard
 from txnrisk.queries import training
 from txnrisk.schema import FEATURES, PART
-from txnrisk.sources.models import load_mllib_model
+from txnrisk.sources.mllib import load_mllib_model
 
 RIDGE = Penalty(0.01, 0.0)
 
@@ -139,3 +140,13 @@ def test_a_fit_needs_both_classes(spark, n_rows):
     payments = samples.history(spark, *samples.random_payments(n_rows, fraud_share=0))
     with pytest.raises(NotEnoughDataError, match=f"0 frauds and {n_rows} legitimate"):
         fit_grid(payments, [RIDGE], Scaling.UNIT_VARIANCE)
+
+
+@pytest.mark.parametrize("limits", [{"MAX_PASSES": 2}, {"MAX_PASSES": 8, "SWEEPS_PER_STEP": 0}])
+def test_a_fit_that_does_not_converge_fails_and_saves_nothing(spark, tmp_path, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(newton, name, value)
+    rows = samples.history_rows(*samples.random_payments(200))
+    with pytest.raises(NotConvergedError):
+        train_standard(spark, samples.write_table(tmp_path / "rows.parquet", "card_txns", rows), f"{tmp_path}/models")
+    assert not list(tmp_path.glob("models/*.parquet"))

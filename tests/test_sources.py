@@ -2,17 +2,22 @@ import math
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import samples
+from tests.compare import assert_same_rows
 from tests.samples import HEADER, csv_line
 from txnrisk import workspace
 from txnrisk.errors import MissingInputError, TxnRiskError
 from txnrisk.model import BALANCED, STANDARD, Penalty
+from txnrisk.operators.history import unusable
+from txnrisk.plans.ingest import quarantine_history
 from txnrisk.sources import models
 from txnrisk.sources.alert_store import AlertStore
-from txnrisk.sources.csv_files import read_csv_lines, read_history
-from txnrisk.sources.tables import SCHEMAS
+from txnrisk.sources.csv_files import csv_columns, read_csv_lines, read_history
+from txnrisk.sources.tables import SCHEMAS, read_table, table_path
 from txnrisk.sources.topic import FolderTopic, KafkaTopic, topic_at
 from txnrisk.workspace import small_table
 
@@ -33,7 +38,7 @@ def test_history_files_may_differ_in_their_column_order(spark, tmp_path):
     (tmp_path / "1.csv").write_text("\n".join([HEADER, csv_line(1, 10, '"1"'), csv_line(2, "n/a"), "3,cut short"]))
     (tmp_path / "2.csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in (HEADER, csv_line(4, 40))))
     history = read_history(spark, str(tmp_path))
-    assert history.schema == small_table(spark, [], SCHEMAS["card_txns"]).schema
+    assert history.drop("unread_line").schema == small_table(spark, [], SCHEMAS["card_txns"]).schema
     rows = history.orderBy("txn_id").select("file_id", "time_s", "amount", "is_fraud").collect()
     assert list(map(tuple, rows)) == [
         (1, 1.0, 10.0, 1),
@@ -41,22 +46,67 @@ def test_history_files_may_differ_in_their_column_order(spark, tmp_path):
         (1, None, None, None),
         (2, 4.0, 40.0, 0),
     ]
+    set_aside = unusable(history).orderBy("txn_id").select("reason", "unread_line").collect()
+    assert list(map(tuple, set_aside)) == [("null_feature", None), ("field_count", "3,cut short")]
+
+
+def test_csv_gives_the_same_quarantine_as_parquet_and_its_text_is_not_copied(spark, tmp_path, awkward_data, setting):
+    read_table(spark, awkward_data, "card_txns").select(*csv_columns()).write.csv(f"{tmp_path}/csv", header=True)
+    from_files, from_table = (
+        quarantine_history(spark, path, f"{tmp_path}/{number}").drop("txn_id", "file_id", "unread_line")
+        for number, path in enumerate([f"{tmp_path}/csv", table_path(awkward_data, "card_txns")])
+    )
+    assert {row.reason for row in from_table.collect()} == {"null_feature", "not_finite", "bad_label"}
+    assert_same_rows(from_files, from_table)
+
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting("spark.checkpoint.dir", str(tmp_path / "shared"))
+    assert read_history(spark, f"{tmp_path}/csv").count() == 600
+    stored = [pq.read_table(path) for path in (tmp_path / "shared").rglob("*.parquet")]
+    assert sum(len(table) for table in stored if "line_text" in table.column_names) == 1
+    headers_only = read_csv_lines(spark, f"{tmp_path}/csv").where("line_no = 1")
+    assert "RDD" not in headers_only._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_a_history_file_that_lacks_a_feature_is_named(spark, tmp_path):
     (tmp_path / "march.csv").write_text(HEADER.replace("Time,", "").replace(",Amount", ""))
     with pytest.raises(MissingInputError, match="march.csv.*Time, Amount"):
         read_history(spark, str(tmp_path))
+    (tmp_path / "april.csv").write_text(HEADER)
+    with pytest.raises(MissingInputError, match="march.csv.*Time, Amount"):
+        read_history(spark, str(tmp_path), feature_names=None)
 
 
-def test_saving_replaces_only_the_same_trainers_model(spark, tmp_path):
+def test_saving_puts_a_model_in_use_and_keeps_the_earlier_versions(spark, tmp_path):
     first, second = samples.amount_model(1 / 3, penalty=Penalty(0.1, 0.5)), samples.amount_model(7.0)
     for model, trainer in ((second, STANDARD), (second, BALANCED), (first, STANDARD)):
         models.save_model(spark, model, str(tmp_path), trainer)
     assert [replace(model, saved_at=None) for model in models.load_models(spark, str(tmp_path))] == [
+        replace(second, trainer=STANDARD, model_id=1),
         replace(second, trainer=BALANCED, model_id=2),
         replace(first, trainer=STANDARD, model_id=3),
     ]
+    assert models.load_model(spark, str(tmp_path), STANDARD).model_id == 3
+
+
+@pytest.mark.parametrize("folders", [[], ["trainer"]])
+def test_a_save_hides_no_model_of_either_layout_and_a_failed_one_changes_nothing(
+    spark, tmp_path, awkward_data, monkeypatch, folders
+):
+    def failing_table(*arguments):
+        return small_table(*arguments).repartition(1).withColumn("intercept", F.expr("double(raise_error('made up'))"))
+
+    store = str(tmp_path / "store")
+    read_table(spark, awkward_data, "saved_models").write.partitionBy(*folders).parquet(store)
+    before = models.load_models(spark, store)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made up"):
+        patch.setattr(models, "small_table", failing_table)
+        models.save_model(spark, samples.amount_model(), store, STANDARD)
+    assert models.load_models(spark, store) == before and len(before) == 5
+
+    models.save_model(spark, samples.amount_model(), store, STANDARD)
+    assert models.load_models(spark, store)[:-1] == before
+    assert [models.load_model(spark, store, trainer).model_id for trainer in (BALANCED, STANDARD)] == [6, 7]
 
 
 def test_a_scaler_can_be_saved_on_its_own(spark, tmp_path):
@@ -104,12 +154,17 @@ def test_the_alert_store_through_its_life(spark, tmp_path):
         store.clear()
 
 
-def test_a_folder_topic_never_gives_two_messages_the_same_place(spark, tmp_path):
+def test_a_folder_topic_never_gives_two_messages_the_same_place(spark, tmp_path, monkeypatch):
     topic = topic_at(str(tmp_path / "topic"))
-    for _ in range(2):
-        topic.publish(spark.range(6, numPartitions=2).selectExpr("binary(string(id)) AS payload"))
+    with monkeypatch.context() as patch:
+        # Neither publisher can see what the other has written, as if they ran at the same time.
+        patch.delattr(FolderTopic, "read")
+        for _ in range(2):
+            topic.publish(spark.range(6, numPartitions=2).selectExpr("binary(string(id)) AS payload"))
     places = sorted(row[:2] for row in topic.read(spark).collect())
-    assert places == [(partition_no, offset) for partition_no in range(4) for offset in range(3)]
+    partitions = sorted({partition_no for partition_no, _ in places})
+    assert len(partitions) == 4 and places == [(number, offset) for number in partitions for offset in range(3)]
+    assert "Repartition" not in topic.stream(spark, "1 second")._jdf.queryExecution().analyzed().toString()
 
 
 def test_kafka_addresses_options_and_columns(spark):
@@ -131,6 +186,9 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_they_are_discarded
     (tmp_path / "someone_elses").write_text("kept")
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     setting("spark.checkpoint.dir", str(tmp_path))
+    with workspace.releasing_tables():
+        workspace.run_together(spark, lambda: workspace.materialize(spark.range(5)))
+    assert not list(tmp_path.rglob("*.parquet"))
     assert workspace.materialize(spark.range(5)).count() == 5
     assert list(tmp_path.rglob("*.parquet"))
     workspace.discard_own_folders(spark)

@@ -2,10 +2,12 @@
 
 import random
 import time
+from collections.abc import Sequence
 from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,11 +20,14 @@ from txnrisk.operators.forest import score_and_cut
 from txnrisk.queries import streams
 from txnrisk.queries.inputs import model_in_use, saved_forest, scorable_history
 from txnrisk.schema import FEATURE_NAMES
-from txnrisk.sources.alert_store import AlertStore
-from txnrisk.sources.models import load_models
+from txnrisk.sources.alert_store import AlertStore, read_alert_files
+from txnrisk.sources.batch_log import BatchLog
+from txnrisk.sources.models import save_model
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
-from txnrisk.streaming import learning, merging, monitors, scoring
+from txnrisk.streaming import console, learning, merging, monitors, scoring
+from txnrisk.streaming.sinks import StreamJob
+from txnrisk.workspace import small_table
 
 SQL = {name.removesuffix("_SQL").lower(): sql for name, sql in vars(streams).items() if name.endswith("_SQL")}
 
@@ -35,6 +40,16 @@ def forget_last_commit(folder: Path) -> None:
         path.unlink()
 
 
+def count_and_spoil(folder: Path) -> int:
+    """The rows in a table's new files. These are then replaced by made-up bytes, so that reading them would fail."""
+    n_rows = 0
+    for path in folder.rglob("*.parquet"):
+        if path.read_bytes() != b"spoilt":
+            n_rows += pq.read_metadata(path).num_rows
+            path.write_bytes(b"spoilt")
+    return n_rows
+
+
 def in_three_lots(table: str) -> list[list[tuple]]:
     rows = samples.awkward_tables()[table]
     random.Random(2).shuffle(rows)
@@ -51,19 +66,25 @@ def jobs(spark, awkward_data) -> dict:
         _, cutoff = score_and_cut(scorable_history(spark, awkward_data), forest)
         return scoring.start_anomaly_watch(stream, forest, cutoff, folder)
 
+    def print_alerts(stream, folder):
+        printer = console.Console(f"{folder}/transcript")
+        query = scoring.start_scoring(stream, model, AlertStore(spark, folder), folder, console=printer).query
+        return StreamJob(query, lambda: read_alert_files(spark, printer.transcript))
+
     return {
         "stream_alerts": lambda stream, folder: scoring.start_scoring(stream, model, AlertStore(spark, folder), folder),
+        "stream_console_sink": print_alerts,
         "stream_source": scoring.start_archive,
         "stream_quarantine": scoring.start_quarantine,
         "stream_model_rollover": lambda stream, folder: scoring.start_versioned_scoring(
-            stream, load_models(spark, table_path(awkward_data, "saved_models"), STANDARD), folder
+            stream, table_path(awkward_data, "saved_models"), folder
         ),
         "stream_anomalies": watch_anomalies,
         "stream_alert_upsert": lambda stream, folder: merging.start_alert_upsert(
             stream, model, read_table(spark, awkward_data, "prior_alerts"), folder
         ),
         "stream_upload_alerts": lambda stream, folder: merging.start_upload_scoring(
-            stream, table_path(awkward_data, "upload_lines"), model_in_use(spark, awkward_data, BALANCED), folder, 3
+            stream, table_path(awkward_data, "upload_lines"), model_in_use(spark, awkward_data, BALANCED), folder
         ),
         "stream_alert_windows": lambda stream, folder: monitors.start_hourly_traffic(stream, model, folder),
         "stream_confusion": lambda stream, folder: monitors.start_daily_confusion(stream, model, folder),
@@ -139,10 +160,10 @@ def test_messages_are_read_by_the_models_own_feature_names(spark, tmp_path):
     assert [row.bad_feature for row in spark.read.parquet(f"{folder}/{scoring.QUARANTINE}").collect()] == ["Velocity"]
 
 
-def test_an_upsert_survives_a_crash_while_a_bucket_is_replaced(spark, tmp_path, awkward_data, jobs, monkeypatch):
-    def crash_after_deleting(table, rows, overwrite_mode):
-        for path in Path(table.path).glob("bucket=0/*"):
-            path.unlink()
+def test_an_upsert_survives_a_crash_while_a_batch_is_stored(spark, tmp_path, awkward_data, jobs, monkeypatch):
+    def crash_halfway(table, rows, name):
+        rows.limit(3).write.parquet(table.prefix + name)
+        Path(table.prefix + name, "_SUCCESS").unlink()
         raise OSError("made-up failure")
 
     def catch_up():
@@ -153,7 +174,7 @@ def test_an_upsert_survives_a_crash_while_a_bucket_is_replaced(spark, tmp_path,
     catch_up()
     samples.write_table(tmp_path / "topic" / "1.parquet", "txn_messages", second + third)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(merging.BucketedTable, "_write", crash_after_deleting)
+        patch.setattr(BatchLog, "_save", crash_halfway)
         catch_up()
     assert_same_rows(catch_up(), run_sql(streams.STREAM_ALERT_UPSERT_SQL, awkward_data))
 
@@ -172,8 +193,7 @@ def test_a_newer_upload_replaces_alerts_and_an_older_one_does_not(spark, tmp_pat
         arrival = [(upload_id, name, samples.START + timedelta(hours=hour))]
         samples.write_table(tmp_path / "uploads" / f"{upload_id}.parquet", "uploads", arrival)
         stream = stream_table(spark, str(tmp_path / "uploads"), "uploads")
-        # Only the first of these bucket counts may take effect.
-        job = merging.start_upload_scoring(stream, lines_path, samples.amount_model(), str(tmp_path), upload_id)
+        job = merging.start_upload_scoring(stream, lines_path, samples.amount_model(), str(tmp_path))
         assert sorted(row.amount for row in job.finish().collect()) == standing
 
 
@@ -208,3 +228,107 @@ def test_learning_accounts_for_every_valid_message(spark, request, data):
     versions = streams.stream_model_update(spark, data_dir).selectExpr("first_sent_date AS sent_date", "n_messages")
     per_day = f"SELECT sent_at::DATE AS sent_date, count(*) AS n_messages FROM {streams.TOPIC_PAYMENTS} GROUP BY ALL"
     assert_same_rows(versions, run_sql(per_day, data_dir))
+
+
+def test_a_long_backlog_gives_what_shorter_batches_do_and_a_wrong_clock_does_not_stop_the_fading(spark, tmp_path):
+    features, labels = samples.random_payments(300, fraud_share=0.3)
+    saved = Model(Scaler(FEATURE_NAMES, (0.0,) * 30, tuple(features.std(axis=0))), (0.0,) * 30, 0.1)
+    rows = [(0, day, samples.START + timedelta(days=day), samples.payload(day, 5)) for day in range(30)]
+    for offset, body in enumerate(samples.labelled_payloads(features, labels)):
+        rows.append((1, offset, samples.START + timedelta(days=offset % 2 * 20), body))
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def catch_up(name: str, lot: int, arrived: list[tuple]):
+        samples.write_table(tmp_path / "topic" / f"{lot}.parquet", "txn_messages", arrived)
+        versions = learning.start_learning(topic.stream(spark), saved, str(tmp_path / name)).finish()
+        return versions.drop("coefficients"), spark.read.parquet(str(tmp_path / name / "adaptive_alerts")).drop("batch")
+
+    for lot in range(3):
+        in_lots = catch_up("lots", lot, [row for row in rows if (row[2] - samples.START).days // 10 == lot])
+    assert in_lots[0].count() == 30
+    for stepwise, at_once in zip(in_lots, catch_up("backlog", 3, [])):
+        assert_same_rows(at_once, stepwise)
+
+    for lot, day in ((4, 40_000), (5, 30)):
+        catch_up("backlog", lot, [(0, day, samples.START + timedelta(days=day), samples.payload(1, 5))])
+    stored = spark.read.parquet(str(tmp_path / "backlog" / "versions")).where("version >= 30").orderBy("version")
+    evidence = [row.stiffness[-1] - learning.PRIOR_STIFFNESS for row in stored.collect()]
+    assert evidence == pytest.approx(evidence[0] * learning.DAILY_RETENTION ** np.arange(3)) and evidence[0] > 1
+
+
+def test_the_console_prints_a_whole_batch_and_empty_outputs_are_not_written(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(console, "ALERTS_PER_PAGE", 60)
+    for number, amount in enumerate((500, 5)):
+        rows = [(number, offset, samples.START, samples.payload(offset / 3, amount)) for offset in range(100)]
+        samples.write_table(tmp_path / "topic" / f"{number}.parquet", "txn_messages", rows)
+    messages, folder = FolderTopic(str(tmp_path / "topic"), batch_limit=1).stream(spark), str(tmp_path)
+    store = AlertStore(spark, folder)
+    scoring.start_scoring(messages, samples.amount_model(), store, folder, console=console.Console()).finish()
+    expected = ["Time,Amount,Prediction"] * 2 + [f"{offset / 3},500.0,1.0" for offset in range(100)]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(expected)
+    outputs = ("alerts/channel=stream", scoring.FLAGGED_MESSAGES, scoring.QUARANTINE)
+    assert [len(list(tmp_path.glob(f"{name}/*"))) for name in outputs] == [1, 1, 0]
+
+
+def test_a_running_stream_takes_up_new_versions_and_a_replay_agrees(spark, tmp_path):
+    topic, store, live = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "models"), None
+    narrower = Model(Scaler(("Time", "Amount"), (0.0, 0.0), (1.0, 1.0)), (0.0, 1.0), -300.0)
+    for model in (samples.amount_model(100.0), samples.amount_model(200.0), narrower):
+        save_model(spark, model, store, STANDARD)
+        topic.publish(small_table(spark, [(samples.payload(1, amount),) for amount in (150, 350)], "payload binary"))
+        live = live or scoring.start_versioned_scoring(topic.stream(spark), store, str(tmp_path), interval="0 seconds")
+        live.query.processAllAvailable()
+    live.query.stop()
+    replayed = scoring.start_versioned_scoring(topic.stream(spark), store, str(tmp_path / "replay")).finish()
+    assert sorted((row.model_id, row.margin) for row in replayed.collect()) == [(1, 50), (1, 250), (2, 150), (3, 50)]
+    assert_same_rows(live.result(), replayed)
+
+
+@pytest.mark.parametrize("size", [5, 500])
+def test_a_batch_of_alerts_neither_reads_nor_rewrites_the_table(spark, tmp_path, size):
+    prior = spark.range(size).selectExpr("double(id) AS time_s", "500D AS amount")
+
+    def rows_written(number: int) -> int:
+        rows = [(0, number, samples.START, samples.payload(1, 500))]
+        samples.write_table(tmp_path / "topic" / f"{number}.parquet", "txn_messages", rows)
+        messages = FolderTopic(str(tmp_path / "topic")).stream(spark)
+        merging.start_alert_upsert(messages, samples.amount_model(), prior, str(tmp_path)).query.awaitTermination()
+        return count_and_spoil(tmp_path / "payment_alerts")
+
+    assert [rows_written(0), rows_written(1)] == [size + 1, 1]
+
+
+@pytest.mark.parametrize("size", [5, 500])
+def test_a_batch_of_uploads_reads_only_its_own_lines_whatever_their_ids(spark, tmp_path, size):
+    def rows_written(ids: Sequence[int]) -> int:
+        arrived = [(upload_id, f"{upload_id}.csv", samples.START) for upload_id in ids]
+        samples.write_table(tmp_path / "uploads" / f"{ids[0]}.parquet", "uploads", arrived)
+        stream = stream_table(spark, str(tmp_path / "uploads"), "uploads")
+        job = merging.start_upload_scoring(stream, str(tmp_path / "lines"), samples.amount_model(), str(tmp_path))
+        job.query.awaitTermination()
+        return count_and_spoil(tmp_path / "file_alerts")
+
+    for name, ids in (("first", [0]), ("between", range(1, size)), ("last", [size])):
+        lines = [(upload_id, *line) for upload_id in ids for line in enumerate([HEADER, csv_line(0, 500)], 1)]
+        samples.write_table(tmp_path / "lines" / f"{name}.parquet", "upload_lines", lines)
+    assert rows_written(range(1, size)) == 2 * (size - 1)
+    # The text of the other uploads is overwritten with made-up bytes, so that reading it would fail.
+    with (tmp_path / "lines" / "between.parquet").open("r+b") as file:
+        text = pq.read_metadata(file).row_group(0).column(2)
+        file.seek(text.dictionary_page_offset)
+        file.write(b"\xff" * text.total_compressed_size)
+    assert rows_written([size, 0]) == 4
+
+
+def test_a_batch_with_too_many_ids_to_push_down_gives_the_same_alerts(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_PUSHED_IDS", 2)
+    expected = run_sql(streams.STREAM_UPLOAD_ALERTS_SQL, awkward_data)
+    assert_same_rows(streams.stream_upload_alerts(spark, awkward_data), expected)
+
+
+def test_a_monitor_keeps_little_state_without_touching_the_callers_settings(spark, tmp_path, awkward_data, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    messages = FolderTopic(table_path(awkward_data, "txn_messages")).stream(spark)
+    job = monitors.start_hourly_traffic(messages, samples.amount_model(), str(tmp_path))
+    job.finish()
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 4

@@ -77,7 +77,8 @@ def test_balancing_is_compared_on_the_latest_fifth(spark, small_data):
         assert row.auc == pytest.approx(by_hand.auc(margins, truth), abs=tolerance / 10)
 
 
-def test_each_day_is_judged_by_a_fit_on_the_days_before_it(spark, small_data):
+def test_each_day_is_judged_by_a_fit_on_the_days_before_it_however_many_days(spark, small_data, monkeypatch):
+    monkeypatch.setattr(experiments, "DAYS_AT_ONCE", 3)
     _, features, labels = by_hand.usable_rows(small_data)
     days = features[:, 0] // 86_400
     results = training.walk_forward_backtest(spark, small_data).collect()

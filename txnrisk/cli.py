@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 from collections.abc import Callable, Sequence
 
@@ -14,17 +15,19 @@ from txnrisk.functions.scoring import DEFAULT_THRESHOLD
 from txnrisk.model import BALANCED, STANDARD
 from txnrisk.operators.forest import score_and_cut
 from txnrisk.operators.history import scorable
-from txnrisk.plans import alerts, ingest, report, training
+from txnrisk.plans import alerts, datasets, ingest, report, training
 from txnrisk.queries.catalog import all_queries
 from txnrisk.schema import DEFAULT_SEED
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_history
 from txnrisk.sources.forests import load_forest
-from txnrisk.sources.models import load_mllib_model, load_model, load_models, save_model
+from txnrisk.sources.mllib import load_mllib_model, save_mllib_model
+from txnrisk.sources.models import load_model, save_model
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.tables import table_path
 from txnrisk.sources.topic import stream_table, topic_at
 from txnrisk.streaming import learning, merging, monitors, scoring
+from txnrisk.streaming.console import Console
 from txnrisk.workspace import discard_own_folders
 
 _WATCHERS = {
@@ -37,7 +40,7 @@ _WATCHERS = {
 # Every parameter of a command below, other than the session, is the option of the same name.
 _OPTIONS = {
     "history": {"required": True, "help": "labelled payments: a Parquet table, or CSV files with a header"},
-    "uploads": {"required": True, "help": "CSV files to score, or a Parquet table of their lines"},
+    "uploads": {"required": True, "help": "CSV files, or a Parquet table of their lines"},
     "models": {"required": True, "help": "folder of saved models"},
     "trees": {"required": True, "help": "the saved_trees table of a forest"},
     "topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for the topic"},
@@ -85,6 +88,19 @@ def retrain(spark: SparkSession, history: str, topic: str, models: str) -> None:
     training.retrain_with_stream_labels(spark, history, topic_at(topic), models)
 
 
+def train_datasets(spark: SparkSession, uploads: str, models: str, output: str) -> None:
+    """Train, save and evaluate one classifier for each set of columns among labelled CSV files."""
+    datasets.train_datasets(spark, uploads, models, output).select("dataset_id", "n_rows", "auc").distinct().show()
+
+
+def retrain_and_score(
+    spark: SparkSession, history: str, topic: str, uploads: str, models: str, output: str, seed: int
+) -> None:
+    """Add a new standard model to the store, then score the topic and the files."""
+    outcome = alerts.retrain_and_score(spark, history, topic_at(topic), uploads, models, output, seed)
+    outcome.select("trainer", "model_id", "n_scored", "n_alerts", "alert_amount").show()
+
+
 def train_forest(spark: SparkSession, history: str, output: str, seed: int) -> None:
     """Grow and save an isolation forest."""
     training.train_forest(spark, history, output, seed)
@@ -95,6 +111,11 @@ def import_model(spark: SparkSession, scaler: str, classifier: str, trainer: str
     save_model(spark, load_mllib_model(scaler, classifier), models, trainer)
 
 
+def export_model(spark: SparkSession, trainer: str, models: str, output: str) -> None:
+    """Write a trainer's model in use as a scaler and a classifier that MLlib can load."""
+    save_mllib_model(spark, load_model(spark, models, trainer), output)
+
+
 def write_report(spark: SparkSession, history: str, models: str, output: str, seed: int) -> None:
     """Write the report on the saved balanced model."""
     report.model_report(spark, history, models, output, seed).show(vertical=True, truncate=False)
@@ -102,7 +123,7 @@ def write_report(spark: SparkSession, history: str, models: str, output: str, se
 
 def find_anomalies(spark: SparkSession, history: str, output: str, seed: int) -> None:
     """Write the history out with its oddest 5 per cent marked."""
-    report.write_anomalies(read_history(spark, history), output, seed)
+    report.write_anomalies(read_history(spark, history, None), output, seed)
 
 
 def clean_history(spark: SparkSession, history: str, output: str) -> None:
@@ -139,33 +160,34 @@ def score_stream(
     batch_limit: int | None,
 ) -> None:
     """Score the topic with the standard model and append the alerts."""
-    scoring.score_topic(spark, topic_at(topic, batch_limit), models, output, threshold, console, interval).finish()
+    printer = Console() if console else None
+    scoring.score_topic(spark, topic_at(topic, batch_limit), models, output, threshold, printer, interval).finish()
 
 
 def watch(
     spark: SparkSession, job: str, topic: str, models: str, output: str, interval: str | None, batch_limit: int | None
 ) -> None:
     """Follow the topic's traffic, the live model's errors or the features' drift, or adapt the model to its labels."""
-    messages = topic_at(topic, batch_limit).stream(spark)
+    messages = topic_at(topic, batch_limit).stream(spark, interval)
     _WATCHERS[job](messages, load_model(spark, models, STANDARD), output, interval).finish().show()
 
 
 def archive_stream(spark: SparkSession, topic: str, output: str, interval: str | None) -> None:
     """Append every message of the topic to a table."""
-    scoring.start_archive(topic_at(topic).stream(spark), output, interval).finish()
+    scoring.start_archive(topic_at(topic).stream(spark, interval), output, interval).finish()
 
 
 def quarantine_stream(spark: SparkSession, topic: str, output: str, interval: str | None) -> None:
     """Append the messages that cannot be scored to a table, with the reason."""
-    scoring.start_quarantine(topic_at(topic).stream(spark), output, interval).finish()
+    scoring.start_quarantine(topic_at(topic).stream(spark, interval), output, interval).finish()
 
 
 def replay_stream(
     spark: SparkSession, topic: str, models: str, output: str, threshold: float, interval: str | None
 ) -> None:
     """Score each message with the version of the standard model that was in use when it was sent."""
-    versions = load_models(spark, models, STANDARD)
-    scoring.start_versioned_scoring(topic_at(topic).stream(spark), versions, output, threshold, interval).finish()
+    messages = topic_at(topic).stream(spark, interval)
+    scoring.start_versioned_scoring(messages, models, output, threshold, interval).finish()
 
 
 def watch_anomalies(
@@ -174,13 +196,13 @@ def watch_anomalies(
     """Append the live payments that a saved forest finds odder than 95 per cent of the history."""
     forest = load_forest(spark, trees)
     _, cutoff = score_and_cut(scorable(read_history(spark, history)), forest)
-    scoring.start_anomaly_watch(topic_at(topic).stream(spark), forest, cutoff, output, interval).finish()
+    scoring.start_anomaly_watch(topic_at(topic).stream(spark, interval), forest, cutoff, output, interval).finish()
 
 
 def merge_alerts(spark: SparkSession, topic: str, models: str, store: str, output: str, interval: str | None) -> None:
     """Keep a table with one row per flagged payment, starting from the alerts of a store."""
     model, prior = load_model(spark, models, STANDARD), AlertStore(spark, store).read()
-    merging.start_alert_upsert(topic_at(topic).stream(spark), model, prior, output, interval=interval).finish()
+    merging.start_alert_upsert(topic_at(topic).stream(spark, interval), model, prior, output, interval).finish()
 
 
 def watch_uploads(spark: SparkSession, data: str, models: str, output: str, interval: str | None) -> None:
@@ -210,8 +232,11 @@ _COMMANDS: Sequence[Callable[..., None]] = (
     train,
     train_one,
     retrain,
+    train_datasets,
+    retrain_and_score,
     train_forest,
     import_model,
+    export_model,
     write_report,
     find_anomalies,
     clean_history,
@@ -244,11 +269,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _new_session(name: str) -> SparkSession:
+    """Python workers talk over Unix sockets, since a loopback TCP connection that is full both ways can stall."""
+    builder = SparkSession.builder.appName(f"txnrisk {name}")
+    return builder.config("spark.python.unix.domain.socket.enabled", os.name == "posix").getOrCreate()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status. The master and other settings are left to `spark-submit`."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    spark = SparkSession.builder.appName(f"txnrisk {command.__name__}").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session(command.__name__)
     try:
         command(spark, **options)
     except TxnRiskError as error:

@@ -11,3 +11,7 @@ class MissingInputError(TxnRiskError):
 
 class NotEnoughDataError(TxnRiskError):
     """The rows are too few, or too one-sided, for what was asked."""
+
+
+class NotConvergedError(TxnRiskError):
+    """A fit did not reach its minimum, so there is no model to use or save."""

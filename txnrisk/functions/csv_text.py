@@ -54,6 +54,13 @@ def field_numbers(line: Column) -> Column:
     return F.split(F.regexp_replace(unquoted, _FOREIGN_TO_NUMBERS, "?"), ",").try_cast("array<double>")
 
 
+def field_doubles(line: Column) -> Column:
+    """Like `field_numbers`, but NaN and the infinities, when spelt out, are read as such."""
+    trimmed = F.transform(split_fields(line), lambda field: F.trim(field))
+    spelt_out = F.transform(trimmed, lambda field: F.when(field.rlike(_DOUBLE), field.try_cast("double")))
+    return F.when(line.contains("n") | line.contains("N"), spelt_out).otherwise(field_numbers(line))
+
+
 def field_type(field: Column) -> Column:
     """The position in `FIELD_TYPES` of the narrowest type that holds a trimmed field; null if it is empty."""
     return F.when(field == "", None).when(field.rlike(_INTEGER), 0).when(field.rlike(_DOUBLE), 1).otherwise(2)

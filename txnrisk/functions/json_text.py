@@ -3,6 +3,9 @@
 `from_json` does the parsing, but it forgives too much: it ignores text after the object, cannot tell a quoted
 number from a bare one once both are strings, and keeps the earlier value of a repeated key if the later one has
 the wrong type. An ordinary message is parsed once. Only the unusual ones pay for closing those gaps.
+
+Spark's parser has limits that no option lifts: keys of 50,000 characters, numbers of 1,000 digits and nesting of
+about 1,000 levels. A text beyond them counts as no object, so its message is set aside with its bytes.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def utf8_text(payload: Column) -> Column:
 
 def encode_object(fields: Mapping[str, str]) -> Column:
     """UTF-8 JSON with the given columns under the given keys. Null values are left out."""
-    members = ", ".join(f"`{column}` AS `{key}`" for key, column in fields.items())
+    members = ", ".join(f"`{column}` AS `{key.replace('`', '``')}`" for key, column in fields.items())
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"}).cast("binary")
 
 

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of arrays of doubles as a matrix with one row each."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """A column of equally long arrays of doubles as a matrix with one row each."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), width)
+    values = whole.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(whole), width or len(values) // max(len(whole), 1))
 
 
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import nullcontext
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import vector
 from txnrisk.operators.arrays import groups, to_matrix
-from txnrisk.schema import FEATURES, LABEL, PART
+from txnrisk.schema import LABEL, PART, feature_columns
 
-WIDTH = len(FEATURES) + 1
 MAX_COLLECTED_TASKS = 64
 THINNED_TASKS = 8
 
@@ -34,10 +35,10 @@ _TOTALS = "key bigint, total binary"
 Measure = Callable[[int, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
-def follow_recipe(segments: pa.BinaryScalar, n_draws: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def follow_recipe(segments: pa.BinaryScalar, recipe: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Draw rows uniformly on segments, each given by its two ends; return them with their segments and gaps."""
-    ends = np.frombuffer(segments.as_buffer()).reshape(2, -1, WIDTH)
-    random = np.random.default_rng(seed)
+    ends = np.frombuffer(segments.as_buffer()).reshape(2, -1, recipe["width"])
+    random, n_draws = np.random.default_rng(recipe["seed"]), recipe["n_draws"]
     chosen, gaps = random.integers(ends.shape[1], size=n_draws), random.random(n_draws)
     rows = (ends[1] - ends[0]).take(chosen, axis=0)
     rows *= gaps[:, None]
@@ -47,21 +48,21 @@ def follow_recipe(segments: pa.BinaryScalar, n_draws: int, seed: int) -> tuple[n
 
 def as_vectors(payments: DataFrame) -> DataFrame:
     """Usable payments in a form that `unpacked` reads directly, for a single pass that is not worth packing for."""
-    return payments.select(PART, vector([*FEATURES, LABEL]).alias("values"))
+    return payments.select(PART, vector([*feature_columns(payments.columns), LABEL]).alias("values"))
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """Matrices of rows, each with its part, from batches of blocks or of `as_vectors`."""
     for batch in batches:
         if "values" in batch.column_names:
-            rows = to_matrix(batch["values"], WIDTH)
+            rows = to_matrix(batch["values"])
             yield from ((part, rows[members]) for part, members in groups(batch[PART].to_numpy()))
             continue
         for block, matrix in zip(batch.drop_columns("matrix").to_pylist(), batch["matrix"]):
             if block["n_draws"] is None:
-                yield block[PART], np.frombuffer(matrix.as_buffer()).reshape(-1, WIDTH)
+                yield block[PART], np.frombuffer(matrix.as_buffer()).reshape(-1, block["width"])
             else:
-                yield block[PART], follow_recipe(matrix, block["n_draws"], block["seed"])[0]
+                yield block[PART], follow_recipe(matrix, block)[0]
 
 
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,18 +75,18 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
 def _as_blocks(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in cut(batches):
-            yield pa.record_batch({PART: pa.array([part], pa.int64()), "matrix": [matrix.tobytes()]})
+            yield pa.record_batch({PART: [part], "width": [matrix.shape[1]], "matrix": [matrix.tobytes()]})
 
-    packed = rows.mapInArrow(blocks, f"{PART} bigint, matrix binary")
+    packed = rows.mapInArrow(blocks, f"{PART} bigint, width bigint, matrix binary")
     return packed.selectExpr("*", "bigint(NULL) AS n_draws", "bigint(NULL) AS seed")
 
 
-def pack(payments: DataFrame) -> DataFrame:
-    """Usable payments as blocks of up to one Arrow batch each.
+def pack_vectors(vectors: DataFrame) -> DataFrame:
+    """Rows in the form of `as_vectors` as blocks of up to one Arrow batch each.
 
     A cached block reaches Python as one run of bytes, several times faster than the rows that it holds.
     """
-    return _as_blocks(as_vectors(payments), unpacked)
+    return _as_blocks(vectors, unpacked)
 
 
 def _add(terms: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
@@ -104,11 +105,25 @@ def _totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndar
     return ((row["key"], np.frombuffer(row["total"])) for batch in batches for row in batch.to_pylist())
 
 
+@dataclass(frozen=True)
+class SingleBlock:
+    """Rows of part 0 that one task holds, in place of `CachedBlocks` for a fit within that task."""
+
+    rows: np.ndarray
+    feature_names: tuple[str, ...]
+
+    def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
+        return _add(measure(0, self.rows[:, :-1], self.rows[:, -1]))
+
+    def thinned(self, stride: int) -> nullcontext[SingleBlock]:
+        return nullcontext(SingleBlock(self.rows[::stride], self.feature_names))
+
+
 class CachedBlocks:
     """Blocks that are kept on the executors for the length of a `with` block. Lost ones are recomputed."""
 
-    def __init__(self, blocks: DataFrame):
-        self.frame = blocks
+    def __init__(self, blocks: DataFrame, feature_names: tuple[str, ...]):
+        self.frame, self.feature_names = blocks, feature_names
 
     def __enter__(self) -> CachedBlocks:
         self.frame.persist()
@@ -132,7 +147,7 @@ class CachedBlocks:
                     yield part, kept
 
         scraps = _as_blocks(self.frame, some_rows).repartition(max(self._n_tasks // stride, THINNED_TASKS))
-        return CachedBlocks(_as_blocks(scraps, _joined))
+        return CachedBlocks(_as_blocks(scraps, _joined), self.feature_names)
 
     def add_up(self, measure: Measure) -> dict[int, np.ndarray]:
         """One pass over the blocks, giving the total of a measure under each of its keys.

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import literal_array
 from txnrisk.functions.scoring import log_loss
 from txnrisk.model import Model, Penalty, Scaling
 from txnrisk.operators.comparison import evaluate_models
 from txnrisk.operators.curves import auc_by
-from txnrisk.operators.logistic import TrainingSet, fit_sets, training_blocks
+from txnrisk.operators.logistic import Fit, TrainingSet, fit_sets, training_blocks
 from txnrisk.operators.oversampling import synthetic_blocks
 from txnrisk.operators.scoring import MARGIN, MODEL_NO, per_model, with_margin_of
 from txnrisk.operators.splits import held_out_rows, split_latest, training_rows
@@ -21,7 +22,8 @@ from txnrisk.schema import DEFAULT_SEED, LABEL, PART
 from txnrisk.workspace import materialize, small_table
 
 SECONDS_PER_DAY = 86_400
-MAX_BACKTEST_DAYS = 3660
+# This many days share their passes over the data. A longer backtest takes them one lot after another.
+DAYS_AT_ONCE = 366
 # The penalties to use where there is no search: one for each way of scaling.
 DEFAULT_RIDGE = Penalty(reg_param=0.01, elastic_net=0.0)
 DEFAULT_C = Penalty(c_value=1.0)
@@ -48,21 +50,11 @@ def compare_balancing(payments: DataFrame, penalty: Penalty = DEFAULT_C, seed: i
     )
 
 
-def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> DataFrame:
-    """Test each day against a model fitted on all earlier days, provided that these hold both classes."""
-    parted = payments.withColumn(PART, F.floor(F.col("time_s") / SECONDS_PER_DAY))
-    days = sorted(row[PART] for row in parted.select(PART).distinct().take(MAX_BACKTEST_DAYS + 1))
-    if len(days) > MAX_BACKTEST_DAYS:
-        raise TxnRiskError(f"The payments fall on more than {MAX_BACKTEST_DAYS} days; is their time in seconds?")
-    sets = [TrainingSet(range(days[0], day), optional=True) for day in days]
-    with training_blocks(parted) as blocks:
-        found = fit_sets(blocks, sets, [penalty], Scaling.UNIT_VARIANCE)
-    fits = {day: by_penalty[penalty] for day, by_penalty in zip(days, found) if by_penalty}
-    if not fits:
-        return small_table(payments.sparkSession, [], _BACKTEST)
-
+def _test_days(parted: DataFrame, fits: dict[int, Fit]) -> DataFrame:
+    """The results of consecutive days, each under its own fit."""
     model_no = F.array_position(literal_array(fits, "bigint"), F.col(PART)).cast("int") - 1
-    tested = with_margin_of(parted.where(F.col(PART) >= min(fits)), [fit.model for fit in fits.values()], model_no)
+    own_days = parted.where(F.col(PART).between(min(fits), max(fits)))
+    tested = with_margin_of(own_days, [fit.model for fit in fits.values()], model_no)
     scored = materialize(tested.select(MODEL_NO, LABEL, MARGIN))
     losses = scored.groupBy(MODEL_NO).agg(F.avg(log_loss(F.col(MARGIN), F.col(LABEL))).alias("log_loss"))
     return (
@@ -79,6 +71,20 @@ def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> Dat
     )
 
 
+def backtest_daily(payments: DataFrame, penalty: Penalty = DEFAULT_RIDGE) -> DataFrame:
+    """Test each day against a model fitted on all earlier days, provided that these hold both classes."""
+    parted = payments.withColumn(PART, F.floor(F.col("time_s") / SECONDS_PER_DAY))
+    all_days = (row[PART] for row in parted.select(PART).distinct().orderBy(PART).toLocalIterator())
+    results = [small_table(payments.sparkSession, [], _BACKTEST)]
+    with training_blocks(parted) as blocks:
+        while days := list(islice(all_days, DAYS_AT_ONCE)):
+            sets = [TrainingSet(range(-(2**63), day), optional=True) for day in days]
+            found = fit_sets(blocks, sets, [penalty], Scaling.UNIT_VARIANCE)
+            if fits := {day: by_penalty[penalty] for day, by_penalty in zip(days, found) if by_penalty}:
+                results.append(_test_days(parted, fits))
+    return reduce(DataFrame.union, results)
+
+
 def compare_feature_sets(
     payments: DataFrame, ranking: Model, sizes: Sequence[int] = (10, 30), penalty: Penalty = DEFAULT_RIDGE
 ) -> DataFrame:

@@ -8,31 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_finite, is_finite, literal_array, vector
-from txnrisk.schema import FEATURES, LABEL
+from txnrisk.schema import LABEL, UNREAD_LINE, feature_columns
 
 
 def scorable(payments: DataFrame) -> DataFrame:
     """The payments whose features are all finite."""
-    return payments.where(all_finite(FEATURES))
+    return payments.where(all_finite(feature_columns(payments.columns)))
 
 
 def usable(payments: DataFrame) -> DataFrame:
     """The payments fit for training and evaluation: finite features and a label of 0 or 1."""
-    return payments.where(all_finite(FEATURES) & F.col(LABEL).isin(0, 1))
+    return scorable(payments).where(F.col(LABEL).isin(0, 1))
 
 
 def unusable(payments: DataFrame) -> DataFrame:
     """The payments that `usable` leaves out, with the first `reason` that applies and all their `bad_columns`."""
-    values = vector(FEATURES)
+    features = feature_columns(payments.columns)
+    values = vector(features)
+    is_unread = F.col(UNREAD_LINE).isNotNull() if UNREAD_LINE in payments.columns else F.lit(False)
     has_label = F.col(LABEL).isin(0, 1).eqNullSafe(True)
     passed = F.array_append(F.transform(values, lambda value: is_finite(value).eqNullSafe(True)), has_label)
-    failed = F.zip_with(passed, literal_array([*FEATURES, LABEL], "string"), lambda fine, name: F.when(~fine, name))
+    failed = F.zip_with(passed, literal_array([*features, LABEL], "string"), lambda fine, name: F.when(~fine, name))
     reason = (
-        F.when(F.exists(values, F.isnull), "null_feature")
+        F.when(is_unread, "field_count")
+        .when(F.exists(values, F.isnull), "null_feature")
         .when(~F.forall(values, is_finite), "not_finite")
         .otherwise("bad_label")
     )
-    rejected = payments.where(~(all_finite(FEATURES) & has_label).eqNullSafe(True))
+    rejected = payments.where(~(all_finite(features) & has_label).eqNullSafe(True))
     return rejected.withColumns({"reason": reason, "bad_columns": F.array_compact(failed)})
 
 

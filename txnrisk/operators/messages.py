@@ -11,7 +11,7 @@ from txnrisk.functions import json_text
 from txnrisk.functions.columns import evaluated_once, is_finite
 from txnrisk.functions.payments import all_features_finite, first_feature, payment_columns
 from txnrisk.operators.ordering import RANGE, KeyRanges
-from txnrisk.schema import FEATURE_NAMES, FEATURES, LABEL, LABEL_NAME
+from txnrisk.schema import FEATURE_NAMES, LABEL, LABEL_NAME, column_of, feature_names_in
 from txnrisk.workspace import materialize
 
 MESSAGE_KEY = ("partition_no", "msg_offset")
@@ -65,7 +65,8 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
 
 def encode_messages(payments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One JSON `payload` per payment: its features, its label if it has one, and the columns to `carry` along."""
-    fields = {**dict(zip(FEATURE_NAMES, FEATURES)), LABEL_NAME: LABEL, **{column: column for column in carry}}
+    features = {name: column_of(name) for name in feature_names_in(payments.columns)}
+    fields = {**features, LABEL_NAME: LABEL, **{column: column for column in carry}}
     return payments.select(json_text.encode_object(fields).alias("payload"))
 
 

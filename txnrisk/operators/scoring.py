@@ -30,17 +30,22 @@ def score(payments: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOL
     )
 
 
+def as_alerts(payments: DataFrame) -> DataFrame:
+    """Flagged payments with a prediction of 1.0, and a null time or amount if they have no such feature."""
+    unknown = {column: F.lit(None).cast("double") for column in ("time_s", "amount") if column not in payments.columns}
+    return payments.withColumns({**unknown, "prediction": F.lit(1.0)})
+
+
 def alerts(payments: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The flagged ones among payments with finite features, with their margin and a prediction of 1.0."""
-    flagged = with_margin(payments, model).where(is_flagged(F.col(MARGIN), threshold))
-    return flagged.withColumn("prediction", F.lit(1.0))
+    return as_alerts(with_margin(payments, model).where(is_flagged(F.col(MARGIN), threshold)))
 
 
 def alerts_and_rejects(parsed: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The few parsed lines or messages that a scoring job stores: the flagged ones, and those with a `reason`."""
     scored = with_margin(parsed, model).drop(*set(model.scaler.columns) - {"time_s", "amount"})
     notable = F.col("reason").isNotNull() | is_flagged(F.col(MARGIN), threshold)
-    return scored.where(notable).drop(MARGIN).withColumn("prediction", F.lit(1.0))
+    return as_alerts(scored.where(notable).drop(MARGIN))
 
 
 def with_margin_of(payments: DataFrame, models: Sequence[Model], model_no: Column) -> DataFrame:

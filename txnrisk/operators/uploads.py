@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from txnrisk.functions import csv_text
 from txnrisk.functions.columns import evaluated_once, is_finite, literal_array
 from txnrisk.functions.payments import all_features_finite, first_feature, payment_columns
 from txnrisk.operators.joins import salted_lookup
-from txnrisk.schema import FEATURE_NAMES, LABEL_NAME
+from txnrisk.schema import FEATURE_NAMES, LABEL, LABEL_NAME, UNREAD_LINE
 from txnrisk.workspace import spread
 
 # What lines need to know of their header takes about 200 bytes.
@@ -47,7 +47,9 @@ def headers(lines: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> D
 def refused_uploads(lines: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """The uploads that cannot be scored at all, with the features that their header lacks or repeats."""
     bad_columns = F.coalesce("bad_columns", literal_array(feature_names, "string"))
-    uploads = lines.select(_upload_columns(lines)).distinct().join(headers(lines, feature_names), "upload_id", "left")
+    # A file always has a first line, whereas a table of lines may lack it.
+    known = lines.where(F.col("line_no") == 1) if "file_name" in lines.columns else lines
+    uploads = known.select(_upload_columns(lines)).distinct().join(headers(lines, feature_names), "upload_id", "left")
     return uploads.withColumn("bad_columns", bad_columns).where(F.size("bad_columns") > 0).drop("names")
 
 
@@ -56,26 +58,19 @@ def line_run() -> Column:
     return F.expr(f"line_no div {LINES_PER_RUN} % {MAX_TASKS_PER_FILE}")
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & ~csv_text.is_blank(F.col("line_text")))
 
 
 def _with_own_header(lines: DataFrame, per_header: DataFrame, how: str) -> DataFrame:
     """Join the data lines to a fixed-size row for each header, without shuffling them if the headers are few."""
     if lines.where(F.col("line_no") == 1).count() <= MAX_BROADCAST_HEADERS:
-        return spread(_data_lines(lines)).join(F.broadcast(per_header), "upload_id", how)
-    return salted_lookup(_data_lines(lines), per_header, ["upload_id"], line_run(), how)
+        return spread(data_lines(lines)).join(F.broadcast(per_header), "upload_id", how)
+    return salted_lookup(data_lines(lines), per_header, ["upload_id"], line_run(), how)
 
 
-def parse_lines(
-    lines: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES, uploads: DataFrame | None = None
-) -> DataFrame:
-    """Type every non-blank line after a header.
-
-    Adds the feature columns, the label, and a `reason` that is null for a good line and otherwise "bad_header",
-    "field_count" or "bad_value", the last with the first `bad_feature`. Given `uploads`, which has one row per
-    upload_id, only their lines are read, and these get the uploads' columns too.
-    """
+def _in_model_order(lines: DataFrame, feature_names: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
+    """The data lines, with whether they `have_header` and, if they are as wide as it, their `numbers`."""
     names = F.col("names")
     wanted = literal_array([*feature_names, LABEL_NAME], "string")
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
@@ -89,31 +84,49 @@ def parse_lines(
             (names == F.slice(wanted, 1, F.size(names))).alias("in_order"),
         )
     )
-    if uploads is None:
-        located = _with_own_header(lines, layouts, "left")
-    else:
-        chosen = uploads.join(layouts, "upload_id", "left")
-        located = salted_lookup(_data_lines(lines), chosen, ["upload_id"], line_run(), "inner")
-
-    fields, numbers = F.col("fields"), F.col("numbers")
-    in_model_order = (
+    fields = F.col("fields")
+    numbers = (
         F.when(F.size(fields) != F.col("width"), None)
         .when(F.col("in_order"), fields)
         .otherwise(F.transform("places", lambda place: F.get(fields, place)))
     )
+    return (
+        _with_own_header(lines, layouts, "left")
+        .withColumn("fields", evaluated_once(read(F.col("line_text"))))
+        .select(*lines.columns, F.isnotnull("places").alias("have_header"), evaluated_once(numbers).alias("numbers"))
+    )
+
+
+def parse_lines(lines: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Type every non-blank line after a header.
+
+    Adds the feature columns, the label, and a `reason` that is null for a good line and otherwise "bad_header",
+    "field_count" or "bad_value", the last with the first `bad_feature`.
+    """
+    numbers = F.col("numbers")
     reason = (
-        F.when(F.col("places").isNull(), "bad_header")
+        F.when(~F.col("have_header"), "bad_header")
         .when(numbers.isNull(), "field_count")
         .when(F.col("bad_feature").isNotNull(), "bad_value")
     )
     bad_feature = first_feature(numbers, feature_names, lambda value: value.isNull() | ~is_finite(value))
     return (
-        located.withColumn("fields", evaluated_once(csv_text.field_numbers(F.col("line_text"))))
-        .withColumn("numbers", evaluated_once(in_model_order))
+        _in_model_order(lines, feature_names, csv_text.field_numbers)
         .withColumn("is_sound", all_features_finite("numbers", feature_names))
         .withColumn("bad_feature", evaluated_once(F.when(~F.col("is_sound"), bad_feature)))
         .select("*", *payment_columns("numbers", feature_names), reason.alias("reason"))
-        .drop("width", "places", "in_order", "fields", "numbers", "is_sound")
+        .drop("have_header", "numbers", "is_sound")
+    )
+
+
+def parse_history_lines(lines: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Type the same lines without judging them: any double is a value, and any whole number a label."""
+    label = F.get("numbers", len(feature_names))
+    return _in_model_order(lines, feature_names, csv_text.field_doubles).select(
+        *lines.columns,
+        *payment_columns("numbers", feature_names)[:-1],
+        F.when(label == F.rint(label), label.try_cast("int")).alias(LABEL),
+        F.when(F.isnull("numbers"), F.col("line_text")).alias(UNREAD_LINE),
     )
 
 

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import DEFAULT_THRESHOLD
-from txnrisk.model import BALANCED, STANDARD
-from txnrisk.operators.messages import encode_messages
+from txnrisk.model import BALANCED, STANDARD, Model
+from txnrisk.operators.messages import encode_messages, parse_messages, valid_messages
 from txnrisk.operators.scoring import alerts, alerts_and_rejects
-from txnrisk.operators.uploads import parse_lines
+from txnrisk.operators.uploads import good_lines, parse_lines
 from txnrisk.plans.ingest import LINE_KEY, set_aside
+from txnrisk.plans.training import train_standard
+from txnrisk.schema import DEFAULT_SEED
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
 from txnrisk.sources.csv_files import read_upload_lines
-from txnrisk.sources.models import load_model
+from txnrisk.sources.models import load_model, saved_row
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.topic import FolderTopic
-from txnrisk.streaming.scoring import start_scoring
-from txnrisk.workspace import new_folder, run_together
+from txnrisk.sources.topic import FolderTopic, Topic
+from txnrisk.streaming.scoring import score_topic, start_scoring
+from txnrisk.workspace import new_folder, releasing_tables, run_together, spread
 
 
+@releasing_tables()
 def score_uploads(
     spark: SparkSession, uploads_path: str, models_path: str, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -40,6 +43,7 @@ def score_uploads(
     return stored
 
 
+@releasing_tables()
 def process_uploads(
     spark: SparkSession, uploads_path: str, models_path: str, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -51,7 +55,8 @@ def process_uploads(
     file_model, stream_model = (load_model(spark, models_path, trainer) for trainer in (BALANCED, STANDARD))
     lines = read_upload_lines(spark, uploads_path)
     store, topic = AlertStore(spark, folder), FolderTopic(new_folder(spark, "topic"))
-    payments = set_aside(lines, parse_lines(lines), folder)
+    feature_names = list(dict.fromkeys([*file_model.feature_names, *stream_model.feature_names]))
+    payments = set_aside(lines, parse_lines(lines, feature_names), folder, feature_names)
     store.clear()
     run_together(
         spark,
@@ -62,6 +67,46 @@ def process_uploads(
     return store.read()
 
 
+def retrain_and_score(
+    spark: SparkSession,
+    history_path: str,
+    topic: Topic,
+    uploads_path: str,
+    models_path: str,
+    folder: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add a new standard model to a store, then score the topic and the files with the models in use there.
+
+    Returns each trainer's model, how many payments of its input could be scored, and the number and total amount of
+    its alerts in the store. On a folder that has been used before, the stream goes on where it stopped.
+    """
+    load_model(spark, models_path, BALANCED)
+    train_standard(spark, history_path, models_path, seed)
+    standard, balanced = (load_model(spark, models_path, trainer) for trainer in (STANDARD, BALANCED))
+    messages = valid_messages(parse_messages(spread(topic.read(spark)), standard.feature_names))
+    lines = good_lines(parse_lines(read_upload_lines(spark, uploads_path), balanced.feature_names))
+    n_messages, n_lines, *_ = run_together(
+        spark,
+        messages.count,
+        lines.count,
+        lambda: score_topic(spark, topic, models_path, folder).finish(),
+        lambda: score_uploads(spark, uploads_path, models_path, folder),
+    )
+    stored = AlertStore(spark, folder).read()
+
+    def outcome(model: Model, channel: str, n_scored: int) -> DataFrame:
+        own = stored.where(F.col("channel") == channel)
+        return saved_row(spark, models_path, model).select(
+            *("trainer", "model_id", "means", "stds", "coefficients", "intercept"),
+            F.lit(n_scored).cast("bigint").alias("n_scored"),
+            own.agg(F.count("*")).scalar().alias("n_alerts"),
+            own.agg(F.coalesce(F.sum("amount"), F.lit(0.0))).scalar().alias("alert_amount"),
+        )
+
+    return outcome(standard, "stream", n_messages).union(outcome(balanced, "batch", n_lines))
+
+
 def export_alerts(stored: DataFrame, folder: str) -> DataFrame:
     """Export alerts as CSV and as JSON records, replacing earlier exports, and return both as they read back."""
     outputs, rows = OutputFolder(folder), to_file_columns(stored)

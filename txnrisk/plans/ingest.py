@@ -14,7 +14,7 @@ from txnrisk.schema import FEATURE_NAMES, FEATURES, LABEL
 from txnrisk.sources.csv_files import read_history, read_upload_lines
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.topic import Topic
-from txnrisk.workspace import materialize, run_together
+from txnrisk.workspace import materialize, releasing_tables, run_together
 
 LINE_KEY = ("upload_id", "line_no")
 REJECTED_LINES = "rejected_lines"
@@ -38,6 +38,7 @@ def set_aside(
     return good_lines(kept)
 
 
+@releasing_tables()
 def ingest_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
     """Load the good lines of CSV files into one typed `payments` table, replacing an earlier load, and return it."""
     lines = read_upload_lines(spark, uploads_path)
@@ -51,6 +52,7 @@ def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> D
     return OutputFolder(folder).write_table(REJECTED_LINES, rejected)
 
 
+@releasing_tables()
 def publish_uploads(spark: SparkSession, uploads_path: str, topic: Topic, folder: str) -> None:
     """Publish each good line as a JSON message that also says which upload and line it came from."""
     lines = read_upload_lines(spark, uploads_path)
@@ -58,9 +60,10 @@ def publish_uploads(spark: SparkSession, uploads_path: str, topic: Topic, folder
     topic.publish(encode_messages(payments, carry=LINE_KEY))
 
 
+@releasing_tables()
 def quarantine_history(spark: SparkSession, history_path: str, folder: str) -> DataFrame:
     """Divide the history between a `usable` and a `quarantine` table, and return the latter."""
-    history, outputs = read_history(spark, history_path), OutputFolder(folder)
+    history, outputs = read_history(spark, history_path, None), OutputFolder(folder)
     quarantine, _ = run_together(
         spark,
         lambda: outputs.write_table("quarantine", unusable(history)),

@@ -19,13 +19,15 @@ from txnrisk.queries.inputs import (
     usable_history,
 )
 from txnrisk.schema import ID, LABEL
+from txnrisk.sources.models import saved_row
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.workspace import new_folder, spread
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced model's features, ranked by the size of their coefficients and also written as CSV."""
-    return report.write_importances(spark, model_in_use(spark, data_dir, BALANCED), new_folder(spark, "importance"))
+    saved = saved_row(spark, table_path(data_dir, "saved_models"), model_in_use(spark, data_dir, BALANCED))
+    return report.write_importances(saved, new_folder(spark, "importance"))
 
 
 FEATURE_IMPORTANCE_SQL = f"""

@@ -23,10 +23,11 @@ from txnrisk.queries.inputs import (
     scorable_history,
     scored_sql,
 )
-from txnrisk.sources.models import load_models
+from txnrisk.sources.alert_store import read_alert_files
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.sources.topic import FolderTopic, stream_table
 from txnrisk.streaming import learning, merging, monitors, scoring
+from txnrisk.streaming.console import Console
 from txnrisk.workspace import new_folder
 
 _SCORED = scored_sql(TOPIC_PAYMENTS, STANDARD)
@@ -54,6 +55,17 @@ STREAM_ALERTS_SQL = f"""
 SELECT partition_no, msg_offset, time_s, amount, 1::DOUBLE AS prediction FROM {_SCORED} WHERE margin > 0"""
 
 
+def stream_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every alert of the topic as it is scored, and return the printed lines as they read back."""
+    topic, console = FolderTopic(table_path(data_dir, "txn_messages")), Console(new_folder(spark, "transcript"))
+    models_path, folder = table_path(data_dir, "saved_models"), new_folder(spark, "stream")
+    scoring.score_topic(spark, topic, models_path, folder, console=console).finish()
+    return read_alert_files(spark, console.transcript)
+
+
+STREAM_CONSOLE_SINK_SQL = f"SELECT time_s, amount, prediction FROM ({STREAM_ALERTS_SQL})"
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be scored, diverted with their reason as they arrive."""
     return scoring.start_quarantine(_topic(spark, data_dir), new_folder(spark, "stream")).finish()
@@ -72,8 +84,8 @@ FROM checked WHERE unusable > 0"""
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts across changes of model, each from the version that was in use when its message was sent."""
-    versions = load_models(spark, table_path(data_dir, "saved_models"), STANDARD)
-    return scoring.start_versioned_scoring(_topic(spark, data_dir), versions, new_folder(spark, "stream")).finish()
+    models_path, folder = table_path(data_dir, "saved_models"), new_folder(spark, "stream")
+    return scoring.start_versioned_scoring(_topic(spark, data_dir), models_path, folder).finish()
 
 
 STREAM_MODEL_ROLLOVER_SQL = f"""

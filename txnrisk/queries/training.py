@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import margin, probability
-from txnrisk.model import BALANCED, Model, Scaling
+from txnrisk.model import BALANCED, STANDARD, Model, Scaling
 from txnrisk.operators import experiments
 from txnrisk.operators.comparison import evaluate_models
 from txnrisk.operators.logistic import fit_grid
 from txnrisk.operators.scoring import per_model
 from txnrisk.operators.splits import FOLD, SUBSET
 from txnrisk.operators.tuning import BALANCED_GRID, STANDARD_GRID, tune_by_accuracy, tune_by_auc
-from txnrisk.plans import training
-from txnrisk.queries.inputs import model_in_use, usable_history
+from txnrisk.plans import alerts, datasets, training
+from txnrisk.queries.inputs import SCORABLE, model_in_use, scorable_history, scored_sql, usable_history
 from txnrisk.schema import ID, LABEL
+from txnrisk.sources.mllib import save_mllib_model, score_with_mllib
+from txnrisk.sources.models import read_store
 from txnrisk.sources.tables import table_path
 from txnrisk.sources.topic import FolderTopic
 from txnrisk.workspace import new_folder, small_table
@@ -128,6 +130,31 @@ def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_any_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a classifier for each set of columns among the labelled uploads; return its terms and results."""
+    lines_path, folder = table_path(data_dir, "upload_lines"), new_folder(spark, "training")
+    return datasets.train_datasets(spark, lines_path, f"{folder}/models", f"{folder}/report")
+
+
+def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the standard model into a store that starts as the saved one, then score the topic and the uploads."""
+    history_path, lines_path = table_path(data_dir, "card_txns"), table_path(data_dir, "upload_lines")
+    topic, store = FolderTopic(table_path(data_dir, "txn_messages")), new_folder(spark, "models")
+    read_store(spark, table_path(data_dir, "saved_models")).write.parquet(store)
+    return alerts.retrain_and_score(spark, history_path, topic, lines_path, store, new_folder(spark, "alerts"))
+
+
+def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stream's model for MLlib, and return the margins and predictions that MLlib gives the history."""
+    model = model_in_use(spark, data_dir, STANDARD)
+    paths = save_mllib_model(spark, model, new_folder(spark, "export"))
+    scored = score_with_mllib(scorable_history(spark, data_dir), *paths, model.feature_names)
+    return scored.select(ID, "margin", "prediction")
+
+
+MODEL_EXPORT_SQL = f"SELECT txn_id, margin, (margin > 0)::DOUBLE AS prediction FROM {scored_sql(SCORABLE, STANDARD)}"
+
+
 def held_out_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both models and evaluate each only on the payments that were held out from it."""
     trainings = training.train_both(spark, table_path(data_dir, "card_txns"), new_folder(spark, "models"))

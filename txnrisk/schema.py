@@ -1,21 +1,48 @@
 """What a payment looks like: its field names in files and messages, and its column names in tables."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 # Field names in CSV headers, JSON messages and saved models, in model order.
 FEATURE_NAMES = ("Time", *(f"V{number}" for number in range(1, 29)), "Amount")
 LABEL_NAME = "Class"
 
 ID = "txn_id"
 LABEL = "is_fraud"
+# A history that was read from CSV files keeps here the text of each line with the wrong number of fields.
+UNREAD_LINE = "unread_line"
+
+FEATURES = ("time_s", *(name.lower() for name in FEATURE_NAMES[1:]))
+
+# Jobs that fit several models at once number disjoint subsets of their rows (folds, days) in this column.
+PART = "part"
+
+DEFAULT_SEED = 42
+
+_USUAL_COLUMNS = dict(zip(FEATURE_NAMES, FEATURES))
+_USUAL_NAMES = dict(zip(FEATURES, FEATURE_NAMES))
+_OTHER_FEATURE = "input_"
 
 
 def column_of(feature_name: str) -> str:
-    """The table column that holds a feature."""
-    return "time_s" if feature_name == "Time" else feature_name.lower()
+    """The table column that holds a feature.
 
+    Any but the usual names are prefixed, and escaped down to small letters and digits. So they can hold any
+    character, may differ only in case, and never clash with a working column.
+    """
+    escaped = re.sub(r"[^a-z0-9]+", lambda found: "_" + found[0].encode().hex("_"), feature_name)
+    return _USUAL_COLUMNS.get(feature_name, _OTHER_FEATURE + escaped)
 
-FEATURES = tuple(column_of(name) for name in FEATURE_NAMES)
 
-# Jobs that fit several models at once number disjoint subsets of their rows (folds, days) in this column.
-PART = "part"
+def feature_columns(columns: Iterable[str]) -> tuple[str, ...]:
+    """Those of a table's columns that hold features."""
+    return tuple(column for column in columns if column in _USUAL_NAMES or column.startswith(_OTHER_FEATURE))
 
-DEFAULT_SEED = 42
+
+def feature_names_in(columns: Iterable[str]) -> tuple[str, ...]:
+    """The names of the features that a table's columns hold."""
+    return tuple(
+        _USUAL_NAMES.get(column) or unquote(column.removeprefix(_OTHER_FEATURE).replace("_", "%"))
+        for column in feature_columns(columns)
+    )

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.errors import TxnRiskError
 from txnrisk.functions.columns import finite_or_null
-from txnrisk.workspace import exists, require, small_table
+from txnrisk.sources.batch_log import BatchLog, live_folders
+from txnrisk.workspace import exists, list_files, require, small_table
 
 # The columns of an alert, and what files call them.
 ALERT_COLUMNS = {"time_s": "Time", "amount": "Amount", "prediction": "Prediction"}
 
 _FILE_SCHEMA = ", ".join(f"{name} double" for name in ALERT_COLUMNS.values())
 _STORE_SCHEMA = f"{_FILE_SCHEMA}, channel string, delivery string"
+_CSV = {"format": "csv", "header": True, "enforceSchema": False}
 
 
 def to_file_columns(alerts: DataFrame) -> DataFrame:
@@ -22,12 +24,19 @@ def to_file_columns(alerts: DataFrame) -> DataFrame:
     return alerts.select(*map(finite_or_null, ALERT_COLUMNS)).toDF(*ALERT_COLUMNS.values())
 
 
+def read_alert_files(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts in any CSV files with the usual header; none if there are no files."""
+    found = exists(spark, path)
+    rows = spark.read.load(path, schema=_FILE_SCHEMA, **_CSV) if found else small_table(spark, [], _FILE_SCHEMA)
+    return rows.toDF(*ALERT_COLUMNS)
+
+
 @dataclass(frozen=True)
 class AlertStore:
     """Alerts under `<folder>/alerts/channel=<where from>/delivery=<name>/`.
 
     Every delivery has a folder of its own. Adding one never touches the others, and repeating one after a failure
-    replaces it, so each alert is stored exactly once.
+    replaces it, so each alert is stored exactly once. The many small deliveries of a stream are merged as it runs.
     """
 
     spark: SparkSession
@@ -45,8 +54,7 @@ class AlertStore:
     def clear(self) -> None:
         """Replace the store by an empty one. A folder that holds anything but deliveries is refused."""
         if exists(self.spark, self.path):
-            files = self.spark.read.text(self.path, recursiveFileLookup=True).inputFiles()
-            if not all("/delivery=" in name for name in files):
+            if not list_files(self.spark, self.path).where("path NOT LIKE '%/delivery=%'").isEmpty():
                 raise TxnRiskError(f"{self.path} holds files that are not alerts, so it is not cleared.")
         writer = small_table(self.spark, [], _STORE_SCHEMA).write.partitionBy("channel", "delivery")
         writer.option("partitionOverwriteMode", "static").mode("overwrite").csv(self.path)
@@ -57,8 +65,13 @@ class AlertStore:
         target = f"{self.path}/channel={channel}/delivery={name}"
         to_file_columns(alerts).write.mode("overwrite").csv(target, header=True)
 
+    def stream_log(self, channel: str) -> BatchLog:
+        """Where a stream appends its alerts, in the form of `to_file_columns`."""
+        return BatchLog(self.spark, f"{self.path}/channel={channel}/delivery=", _FILE_SCHEMA, file_options=_CSV)
+
     def read(self) -> DataFrame:
         """Every stored alert, with its `channel`."""
         path = require(self.spark, "alert store", self.path)
-        stored = self.spark.read.csv(path, _STORE_SCHEMA, header=True, enforceSchema=False)
+        deliveries = live_folders(self.spark, f"{path}/channel=*/delivery=*")
+        stored = self.spark.read.load(deliveries, schema=_STORE_SCHEMA, basePath=path, **_CSV)
         return stored.select("channel", *ALERT_COLUMNS.values()).toDF("channel", *ALERT_COLUMNS)

@@ -2,53 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.errors import MissingInputError
-from txnrisk.operators.uploads import parse_lines, refused_uploads
-from txnrisk.schema import FEATURE_NAMES, FEATURES, ID, LABEL, LABEL_NAME
+from txnrisk.functions.columns import evaluated_once
+from txnrisk.operators.uploads import headers, parse_history_lines, refused_uploads
+from txnrisk.schema import FEATURE_NAMES, ID, LABEL, LABEL_NAME, UNREAD_LINE, column_of
 from txnrisk.sources.tables import read_table_at
-from txnrisk.workspace import materialize, require, small_table
+from txnrisk.workspace import list_files, materialize, require
+
+# What a line needs to know of its split takes 32 bytes. This many splits of the usual size hold 256 TB.
+MAX_BROADCAST_SPLITS = 2_000_000
+# A fit adds up a square matrix of this side for every candidate and fold.
+MAX_FEATURES = 1000
+
+
+def csv_columns(feature_names: Sequence[str] = FEATURE_NAMES, *further: str) -> list[Column]:
+    """A payment's columns, and any `further` ones, under the names that CSV files give them.
+
+    Spark cannot tell apart names that differ only in case, so those get their position added, as its reader does.
+    """
+    names, columns = [*feature_names, LABEL_NAME, *further], [*map(column_of, feature_names), LABEL, *further]
+    times = Counter(name.lower() for name in names)
+    return [
+        F.col(column).alias(name if times[name.lower()] == 1 else f"{name}{place}")
+        for place, (name, column) in enumerate(zip(names, columns))
+    ]
 
 
-def csv_columns() -> list[Column]:
-    """A payment's columns under the names that CSV files give them."""
-    return [F.expr(f"{column} AS {name}") for column, name in zip((*FEATURES, LABEL), (*FEATURE_NAMES, LABEL_NAME))]
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """The same rows, from the same splits in the same tasks at every use. Nothing is stored or leaves the JVM.
+
+    Otherwise Spark would cut and pack the files anew for each job, by the number of cores that it has just then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+def _numbered_splits(text: DataFrame) -> DataFrame:
+    """One row per split. Adding the sizes of the splits before it gives the `shift` from sequence to row numbers."""
+    in_order = Window.orderBy("file_name", "byte_no")
+    sizes = text.groupBy("file_name", "byte_no").agg(
+        F.count("*").alias("n_lines"), F.min("sequence").alias("first_sequence")
+    )
+    return materialize(
+        sizes.withColumn("before", F.sum("n_lines").over(in_order) - F.col("n_lines")).select(
+            "file_name",
+            "byte_no",
+            F.count_if(F.col("byte_no") == 0).over(in_order).alias("upload_id"),
+            F.max(F.when(F.col("byte_no") == 0, F.col("before"))).over(in_order).alias("before_file"),
+            (F.col("before") + 1 - F.col("first_sequence")).alias("shift"),
+        )
+    )
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at a path as an `upload_lines` table, with each line's `file_name` and overall `row_no`.
 
-    Files are numbered from 1 by name. A large file is read in parallel splits, whose lines are numbered by adding
-    up the sizes of the splits before them. Only that list of splits is collected.
+    Files are numbered from 1 by name, and large ones are read in parallel splits. Only the sizes of the splits and
+    the first line of each file are stored, so a query for the headers does not read the files again.
     """
-    text = spark.read.text(require(spark, "input", path))
-    # The sequence numbers depend on how the files were packed into tasks, so they are fixed before they are used.
-    lines = materialize(
-        text.select(
+    text = _with_fixed_tasks(
+        spark.read.text(require(spark, "input", path)).select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_start").alias("byte_no"),
             F.monotonically_increasing_id().alias("sequence"),
             F.col("value").alias("line_text"),
         )
     )
-    found = lines.groupBy("file_name", "split").agg(F.min("sequence"), F.count("*"))
-    splits, lines_before_file, lines_before = [], {}, 0
-    for file_name, split, first_sequence, n_lines in sorted(found.collect()):
-        file_start = lines_before_file.setdefault(file_name, lines_before)
-        splits.append((file_name, split, len(lines_before_file), lines_before + 1 - first_sequence, file_start))
-        lines_before += n_lines
-    offsets = small_table(spark, splits, "file_name string, split bigint, upload_id bigint, shift bigint, start bigint")
-    return lines.join(offsets, ["file_name", "split"]).selectExpr(
-        "upload_id", "sequence + shift - start AS line_no", "line_text", "file_name", "sequence + shift AS row_no"
+    splits, split = _numbered_splits(text), F.xxhash64("file_name", "byte_no").alias("split")
+    shifts = splits.select(split, "upload_id", "before_file", "shift")
+    row_no = F.col("sequence") + F.col("shift")
+    line_no = evaluated_once(row_no - F.col("before_file"))
+    lines = (
+        text.select("*", split)
+        .join(F.broadcast(shifts) if splits.count() <= MAX_BROADCAST_SPLITS else shifts, "split")
+        .select("upload_id", line_no.alias("line_no"), "line_text", "file_name", row_no.alias("row_no"))
     )
+    return materialize(lines.where(F.col("line_no") == 1)).union(lines.where(F.col("line_no") > 1))
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if path.rstrip("/").endswith(".parquet"):
         return True
-    return any(name.endswith(".parquet") for name in spark.read.text(require(spark, "input", path)).inputFiles())
+    return not list_files(spark, require(spark, "input", path)).where(F.col("path").endswith(".parquet")).isEmpty()
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,15 +97,30 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table_at(spark, path, "upload_lines") if _is_parquet(spark, path) else read_csv_lines(spark, path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def _named_features(lines: DataFrame) -> list[str]:
+    """Every column but the label that any header names: the usual ones in model order, then the others by name."""
+    names = headers(lines).select(F.explode("names").alias("name")).where(F.col("name") != LABEL_NAME)
+    found = {row.name for row in names.distinct().take(MAX_FEATURES + 1)}
+    if not 0 < len(found) <= MAX_FEATURES:
+        raise MissingInputError(f"The files must start with a header that names from 1 to {MAX_FEATURES} features.")
+    return [name for name in FEATURE_NAMES if name in found] + sorted(found.difference(FEATURE_NAMES))
+
+
+def read_history(spark: SparkSession, path: str, feature_names: Sequence[str] | None = FEATURE_NAMES) -> DataFrame:
     """The labelled history, from a `card_txns` table or from CSV files with a header.
 
-    Every CSV line becomes a row, with ids rising in file order and null wherever a value cannot be read.
+    Without `feature_names`, every column of the files but the label is a feature. Every line that is not blank
+    becomes a row, with ids rising in file order. NaN, infinities and odd labels are kept, and what is no number
+    becomes null. A line with the wrong number of fields has no values, and its text in a further column.
     """
     if _is_parquet(spark, path):
+        if unknown := sorted(set(feature_names or ()).difference(FEATURE_NAMES)):
+            raise MissingInputError(f"The table at {path} does not have the features {', '.join(unknown)}.")
         return read_table_at(spark, path, "card_txns")
     lines = read_csv_lines(spark, path)
-    if refused := refused_uploads(lines).first():
+    feature_names = feature_names or _named_features(lines)
+    if refused := refused_uploads(lines, feature_names).first():
         raise MissingInputError(f"The header of {refused.file_name} must name once: {', '.join(refused.bad_columns)}.")
-    parsed = parse_lines(lines.drop("file_name"))
-    return materialize(parsed.selectExpr(f"row_no AS {ID}", "upload_id AS file_id", *FEATURES, LABEL))
+    parsed = parse_history_lines(lines.drop("file_name"), feature_names)
+    features = map(column_of, feature_names)
+    return materialize(parsed.selectExpr(f"row_no AS {ID}", "upload_id AS file_id", *features, LABEL, UNREAD_LINE))

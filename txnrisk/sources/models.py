@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, astuple
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import MissingInputError, TxnRiskError
 from txnrisk.model import Model, Penalty, Scaler
-from txnrisk.schema import FEATURE_NAMES
 from txnrisk.sources.outputs import OutputFolder
-from txnrisk.sources.tables import SCHEMAS, read_table_at
+from txnrisk.sources.tables import SCHEMAS
 from txnrisk.workspace import exists, require, small_table
 
 # Models travel to the executors inside query plans, at about 1 kB each.
@@ -34,8 +30,16 @@ def _model_of(row: Row) -> Model:
     return Model(_scaler_of(row), coefficients, row.intercept, penalty, row.trainer, row.model_id, row.saved_at)
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All models at a path, whether their files hold the trainer as a column or lie in a `trainer=` folder."""
+    reader = spark.read.schema(SCHEMAS["saved_models"]).option("recursiveFileLookup", True)
+    by_folder = F.nullif(F.regexp_extract("_metadata.file_path", r"/trainer=([^/]+)/[^/]+$", 1), F.lit(""))
+    files = reader.parquet(require(spark, "saved_models table", path))
+    return files.withColumn("trainer", F.coalesce("trainer", by_folder)).dropna(subset=["trainer", "model_id"])
+
+
 def _newest_first(spark: SparkSession, path: str, trainer: str | None, limit: int) -> list[Model]:
-    table = read_table_at(spark, path, "saved_models")
+    table = read_store(spark, path)
     rows = (table.where(F.col("trainer") == trainer) if trainer else table).orderBy(F.desc("model_id")).take(limit)
     if not rows:
         raise MissingInputError(f"There is no {trainer or 'saved'} model at {path}; train one first.")
@@ -55,13 +59,21 @@ def load_models(spark: SparkSession, path: str, trainer: str | None = None) -> l
     return models[::-1]
 
 
+def saved_row(spark: SparkSession, path: str, model: Model) -> DataFrame:
+    """The row of a store from which a model was loaded."""
+    return read_store(spark, path).where((F.col("model_id") == model.model_id) & (F.col("trainer") == model.trainer))
+
+
 def save_model(spark: SparkSession, model: Model, path: str, trainer: str) -> None:
-    """Save a model under the next version, replacing that trainer's earlier save and keeping the other's."""
-    latest = read_table_at(spark, path, "saved_models").agg(F.max("model_id")).first()[0] if exists(spark, path) else 0
+    """Put a model in use by adding it to the store under the next version.
+
+    The save is one new file, which appears whole or not at all. Nothing is removed: the other trainer's models stay
+    in use, and replaced versions remain for scoring older messages.
+    """
+    latest = read_store(spark, path).agg(F.max("model_id")).first()[0] if exists(spark, path) else 0
     version, now = (latest or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
     row = (version, trainer, now, *astuple(model.scaler), model.coefficients, model.intercept, asdict(model.penalty))
-    table = small_table(spark, [row], SCHEMAS["saved_models"])
-    OutputFolder(path).write_table(f"trainer={trainer}", table.drop("trainer"))
+    small_table(spark, [row], SCHEMAS["saved_models"]).coalesce(1).write.mode("append").parquet(path)
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
@@ -73,19 +85,3 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
     """The scaler that `save_scaler` left in a folder."""
     path = require(spark, "scaler", OutputFolder(folder).path("scaler"))
     return _scaler_of(spark.read.schema(_SCALER_SCHEMA).parquet(path).first())
-
-
-def load_mllib_model(scaler_path: str, classifier_path: str, feature_names: Sequence[str] = FEATURE_NAMES) -> Model:
-    """A saved MLlib `StandardScalerModel` and the `LogisticRegressionModel` fitted on its output, as one model."""
-    scaler, classifier = StandardScalerModel.load(scaler_path), LogisticRegressionModel.load(classifier_path)
-    width = len(feature_names)
-    if not len(scaler.std) == classifier.numFeatures == width:
-        raise TxnRiskError(f"The scaler and the classifier must both have {width} features.")
-    means = scaler.mean.toArray().tolist() if scaler.getWithMean() else [0.0] * width
-    stds = scaler.std.toArray().tolist() if scaler.getWithStd() else [1.0] * width
-    return Model(
-        Scaler(tuple(feature_names), tuple(means), tuple(stds)),
-        tuple(classifier.coefficients.toArray().tolist()),
-        classifier.intercept,
-        Penalty(classifier.getRegParam(), classifier.getElasticNetParam()),
-    )

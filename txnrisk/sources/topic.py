@@ -6,13 +6,13 @@ Either way it is read as a stream with the columns of the `txn_messages` table,
 from __future__ import annotations
 
 import re
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.sources.tables import SCHEMAS, read_table_at
-from txnrisk.workspace import exists, require
+from txnrisk.workspace import list_files, require
 
 # The name under which senders publish payments, unless an address gives another.
 DEFAULT_TOPIC_NAME = "credit_card_transactions"
@@ -56,7 +56,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, interval: str | None = None) -> DataFrame:
         return self.as_messages(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
@@ -86,18 +86,28 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table_at(spark, self.path, "txn_messages")
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Parsing costs more than a shuffle, so batches with fewer splits than there are cores are shared out."""
+    def stream(self, spark: SparkSession, interval: str | None = None) -> DataFrame:
+        """The messages for a job with the given trigger interval.
+
+        Parsing costs more than a shuffle, so batches with fewer splits than there are cores are shared out. That is
+        known beforehand only without an interval, when the job ends after the files that are there now.
+        """
         messages = stream_table(spark, self.path, "txn_messages", self.batch_limit)
-        splits, cores = self.read(spark).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-        return messages.repartition(cores) if min(splits, self.batch_limit or splits) < cores else messages
+        if interval:
+            return messages
+        stored, cores = self.read(spark), spark.sparkContext.defaultParallelism
+        splits = stored.rdd.getNumPartitions()
+        if self.batch_limit:
+            splits *= min(1.0, self.batch_limit / max(1, list_files(spark, self.path).count()))
+        return messages.repartition(cores) if splits < cores else messages
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages. Each task fills a new partition of the topic, so tasks need not agree on offsets."""
-        spark = messages.sparkSession
-        taken = self.read(spark).agg(F.max("partition_no") + 1).first()[0] if exists(spark, self.path) else 0
+        """Append messages. Each task fills a new partition of the topic, so tasks need not agree on offsets.
+
+        The partitions start at a random 62-bit number, so a publisher need not read the topic or know of the others.
+        """
         messages.selectExpr(
-            f"spark_partition_id() + {taken or 0}L AS partition_no",
+            f"spark_partition_id() + {secrets.randbits(62)}L AS partition_no",
             "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS msg_offset",
             f"{_as_utc('current_timestamp()')} AS sent_at",
             "payload",

@@ -1,44 +1,45 @@
 """Adapting the classifier to the labels that arrive on the topic, while scoring the topic with it.
 
 Each update is Bayesian logistic regression under the Laplace approximation: the current weights, with the curvature
-that earlier labels gave them, are the prior for the new labels. Old evidence fades by a fixed factor per day, so
-the model can follow drift. A message is always scored before its own label is learnt from.
+that earlier labels gave them, are the prior for the new labels. A backlog is worked through day by day, and a message
+is always scored before its own label is learnt from.
+
+So that the model can follow drift, old evidence fades by a fixed factor whenever a date is seen for the first time.
+Dates come from the senders' clocks; however wrong one is, it costs a single day's fading.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import evaluated_once, literal_array
 from txnrisk.functions.scoring import is_flagged, log_loss, margin
 from txnrisk.model import Model
-from txnrisk.operators.blocks import CachedBlocks, pack
+from txnrisk.operators.blocks import CachedBlocks, as_vectors, pack_vectors
 from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, valid_messages
 from txnrisk.operators.monitoring import sent_date
 from txnrisk.operators.newton import Problem, minimise
-from txnrisk.operators.scoring import MARGIN, MODEL_NO, with_margin_of
-from txnrisk.schema import FEATURES, LABEL, PART
-from txnrisk.sources.outputs import OutputFolder
-from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
+from txnrisk.operators.scoring import MARGIN, MODEL_NO, as_alerts, with_margin_of
+from txnrisk.schema import LABEL, PART
+from txnrisk.sources.batch_log import BatchId
+from txnrisk.streaming.sinks import StreamJob, for_each_batch, output_log
 from txnrisk.workspace import cached, run_together, small_table
 
 # How firmly the saved weights are held at the start: about the evidence of a hundred frauds.
 PRIOR_STIFFNESS = 100.0
 DAILY_RETENTION = 0.9
-# A backlog is worked through day by day, or in this many longer steps if it spans more days.
-MAX_STEPS_PER_BATCH = 14
-UPDATE_TOLERANCE = 1e-3
+# An update takes several passes, each of which would start a task for every partition, however few its labels.
+LABELS_PER_TASK = 50_000
 
 _VERSIONS = """version bigint, first_sent_date date, n_messages bigint, n_labelled bigint, n_alerts bigint,
-    log_loss double, saved_model_log_loss double, coefficients array<double>, intercept double"""
-_STATE = "stiffness array<double>, learnt_until date"
+    log_loss double, saved_model_log_loss double, coefficients array<double>, intercept double,
+    stiffness array<double>"""
+_ALERTS = "partition_no bigint, msg_offset bigint, version bigint, time_s double, amount double, margin double"
 
 
 @dataclass(frozen=True)
@@ -48,46 +49,44 @@ class Belief:
     model: Model
     stiffness: np.ndarray
     version: int = 0
-    learnt_until: date | None = None
 
-    def updated(self, blocks: CachedBlocks, part: int, day: date, n_labelled: int) -> Belief:
+    def updated(self, blocks: CachedBlocks, part: int, is_new_day: bool, n_labelled: int) -> Belief:
         """The next version, after the labelled messages in one part of the blocks."""
-        learnt_until = max(day, self.learnt_until or day)
-        kept = DAILY_RETENTION ** (learnt_until - (self.learnt_until or day)).days
-        stiffness = kept * self.stiffness + (1 - kept) * _prior_stiffness()
-        model = self.model
+        model, kept = self.model, DAILY_RETENTION if is_new_day else 1.0
+        stiffness = kept * self.stiffness + (1 - kept) * _prior_stiffness(model)
         if n_labelled:
             weights = np.r_[model.coefficients, model.intercept]
             problem = Problem({part}, model.scaler, start=weights, anchor=weights, stiffness=stiffness)
-            (search,) = minimise(blocks, n_labelled, [problem], UPDATE_TOLERANCE)
+            (search,) = minimise(blocks, n_labelled, [problem])
             *coefficients, intercept = search.point.tolist()
             model, stiffness = replace(model, coefficients=tuple(coefficients), intercept=intercept), search.curvature
-        return Belief(model, stiffness, self.version + 1, learnt_until)
+        return Belief(model, stiffness, self.version + 1)
 
 
-def _prior_stiffness() -> np.ndarray:
-    return PRIOR_STIFFNESS * np.eye(len(FEATURES) + 1)
+def _prior_stiffness(model: Model) -> np.ndarray:
+    return PRIOR_STIFFNESS * np.eye(len(model.coefficients) + 1)
 
 
-def _belief_before(spark: SparkSession, versions_path: str, batch_number: int, saved: Model) -> Belief:
-    """Versions that a failed attempt at this very batch left behind are ignored."""
-    versions = read_so_far(spark, versions_path, f"{_VERSIONS}, {_STATE}, batch bigint")
-    last = versions.where(F.col("batch") < batch_number).orderBy(F.desc("version")).first()
+def _latest_belief(versions: DataFrame, saved: Model) -> Belief:
+    last, prior = versions.orderBy(F.desc("version")).first(), _prior_stiffness(saved)
     if last is None:
-        return Belief(saved, _prior_stiffness())
+        return Belief(saved, prior)
     model = replace(saved, coefficients=tuple(last.coefficients), intercept=last.intercept)
-    return Belief(model, np.reshape(last.stiffness, _prior_stiffness().shape), last.version, last.learnt_until)
+    return Belief(model, np.reshape(last.stiffness, prior.shape), last.version)
 
 
-def _in_steps(payments: DataFrame) -> tuple[DataFrame, list[tuple[date, int]]]:
-    """Number the payments' days as parts; also return each part's last day and how many labels it has."""
-    labels_on = dict(payments.groupBy("sent_date").agg(F.count(LABEL)).collect())
-    days = sorted(labels_on)
-    days_per_step = max(1, math.ceil(len(days) / MAX_STEPS_PER_BATCH))
-    steps = [days[first : first + days_per_step] for first in range(0, len(days), days_per_step)]
-    day_no = F.array_position(literal_array(map(str, days), "date"), F.col("sent_date")) - 1
-    parted = payments.withColumn(PART, (day_no / days_per_step).cast("int"))
-    return parted, [(step[-1], sum(map(labels_on.get, step))) for step in steps]
+def _learn_by_day(payments: DataFrame, earlier: DataFrame, saved: Model) -> tuple[DataFrame, list[Belief]]:
+    """Number the payments' days as parts; also return the belief before the first day and after each."""
+    labels_on = dict(sorted(payments.groupBy("sent_date").agg(F.count(LABEL)).collect()))
+    days = literal_array(map(str, labels_on), "date")
+    parted = payments.withColumn(PART, F.array_position(days, F.col("sent_date")).cast("int") - 1)
+    seen = earlier.select("first_sent_date").where(F.array_contains(days, F.col("first_sent_date"))).distinct()
+    seen_days, beliefs = {day for (day,) in seen.collect()}, [_latest_belief(earlier, saved)]
+    labelled = parted.where(F.col(LABEL).isNotNull()).coalesce(1 + sum(labels_on.values()) // LABELS_PER_TASK)
+    with CachedBlocks(pack_vectors(as_vectors(labelled)), saved.feature_names) as blocks:
+        for part, (day, n_labelled) in enumerate(labels_on.items()):
+            beliefs.append(beliefs[-1].updated(blocks, part, day not in seen_days, n_labelled))
+    return parted, beliefs
 
 
 def _version_rows(scored: DataFrame, learnt: Sequence[Belief]) -> DataFrame:
@@ -101,30 +100,10 @@ def _version_rows(scored: DataFrame, learnt: Sequence[Belief]) -> DataFrame:
         F.avg(log_loss(F.col("saved_margin"), F.col(LABEL))),
     )
     rows = [
-        (new.version, *result[1:], new.model.coefficients, new.model.intercept, new.stiffness.ravel(), new.learnt_until)
+        (new.version, *result[1:], new.model.coefficients, new.model.intercept, new.stiffness.ravel())
         for new, result in zip(learnt, sorted(results.collect()), strict=True)
     ]
-    return small_table(scored.sparkSession, rows, f"{_VERSIONS}, {_STATE}")
-
-
-def _learn_from(payments: DataFrame, batch_number: int, saved: Model, outputs: OutputFolder) -> None:
-    spark = payments.sparkSession
-    parted, steps = _in_steps(payments)
-    if not steps:
-        return
-    beliefs = [_belief_before(spark, outputs.path("versions"), batch_number, saved)]
-    with CachedBlocks(pack(parted.where(F.col(LABEL).isNotNull()))) as blocks:
-        for part, (last_day, n_labelled) in enumerate(steps):
-            beliefs.append(beliefs[-1].updated(blocks, part, last_day, n_labelled))
-
-    scored = with_margin_of(parted, [belief.model for belief in beliefs[:-1]], F.col(PART))
-    version = (F.col(MODEL_NO) + beliefs[0].version).cast("bigint").alias("version")
-    narrow = scored.select(*MESSAGE_KEY, version, "time_s", "amount", evaluated_once(MARGIN).alias(MARGIN))
-    run_together(
-        spark,
-        lambda: outputs.write_table(f"adaptive_alerts/batch={batch_number}", narrow.where(is_flagged(F.col(MARGIN)))),
-        lambda: outputs.write_table(f"versions/batch={batch_number}", _version_rows(scored, beliefs[1:])),
-    )
+    return small_table(scored.sparkSession, rows, _VERSIONS)
 
 
 def start_learning(messages: DataFrame, saved: Model, folder: str, interval: str | None = None) -> StreamJob:
@@ -133,13 +112,27 @@ def start_learning(messages: DataFrame, saved: Model, folder: str, interval: str
     Alerts go to `adaptive_alerts` with the version that raised them. The result has one row per new version: its
     weights, and how the version before it and the saved model did on the messages that it then learnt from.
     """
-    outputs = OutputFolder(folder)
-
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows) as payments:
-            _learn_from(payments, batch.number, saved, outputs)
-
-    valid = valid_messages(parse_messages(messages))
-    arriving = valid.select(*MESSAGE_KEY, sent_date(), *FEATURES, LABEL, margin(saved).alias("saved_margin"))
-    query = for_each_batch(arriving, folder, interval, handle)
-    return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path("versions"), _VERSIONS))
+    spark = messages.sparkSession
+    versions = output_log(spark, folder, "versions", _VERSIONS)
+    alerts = output_log(spark, folder, "adaptive_alerts", _ALERTS)
+
+    def store(parted: DataFrame, beliefs: Sequence[Belief], batch: BatchId) -> None:
+        scored = with_margin_of(parted, [belief.model for belief in beliefs[:-1]], F.col(PART))
+        flagged = as_alerts(scored.withColumn(MARGIN, evaluated_once(MARGIN)).where(is_flagged(F.col(MARGIN))))
+        version = (F.col(MODEL_NO) + beliefs[0].version).cast("bigint").alias("version")
+        flagged = flagged.select(*MESSAGE_KEY, version, "time_s", "amount", MARGIN)
+        run_together(
+            spark,
+            lambda: alerts.append(flagged.hint("rebalance"), batch, flagged.isEmpty()),
+            lambda: versions.append(_version_rows(scored, beliefs[1:]).coalesce(1), batch),
+        )
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows) as payments:
+            parted, beliefs = _learn_by_day(payments, versions.read(without=batch), saved)
+            if len(beliefs) > 1:
+                store(parted, beliefs, batch)
+
+    valid = valid_messages(parse_messages(messages, saved.feature_names)).withColumn("saved_margin", margin(saved))
+    arriving = valid.select(*MESSAGE_KEY, sent_date(), *saved.scaler.columns, LABEL, "saved_margin")
+    return StreamJob(for_each_batch(arriving, folder, interval, handle), lambda: versions.read().drop("stiffness"))

@@ -1,86 +1,38 @@
-"""Streams that update rows of a stored table rather than append to it."""
+"""Streams that update rows of a stored table rather than append to it.
 
-from __future__ import annotations
+A batch never reads the table. It stores its own changes, which are folded into the earlier ones when the table is
+read or compacted; see `txnrisk.sources.batch_log`.
+"""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import all_finite, literal_array
+from txnrisk.functions.columns import all_finite
 from txnrisk.model import Model
 from txnrisk.operators.joins import salted_lookup
 from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.operators.scoring import alerts
 from txnrisk.operators.uploads import good_lines, line_run, parse_lines
-from txnrisk.sources.outputs import OutputFolder
+from txnrisk.sources.batch_log import BatchId, BatchLog
 from txnrisk.sources.tables import read_table_at
-from txnrisk.streaming.sinks import Batch, StreamJob, for_each_batch, read_so_far
-from txnrisk.workspace import cached, exists, small_table
-
-BUCKET = "bucket"
-MIN_FILE_BUCKETS = 16
-LINES_PER_BUCKET = 5_000_000
-
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from txnrisk.streaming.sinks import StreamJob, for_each_batch, output_log
+from txnrisk.workspace import cached
 
+# Up to this many ids of a batch go into the scan of the lines, which then skips the row groups without any of them.
+MAX_PUSHED_IDS = 100_000
 
-@dataclass(frozen=True)
-class BucketedTable:
-    """A Parquet table partitioned by `bucket`, of which a batch rewrites only the buckets that it changes.
-
-    Plain Parquet has no MERGE. So the new contents of those buckets are staged first and then copied over them. A
-    batch that is replayed finds its staged rows and only repeats the copy, so nothing is merged twice.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def read(self) -> DataFrame:
-        return read_so_far(self.spark, self.path, self.schema)
-
-    def settle(self, **bucketing: int) -> tuple[int, ...]:
-        """The settings by which rows are bucketed. Those given first are stored and hold for the table's life."""
-        path, schema = f"{self.path}_settings", ", ".join(f"{name} bigint" for name in bucketing)
-        if exists(self.spark, f"{path}/_SUCCESS"):
-            return tuple(self.spark.read.schema(schema).parquet(path).first())
-        settings = small_table(self.spark, [bucketing.values()], schema)
-        settings.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(path)
-        return tuple(bucketing.values())
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("overwrite")
-        writer.options(partitionOverwriteMode=overwrite_mode, **_MARK_SUCCESS).parquet(self.path)
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with these rows, unless it has been started before."""
-        if not exists(self.spark, f"{self.path}/_SUCCESS"):
-            self._write(rows, "static")
-
-    def merge(self, batch: Batch, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that a batch falls in by `combine(their rows, its rows)`, which must empty none."""
-        staging = f"{self.path}_staged"
-        staged = f"{staging}/batch={batch.name}"
-        if not (exists(self.spark, staged) and exists(self.spark, f"{staging}/_SUCCESS")):
-            with cached(batch.rows) as changes:
-                touched = [row[BUCKET] for row in changes.select(BUCKET).distinct().collect()]
-                if not touched:
-                    return
-                stored = self.read().where(F.array_contains(literal_array(touched, "int"), F.col(BUCKET)))
-                writer = combine(stored, changes).withColumn("batch", F.lit(batch.name)).write.partitionBy("batch")
-                writer.options(partitionOverwriteMode="static", **_MARK_SUCCESS).mode("overwrite").parquet(staging)
-        self._write(self.spark.read.schema(self.schema).parquet(staged), "dynamic")
-
-
-_PAYMENT_ALERTS = f"""time_s double, amount double, prior_count bigint, stream_count bigint,
-    first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, {BUCKET} int"""
+_PAYMENT_ALERTS = """time_s double, amount double, prior_count bigint, stream_count bigint,
+    first_sent_at timestamp_ntz, last_sent_at timestamp_ntz"""
+# A row is either an upload, which has no line number, or one of an upload's alerts.
+_FILE_CHANGES = """upload_id bigint, file_name string, uploaded_at timestamp_ntz,
+    line_no bigint, time_s double, amount double"""
+_LINE_ALERT = ("upload_id", "line_no", "time_s", "amount")
 
 
 def _one_row_per_payment(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("time_s", "amount", BUCKET).agg(
+    return sightings.groupBy("time_s", "amount").agg(
         F.sum("prior_count").alias("prior_count"),
         F.sum("stream_count").alias("stream_count"),
         F.min("first_sent_at").alias("first_sent_at"),
@@ -88,90 +40,89 @@ def _one_row_per_payment(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(found: DataFrame, prior: int, sent_at: Column) -> DataFrame:
+    return found.select(
+        "time_s",
+        "amount",
+        F.lit(prior).alias("prior_count"),
+        F.lit(1 - prior).alias("stream_count"),
+        sent_at.alias("first_sent_at"),
+        sent_at.alias("last_sent_at"),
+    )
+
+
+def _payment_log(spark: SparkSession, folder: str) -> BatchLog:
+    return output_log(spark, folder, "payment_alerts", _PAYMENT_ALERTS, fold=_one_row_per_payment)
+
+
+def read_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `start_alert_upsert` keeps in a folder."""
+    return _payment_log(spark, folder).read()
+
+
 def start_alert_upsert(
-    messages: DataFrame,
-    model: Model,
-    prior_alerts: DataFrame,
-    folder: str,
-    bucket_seconds: int = 6 * 3600,
-    n_buckets: int = 1024,
-    interval: str | None = None,
+    messages: DataFrame, model: Model, prior_alerts: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Keep one alert row per payment, known by its time and amount, counting how often and when it was flagged.
+    """Keep one alert row per payment, known by its time and amount, counting how often and when it was flagged."""
+    table = _payment_log(messages.sparkSession, folder)
 
-    Buckets are stretches of payment time, since a batch holds mostly recent payments. The heavier the traffic, the
-    shorter they should be. A table keeps the bucket settings that it was started with.
-    """
-    table = BucketedTable(messages.sparkSession, OutputFolder(folder).path("payment_alerts"), _PAYMENT_ALERTS)
-    bucket_seconds, n_buckets = table.settle(bucket_seconds=bucket_seconds, n_buckets=n_buckets)
-
-    def sightings(found: DataFrame, prior: int, sent_at: Column) -> DataFrame:
-        return found.select(
-            "time_s",
-            "amount",
-            F.pmod(F.floor(F.col("time_s") / bucket_seconds), F.lit(n_buckets)).cast("int").alias(BUCKET),
-            F.lit(prior).alias("prior_count"),
-            F.lit(1 - prior).alias("stream_count"),
-            sent_at.alias("first_sent_at"),
-            sent_at.alias("last_sent_at"),
-        )
-
-    def handle(batch: Batch) -> None:
-        table.merge(batch, lambda stored, new: _one_row_per_payment(stored.unionByName(new)))
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows) as found:
+            table.append(_one_row_per_payment(found), batch, is_empty=not found.count())
 
     known = prior_alerts.where(all_finite(["time_s", "amount"]))
-    table.create(_one_row_per_payment(sightings(known, 1, F.lit(None).cast("timestamp_ntz"))))
+    table.begin_with(_sightings(known, 1, F.lit(None).cast("timestamp_ntz")))
     flagged = alerts(valid_messages(parse_messages(messages, model.feature_names)), model)
-    query = for_each_batch(sightings(flagged, 0, F.col("sent_at")), folder, interval, handle)
-    return StreamJob(query, lambda: table.read().drop(BUCKET))
-
-
-# Besides its alerts, a standing upload has one row without a line number, so that it is known even if it has none.
-_FILE_ALERTS = f"""upload_id bigint, line_no bigint, file_name string, time_s double, amount double,
-    uploaded_at timestamp_ntz, {BUCKET} int"""
-_UPLOAD = ("upload_id", "file_name", "uploaded_at", BUCKET)
+    return StreamJob(for_each_batch(_sightings(flagged, 0, F.col("sent_at")), folder, interval, handle), table.read)
 
 
 def _latest_per_name(uploads: DataFrame) -> DataFrame:
     """The latest upload of each file name, and every upload that has no name."""
     unnamed = F.when(F.col("file_name").isNull(), F.col("upload_id"))
-    latest = F.max(F.struct("uploaded_at", "upload_id")).alias("latest")
-    by_name = uploads.groupBy("file_name", BUCKET, unnamed).agg(latest)
-    return by_name.select("latest.upload_id", "file_name", "latest.uploaded_at", BUCKET)
+    by_name = uploads.groupBy("file_name", unnamed).agg(F.max(F.struct("uploaded_at", "upload_id")).alias("latest"))
+    return by_name.select("latest.upload_id", "file_name", "latest.uploaded_at")
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The uploads that no newer one has replaced, and their alerts, which get the name of their file."""
+    uploads = _latest_per_name(changes.where(F.col("line_no").isNull()))
+    flagged = changes.where(F.col("line_no").isNotNull()).select(*_LINE_ALERT)
+    kept = salted_lookup(flagged, uploads, ["upload_id"], line_run(), "inner")
+    return kept.unionByName(uploads, allowMissingColumns=True)
+
+
+def _file_log(spark: SparkSession, folder: str) -> BatchLog:
+    return output_log(spark, folder, "file_alerts", _FILE_CHANGES, fold=_standing)
+
+
+def read_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that `start_upload_scoring` keeps in a folder."""
+    flagged = _file_log(spark, folder).read().where(F.col("line_no").isNotNull())
+    return flagged.select("upload_id", "line_no", "file_name", "time_s", "amount")
+
+
+def _lines_of(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    ids = uploads.select("upload_id").limit(MAX_PUSHED_IDS + 1).toArrow()["upload_id"].drop_null().to_pylist()
+    if len(ids) > MAX_PUSHED_IDS:
+        return lines.join(uploads, "upload_id", "left_semi")
+    return lines.where(f"upload_id IN ({', '.join(f'{upload_id}L' for upload_id in ids) or 'NULL'})")
 
 
 def start_upload_scoring(
-    uploads: DataFrame,
-    lines_path: str,
-    model: Model,
-    folder: str,
-    n_buckets: int | None = None,
-    interval: str | None = None,
+    uploads: DataFrame, lines_path: str, model: Model, folder: str, interval: str | None = None
 ) -> StreamJob:
     """Score a stream of uploads, keeping for each file name only the alerts of its latest upload.
 
-    An upload's lines must be in the table at `lines_path` by the time it arrives. Those of an upload that is already
-    outdated are never parsed. File names are hashed into `n_buckets`, by default as many as keep a bucket cheap to
-    rewrite at the present number of lines. A table keeps the number that it was started with.
+    An upload's lines must be in the table at `lines_path` by the time it arrives. Ids may arrive in any order.
     """
     spark = uploads.sparkSession
-    table = BucketedTable(spark, OutputFolder(folder).path("file_alerts"), _FILE_ALERTS)
-    all_lines = partial(read_table_at, spark, lines_path, "upload_lines")
-    (n_buckets,) = table.settle(n_buckets=n_buckets or max(MIN_FILE_BUCKETS, all_lines().count() // LINES_PER_BUCKET))
-    is_alert = F.col("line_no").isNotNull()
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        earlier = stored.where(~is_alert).select(*_UPLOAD)
-        standing = _latest_per_name(earlier.unionByName(arrived))
-        kept = salted_lookup(stored.where(is_alert), standing.select("upload_id"), ["upload_id"], line_run(), "inner")
-
-        least, greatest = arrived.agg(F.min("upload_id"), F.max("upload_id")).first()
-        lines = all_lines().where(F.col("upload_id").between(least, greatest))
-        winners = standing.join(earlier.select("upload_id"), "upload_id", "left_anti")
-        added = alerts(good_lines(parse_lines(lines, model.feature_names, winners)), model)
-        return kept.unionByName(added.select(stored.columns)).unionByName(standing, allowMissingColumns=True)
-
-    owner = F.coalesce("file_name", F.col("upload_id").cast("string"))
-    bucketed = uploads.withColumn(BUCKET, F.pmod(F.hash(owner), F.lit(n_buckets)))
-    query = for_each_batch(bucketed, folder, interval, lambda batch: table.merge(batch, combine))
-    return StreamJob(query, lambda: table.read().where(is_alert).drop("uploaded_at", BUCKET))
+    table = _file_log(spark, folder)
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows) as arrived:
+            latest = _latest_per_name(arrived)
+            with cached(_lines_of(latest, read_table_at(spark, lines_path, "upload_lines"))) as lines:
+                flagged = alerts(good_lines(parse_lines(lines, model.feature_names)), model).select(*_LINE_ALERT)
+                table.append(latest.unionByName(flagged, allowMissingColumns=True), batch, arrived.isEmpty())
+
+    return StreamJob(for_each_batch(uploads, folder, interval, handle), lambda: read_file_alerts(spark, folder))

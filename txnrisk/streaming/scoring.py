@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +14,28 @@ from txnrisk.functions.scoring import DEFAULT_THRESHOLD, is_flagged
 from txnrisk.model import STANDARD, Model
 from txnrisk.operators.forest import Forest, with_anomaly_score
 from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, rejected_messages, valid_messages
-from txnrisk.operators.scoring import MARGIN, alerts_and_rejects, with_margin_as_of
+from txnrisk.operators.scoring import MARGIN, alerts_and_rejects, as_alerts, with_margin_as_of
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
-from txnrisk.sources.models import load_model
-from txnrisk.sources.outputs import OutputFolder
+from txnrisk.sources.batch_log import BatchId
+from txnrisk.sources.models import load_model, load_models
 from txnrisk.sources.topic import Topic
-from txnrisk.streaming.sinks import Batch, StreamJob, append_to_table, for_each_batch, read_so_far
+from txnrisk.streaming.console import Console
+from txnrisk.streaming.sinks import StreamJob, append_to_table, for_each_batch, output_log
 from txnrisk.workspace import cached, run_together
 
 FLAGGED_MESSAGES = "flagged_messages"
 QUARANTINE = "quarantine"
+ROWS_PER_FILE = 100_000
 
 _FLAGGED_SCHEMA = "partition_no bigint, msg_offset bigint, time_s double, amount double, prediction double"
+_QUARANTINE_SCHEMA = "partition_no bigint, msg_offset bigint, reason string, bad_feature string, payload binary"
+_VERSIONED_SCHEMA = """partition_no bigint, msg_offset bigint, model_id bigint,
+    time_s double, amount double, margin double"""
+
+
+def _in_few_files(cached_rows: DataFrame, n_rows: int) -> DataFrame:
+    """Without this, each of the many tasks that scored a batch would write a file for its handful of rows."""
+    return cached_rows.coalesce(1 + n_rows // ROWS_PER_FILE)
 
 
 def start_scoring(
@@ -32,33 +44,35 @@ def start_scoring(
     store: AlertStore,
     folder: str,
     threshold: float = DEFAULT_THRESHOLD,
-    console: bool = False,
+    console: Console | None = None,
     interval: str | None = None,
 ) -> StreamJob:
-    """Append flagged payments to the store's "stream" channel, and print them too if `console` is set.
+    """Append flagged payments to the store's "stream" channel, and print them too if a `console` is given.
 
     Messages are parsed once, by the model's feature names. The folder gets the invalid ones as `quarantine`, and
     as the job's result the alerts with their place in the topic.
     """
-    outputs = OutputFolder(folder)
+    spark = messages.sparkSession
     store.create()
-
-    def handle(batch: Batch) -> None:
-        with cached(batch.rows) as notable:
-            flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS)
-            store.deliver(flagged, "stream", batch.name)
+    deliveries = store.stream_log("stream")
+    flagged_messages = output_log(spark, folder, FLAGGED_MESSAGES, _FLAGGED_SCHEMA)
+    quarantine = output_log(spark, folder, QUARANTINE, _QUARANTINE_SCHEMA)
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        with cached(rows) as notable:
+            n_rows, n_rejected = notable.agg(F.count("*"), F.count("reason")).collect()[0]
+            flagged, none_flagged = valid_messages(notable).select(*MESSAGE_KEY, *ALERT_COLUMNS), n_rows == n_rejected
             run_together(
                 notable.sparkSession,
-                lambda: outputs.write_table(f"{FLAGGED_MESSAGES}/batch={batch.name}", flagged),
-                lambda: outputs.write_table(f"{QUARANTINE}/batch={batch.name}", rejected_messages(notable)),
+                lambda: deliveries.append(_in_few_files(to_file_columns(flagged), n_rows), batch, none_flagged),
+                lambda: flagged_messages.append(_in_few_files(flagged, n_rows), batch, none_flagged),
+                lambda: quarantine.append(_in_few_files(rejected_messages(notable), n_rows), batch, not n_rejected),
             )
-            if console:
-                print(f"Batch {batch.number}")
-                to_file_columns(flagged).show(truncate=False)
+            if console and not none_flagged:
+                console.show(_in_few_files(flagged, n_rows), batch)
 
-    parsed = parse_messages(messages, model.feature_names)
-    query = for_each_batch(alerts_and_rejects(parsed, model, threshold), folder, interval, handle)
-    return StreamJob(query, lambda: read_so_far(messages.sparkSession, outputs.path(FLAGGED_MESSAGES), _FLAGGED_SCHEMA))
+    notable = alerts_and_rejects(parse_messages(messages, model.feature_names), model, threshold)
+    return StreamJob(for_each_batch(notable, folder, interval, handle), flagged_messages.read)
 
 
 def score_topic(
@@ -67,12 +81,12 @@ def score_topic(
     models_path: str,
     folder: str,
     threshold: float = DEFAULT_THRESHOLD,
-    console: bool = False,
+    console: Console | None = None,
     interval: str | None = None,
 ) -> StreamJob:
     """Start scoring a topic with the saved standard model, keeping the alert store in the job's own folder."""
-    model = load_model(spark, models_path, STANDARD)
-    return start_scoring(topic.stream(spark), model, AlertStore(spark, folder), folder, threshold, console, interval)
+    model, messages = load_model(spark, models_path, STANDARD), topic.stream(spark, interval)
+    return start_scoring(messages, model, AlertStore(spark, folder), folder, threshold, console, interval)
 
 
 def start_archive(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -85,20 +99,40 @@ def start_quarantine(messages: DataFrame, folder: str, interval: str | None = No
     return append_to_table(rejected_messages(parse_messages(messages)), folder, QUARANTINE, interval)
 
 
+def _alerts_by_version(messages: DataFrame, versions: Sequence[Model], threshold: float) -> DataFrame:
+    """Consecutive versions with the same features score their stretch of time together."""
+    in_order = sorted(versions, key=lambda model: (model.saved_at, model.model_id))
+    eras, found = [list(era) for _, era in groupby(in_order, lambda model: model.feature_names)], []
+    for era, following in zip_longest(eras, eras[1:]):
+        is_over = F.expr(f"sent_at >= TIMESTAMP_NTZ '{following[0].saved_at}'" if following else "false")
+        payments = valid_messages(parse_messages(messages.where(~is_over), era[0].feature_names))
+        scored = with_margin_as_of(payments, era, "sent_at").withColumn(MARGIN, evaluated_once(MARGIN))
+        flagged = as_alerts(scored.where(is_flagged(F.col(MARGIN), threshold)))
+        found.append(flagged.select(*MESSAGE_KEY, "model_id", "time_s", "amount", MARGIN))
+    return reduce(DataFrame.union, found)
+
+
 def start_versioned_scoring(
     messages: DataFrame,
-    versions: Sequence[Model],
+    models_path: str,
     folder: str,
     threshold: float = DEFAULT_THRESHOLD,
     interval: str | None = None,
 ) -> StreamJob:
-    """Append alerts, scoring each message with the version in use when it was sent, so that replays agree."""
-    parsed = parse_messages(messages, versions[0].feature_names)
-    scored = with_margin_as_of(valid_messages(parsed), versions, "sent_at").withColumn(MARGIN, evaluated_once(MARGIN))
-    flagged = scored.where(is_flagged(F.col(MARGIN), threshold))
-    return append_to_table(
-        flagged.select(*MESSAGE_KEY, "model_id", "time_s", "amount", MARGIN), folder, "versioned_alerts", interval
-    )
+    """Append alerts, scoring each message with the standard model in use when it was sent, so that replays agree.
+
+    The store is read again for every batch, so a running stream takes up a new version by itself.
+    """
+    spark = messages.sparkSession
+    load_model(spark, models_path, STANDARD)
+    table = output_log(spark, folder, "versioned_alerts", _VERSIONED_SCHEMA)
+
+    def handle(rows: DataFrame, batch: BatchId) -> None:
+        with cached(_alerts_by_version(rows, load_models(spark, models_path, STANDARD), threshold)) as flagged:
+            n_rows = flagged.count()
+            table.append(_in_few_files(flagged, n_rows), batch, is_empty=not n_rows)
+
+    return StreamJob(for_each_batch(messages, folder, interval, handle), table.read)
 
 
 def start_anomaly_watch(

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from txnrisk.sources.batch_log import BatchId, BatchLog
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.workspace import exists, small_table
 
 SMALL_STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_SETTINGS = Lock()
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,13 +31,9 @@ class StreamJob:
         return self.result()
 
 
-@dataclass(frozen=True)
-class Batch:
-    """A micro-batch. Its `name` is the same when it is replayed, and is never used by any other stream."""
-
-    rows: DataFrame
-    number: int
-    name: str
+def output_log(spark: SparkSession, folder: str, name: str, schema: str, **settings) -> BatchLog:
+    """The Parquet table of that name to which a job's batches append."""
+    return BatchLog(spark, OutputFolder(folder).path(f"{name}/batch="), schema, **settings)
 
 
 def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,13 +48,13 @@ def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamW
 
 
 def for_each_batch(
-    stream: DataFrame, folder: str, interval: str | None, handle: Callable[[Batch], None]
+    stream: DataFrame, folder: str, interval: str | None, handle: Callable[[DataFrame, BatchId], None]
 ) -> StreamingQuery:
     """Pass each micro-batch to a function, which must give the same result if it gets a batch a second time."""
     stream_id: Future[str] = Future()
 
     def named(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, number, f"{stream_id.result()}-{number}"))
+        handle(rows, BatchId(stream_id.result(), number))
 
     query = _writer(stream, folder, interval).foreachBatch(named).start()
     stream_id.set_result(query.id)
@@ -75,16 +68,19 @@ def append_to_table(stream: DataFrame, folder: str, name: str, interval: str | N
     return StreamJob(query, lambda: read_so_far(stream.sparkSession, path, stream.schema))
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its number of state partitions from the session as it starts, and commits each in every batch."""
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, SMALL_STATE_PARTITIONS)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _with_few_state_partitions(stream: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, from which it takes the number of partitions that each batch commits."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def keep_up_to_date(totals: DataFrame, folder: str, name: str, interval: str | None) -> StreamJob:
@@ -94,6 +90,6 @@ def keep_up_to_date(totals: DataFrame, folder: str, name: str, interval: str | N
     def rewrite(rows: DataFrame, _: int) -> None:
         outputs.write_table(name, rows)
 
-    with _few_state_partitions(totals.sparkSession):
-        query = _writer(totals, folder, interval).outputMode("complete").foreachBatch(rewrite).start()
+    writer = _writer(_with_few_state_partitions(totals), folder, interval)
+    query = writer.outputMode("complete").foreachBatch(rewrite).start()
     return StreamJob(query, lambda: read_so_far(totals.sparkSession, outputs.path(name), totals.schema))

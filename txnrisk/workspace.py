@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -23,6 +24,7 @@ MAX_SKETCHES = 16_384
 
 _RUN_NAME = f"txnrisk-{uuid.uuid4().hex}"
 _OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TO_RELEASE: ContextVar[list[DataFrame]] = ContextVar("tables to release")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -41,17 +43,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{_RUN_NAME}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The JVM's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or pattern matches anything, on any file system that Spark can reach."""
-    file_system, location = _hadoop_path(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, for patterns that match few."""
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of every visible, non-empty file at or below a path. Their contents are not read."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path")
+
+
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as one file, replacing an earlier one."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
 def require(spark: SparkSession, what: str, path: str) -> str:
     """The path, if it exists. If not, the error says what should have been there."""
     if not exists(spark, path):
@@ -61,7 +82,7 @@ def require(spark: SparkSession, what: str, path: str) -> str:
 
 def discard_own_folders(spark: SparkSession) -> None:
     """Remove what this process wrote to paths from `new_folder`. DataFrames that read them stop working."""
-    file_system, location = _hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_NAME}")
+    file_system, location = hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_NAME}")
     file_system.delete(location, True)
 
 
@@ -72,6 +93,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _OWN_TABLES[table] = path
+    _TO_RELEASE.get([]).append(table)
     return table
 
 
@@ -79,10 +101,22 @@ def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing will read them again. Other DataFrames are ignored."""
     for table in tables:
         if path := _OWN_TABLES.pop(table, None):
-            file_system, location = _hadoop_path(table.sparkSession, path)
+            file_system, location = hadoop_path(table.sparkSession, path)
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Release the tables that a block or function materializes when it ends. Its results must not read them."""
+    tables: list[DataFrame] = []
+    outer = _TO_RELEASE.set(tables)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        release(*tables)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python tuples. Going through Arrow makes it a local relation that needs no tasks."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -113,6 +147,6 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle; return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
