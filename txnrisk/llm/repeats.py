@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import TxnRiskError
-from txnrisk.llm.frames import document_key, map_batches, settled, text_blocks
+from txnrisk.llm.frames import document_key, join_totals, map_batches, settled, text_blocks
 from txnrisk.llm.phrases import Phrasing, window_hashes
 from txnrisk.llm.texts import TextBlock, covered, expand, offsets_of, runs, span_hashes
 from txnrisk.operators.arrays import to_lists
@@ -71,7 +71,7 @@ def _rerank(suffixes: DataFrame, *by: str) -> DataFrame:
     Counting before the shuffle, and joining back, lets Spark split a class that holds much of the corpus.
     """
     classes = suffixes.groupBy(*by).agg(F.min(F.col("origin") + F.col("phrase")).alias("rank"), F.count("*").alias("n"))
-    return settled(suffixes.join(classes.where("n > 1"), list(by)).select("origin", "phrase", "reach", "rank"))
+    return settled(join_totals(suffixes, classes.where("n > 1"), *by).select("origin", "phrase", "reach", "rank"))
 
 
 def _double(tied: DataFrame, length: int) -> DataFrame:
