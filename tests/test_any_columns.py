@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests import by_hand, samples
+from tests import by_hand
 from tests.running import read_csv, run
 from txnrisk.model import BALANCED
 from txnrisk.operators import datasets

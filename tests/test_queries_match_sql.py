@@ -6,7 +6,6 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.running import outcomes, small_units_of_work
-from txnrisk.errors import NotEnoughDataError
 from txnrisk.queries.catalog import all_queries
 
 QUERIES = all_queries()
