@@ -25,7 +25,19 @@ def texts() -> list[str]:
         text = "{" + ", ".join(members) + "}"
         at = draw.randrange(len(text) + 1)
         made.append(draw.choice([text, text, text, text[:at], text[:at] + draw.choice('{}[]",: \\\t') + text[at:]]))
-    return made
+    return made + list(oversized_texts())
+
+
+def oversized_texts():
+    """Objects beyond the default limits of Spark's parser, whole and damaged."""
+    key, fraction = "k" * 60_000, "0." + "1" * 1200
+    arrays, objects = "[" * 1100 + '"]"' + "]" * 1100, '{"a":' * 1100 + "1" + "}" * 1100
+    members = [f'"{key}": {value}' for value in ("1", "null", '"k"', f'1, "{key}": [2], "": true', "01")]
+    members += [f'"{key}{end}": 1' for end in ('\\"', "\\u00e9", "\\q", "\t")]
+    values = [arrays, objects, fraction, "7" * 1200, f'{{"{key}": 1}}', f'"{key}"']
+    values += [arrays[:-1] + "}", objects[:-1], "0" + fraction, f'["{key}": 1]', f'"{key}": 1']
+    for member in members + [f'"{name}": {value}' for name in "bx" for value in values]:
+        yield from (f'{{"a": 4, {member}}}', f'{{{member}, "a": 4}}', f'{{"a": 4, {member}')
 
 
 def decoded(text: str) -> dict | None:
@@ -72,11 +84,11 @@ def test_doubles_survive_encoding_exactly(spark):
     assert [json.loads(row[0]) for row in payloads] == [{"Amount": value} for value in values]
 
 
-def test_the_stated_limits_of_the_parser(spark):
+def test_long_keys_deep_values_and_long_numbers_do_not_matter(spark):
     def messages(key_length: int, depth: int, digits: int) -> list[str]:
         extras = f'"{"k" * key_length}": 1', f'"x": {"[" * depth}{"]" * depth}', f'"x": 0.{"1" * digits}'
-        return [f'{{"a": 4, {extra}}}' for extra in extras]
+        return [f'{{"a": 4, {extra}{more}}}' for extra in extras for more in ("", ', "y": {}')]
 
-    texts = messages(50_000, 990, 990) + messages(60_000, 1100, 1200)
+    texts = messages(50_000, 990, 990) + messages(60_000, 1100, 1200) + messages(1_000_000, 100_000, 100_000)
     found = [numbers for _, numbers in apply(spark, lambda text: json_text.object_numbers(text, ["a"]), texts)]
-    assert found == [[4.0]] * 3 + [None] * 3
+    assert found == [[4.0]] * len(texts)

@@ -4,8 +4,8 @@
 number from a bare one once both are strings, and keeps the earlier value of a repeated key if the later one has
 the wrong type. An ordinary message is parsed once. Only the unusual ones pay for closing those gaps.
 
-Spark's parser has limits that no option lifts: keys of 50,000 characters, numbers of 1,000 digits and nesting of
-about 1,000 levels. A text beyond them counts as no object, so its message is set aside with its bytes.
+Size never makes a text invalid. Options lift the parser's limits on digits and on the nesting that it reads. No option
+lifts those on the length of keys and on the nesting that it returns as text, so long texts are rewritten to suit them.
 """
 
 from __future__ import annotations
@@ -16,13 +16,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_NO_LIMIT = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
 _UNPARSED = "_unparsed"
+# A shorter key or text cannot reach any limit of the parser.
+_LONG = 1500
 
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the opening quote of the next string that is not a key, then the rest of that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 _STRING_MARK = "s"
+_LONG_KEY = rf'"(?=(?:[^"\\]|\\.){{{_LONG}}}+){_STRING_REST}\s*+:'
+# Everything up to the opening quote of the next long key, then the rest of that key.
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY})"{_STRING_REST})*+")({_STRING_REST})'
+_KEY_MARK = "k"
+# All that lies between two brackets, or one bracket. Those within strings do not count.
+_RUN_OR_BRACKET = rf'(?:[^"\[\]{{}}]++|"{_STRING_REST})++|.'
 # Spellings of infinity that Spark's parser accepts besides Infinity and -Infinity.
 _OTHER_INFINITIES = r"INF|\+Infinity"
 # A plain decimal value right after a key. A quote that follows a letter or digit can only be a closing quote.
@@ -40,15 +54,33 @@ def encode_object(fields: Mapping[str, str]) -> Column:
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"}).cast("binary")
 
 
+def _long_keys_as_values(text: Column) -> Column:
+    """Move each long key into a marked string value just before its member. This changes no text's validity."""
+    moved = F.regexp_replace(text, _NEXT_LONG_KEY, f'$1":"{_KEY_MARK}$2,""')
+    return F.when(F.octet_length(text) < _LONG, text).otherwise(moved)
+
+
+def _without_nested_content(text: Column) -> Column:
+    """A valid object with its arrays and inner objects emptied."""
+
+    def add(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        kept = F.when(F.least(so_far["depth"], depth) > 1, so_far["kept"]).otherwise(F.concat(so_far["kept"], piece))
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_RUN_OR_BRACKET), 0)
+    return F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS kept)"), add)["kept"]
+
+
 def is_one_object(text: Column) -> Column:
     """Whether the text is one whole JSON object with nothing after it.
 
     Inside brackets only "]" can follow a sole element, and inside braces "]" cannot follow at all. So a text that
     parses in both places ends with its first value.
     """
-    element = f"struct<{_UNPARSED}: string>"
-    in_brackets = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{element}>", _OPTIONS)
-    in_braces = F.from_json(F.concat(F.lit('{"":'), text, F.lit("}")), f"map<string, {element}>", _OPTIONS)
+    element, readable = f"struct<{_UNPARSED}: string>", _long_keys_as_values(text)
+    in_brackets = F.from_json(F.concat(F.lit("["), readable, F.lit("]")), f"array<{element}>", _OPTIONS)
+    in_braces = F.from_json(F.concat(F.lit('{"":'), readable, F.lit("}")), f"map<string, {element}>", _OPTIONS)
     outside_strings = F.regexp_replace(text, f'"{_STRING_REST}', "")
     return (F.size(in_brackets) == 1) & in_braces[""].isNotNull() & ~outside_strings.rlike(_OTHER_INFINITIES)
 
@@ -58,6 +90,12 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
 
 
+def _marked(text: Column) -> Column:
+    """A valid object, prepared so that the parser can return each of its values as marked text."""
+    within_limits = _let(_mark_strings(_without_nested_content(text)), _long_keys_as_values)
+    return F.when(F.octet_length(text) < _LONG, _mark_strings(text)).otherwise(within_limits)
+
+
 def _type_of(marked_value: Column) -> Column:
     first = F.left(marked_value, F.lit(1))
     return (
@@ -98,7 +136,7 @@ def object_numbers(text: Column, keys: Sequence[str]) -> Column:
         text.startswith("{") & ends_at_first_brace & ~text.contains("I"),
         _let(parse(text, "double"), lambda record: F.when(record[_UNPARSED].isNull(), values(record))),
     )
-    unusual = F.when(is_one_object(text), F.transform(_let(parse(_mark_strings(text), "string"), values), _number_of))
+    unusual = F.when(is_one_object(text), F.transform(_let(parse(_marked(text), "string"), values), _number_of))
     return F.coalesce(ordinary, unusual)
 
 
@@ -120,8 +158,17 @@ def member_types(text: Column) -> Column:
             ),
         )
 
+    def with_long_keys(entries: Column) -> Column:
+        def restored(entry: Column, place: Column) -> Column:
+            before = F.get(entries, place - 1)["value"]
+            key = F.when(before.startswith(_KEY_MARK), F.substr(before, F.lit(2))).otherwise(entry["key"])
+            return F.struct(key.alias("key"), entry["value"].alias("value"))
+
+        members = F.transform(entries, restored)
+        return F.filter(members, lambda member: ~member["value"].startswith(_KEY_MARK).eqNullSafe(True))
+
     def last_first(members: Column) -> Column:
-        return F.struct(F.reverse(F.map_keys(members)).alias("keys"), F.reverse(F.map_values(members)).alias("values"))
+        return F.struct(F.reverse(members["key"]).alias("keys"), F.reverse(members["value"]).alias("values"))
 
-    parsed = F.from_json(_mark_strings(text), "map<string, string>", _OPTIONS)
-    return F.when(is_one_object(text), _let(_let(parsed, last_first), last_types))
+    entries = F.map_entries(F.from_json(_marked(text), "map<string, string>", _OPTIONS))
+    return F.when(is_one_object(text), _let(_let(_let(entries, with_long_keys), last_first), last_types))
