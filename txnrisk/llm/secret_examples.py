@@ -17,12 +17,26 @@ _SECRET_NAMES = """
     password passwd pwd passphrase secret token api_key apikey api-key auth_token access_key private_key client_secret
     db_pass credentials auth
 """.split()
-_KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "hf_")
+_KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "hf_", "npm_", "AIza")
+_SCHEMES = ("https", "ftp", "postgresql", "mysql", "redis")
+_PASSWORD_MARKS = "!#$%&*~"
 _SECRET_LEADS = ("Authorization: Bearer ", "Bearer ", "Authorization: Basic ", "--password ", "--token ")
 _SECRET_PHRASES = ("the password is ", "my key is ", "the secret is ", "with token ", "password ")
 _PLAIN_NAMES = "name user host port path version timeout max_tokens key_length title id mode Note".split()
 _PLAIN_WORDS = "meadow winter station copper lantern quietly harbour seventeen internationalisation".split()
-_ASSIGNMENTS = (('{} = "', '"'), ("{}='", "'"), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = ", ""))
+# What comes before and after a named value in code, settings, JSON, XML, connection strings and query strings.
+_ASSIGNMENTS = (
+    ('{} = "', '"'),
+    ("{}='", "'"),
+    ("{} = ", ""),
+    ("{}=", ""),
+    ("{}: ", ""),
+    ('"{}": "', '",'),
+    ("'{}' => '", "',"),
+    ("<{}>", "</{}>"),
+    (";{}=", ";"),
+    ("&{}=", ""),
+)
 
 
 def _draw(random: Random, alphabet: str, *lengths: int) -> str:
@@ -48,13 +62,24 @@ def _key(random: Random) -> str:
 def _password(random: Random, word: str) -> str:
     """A credential that only its surroundings give away."""
     chosen = random.choice([word, word.capitalize()]) + _draw(random, string.digits, 1, 2, 4)
-    return random.choice([chosen, _draw(random, _ALPHANUMERIC, 8, 10, 12, 16, 20)])
+    plain = random.choice([chosen, _draw(random, _ALPHANUMERIC, 8, 10, 12, 16, 20)])
+    at = random.randrange(2, len(plain))
+    return plain[:at] + random.choice(_PASSWORD_MARKS) + plain[at:] if random.random() < 0.25 else plain
 
 
 def _assigned(random: Random, names: Sequence[str]) -> tuple[str, str]:
     before, after = random.choice(_ASSIGNMENTS)
     name = random.choice(names)
-    return before.format(name.upper() if random.random() < 0.3 else name), after
+    name = name.upper() if random.random() < 0.3 else name
+    return before.format(name), after.format(name)
+
+
+def _login(random: Random, word: str) -> tuple[str, str, str]:
+    """A password that follows its user's name, in an address or on a command line."""
+    user, host = random.choices(_PLAIN_WORDS, k=2)
+    in_address = f"{random.choice(_SCHEMES)}://{user}:", f"@{host}.example.com/{word}"
+    before, after = random.choice([in_address, in_address, (f"-u {user}:", "")])
+    return before, _password(random, word), after
 
 
 def _secret(random: Random, word: str) -> tuple[str, str, str]:
@@ -62,7 +87,15 @@ def _secret(random: Random, word: str) -> tuple[str, str, str]:
     value = _key(random) if random.random() < 0.6 else _password(random, word)
     before, after = _assigned(random, _SECRET_NAMES)
     lead, stop = random.choice(_SECRET_LEADS + _SECRET_PHRASES), random.choice(["", "", ".", ","])
-    return random.choice([(before, value, after)] * 2 + [(lead, value, stop), ("", _key(random), stop)])
+    forms = [(before, value, after), (lead, value, stop), ("", _key(random), stop), _login(random, word)]
+    return random.choices(forms, weights=[5, 2, 2, 1])[0]
+
+
+def _stand_in(random: Random, first: str, second: str) -> str:
+    """Code that names a credential but only says where to get it."""
+    name = f"{first}_{second}"
+    source = random.choice([f"${{{name.upper()}}}", f"<{first}-{second}>", f"{name}()", f"{first}.{second}", "None"])
+    return random.choice(_SECRET_NAMES) + random.choice([" = ", "=", ": "]) + source
 
 
 def _look_alike(random: Random, words: Sequence[str]) -> str:
@@ -81,6 +114,8 @@ def _look_alike(random: Random, words: Sequence[str]) -> str:
             f"{first}-{second}-{digits(4)}",
             f"{first}.{digits(2)}@{second}{digits(1)}.example.com",
             f"https://www.{first}.example.org/{second}/{digits(4)}/{third}.html",
+            f"{random.choice(_SCHEMES)}://{first}:{digits(2, 4)}/{second}",
+            f"mailto:{first}{digits(0, 2)}@{second}.example.com",
             f"/{first}/{second.capitalize()}{digits(1)}/{third}.txt",
             f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}",
             f"{digits(4)}-{digits(2)}-{digits(2)}T{digits(2)}:{digits(2)}Z",
@@ -92,7 +127,7 @@ def _look_alike(random: Random, words: Sequence[str]) -> str:
     )
     before, after = _assigned(random, _PLAIN_NAMES)
     mention = random.choice([*_SECRET_PHRASES, f"{random.choice(_SECRET_NAMES)} "]) + first
-    return random.choice([value, value, before + value + after, mention])
+    return random.choice([value, value, before + value + after, mention, _stand_in(random, first, second)])
 
 
 def plant_examples(passages: Sequence[str], n_examples: int, seed: int) -> list[Example]:

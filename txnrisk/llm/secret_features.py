@@ -17,8 +17,8 @@ from txnrisk.llm.texts import IS_WORD_BYTE, TextBlock, eight_bytes_at, locate, o
 # keys, and names of things that only look like credentials.
 CUE_WORDS = """
     password passwd pwd pass passphrase secret token key apikey auth authorization bearer basic credential private is
-    akia ghp gho glpat sk xoxb xoxp hf live
-    id uuid commit sha md5 checksum version name user host port path http https www com org
+    akia ghp gho glpat sk xoxb xoxp hf npm live
+    id uuid commit sha md5 checksum version name user host port path http https mailto www com org
 """.split()
 
 _LOWER, _UPPER, _DIGIT, _FOREIGN = 1, 2, 4, 8
