@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import MissingInputError, TxnRiskError
 from txnrisk.model import Model, Penalty, Scaler
+from txnrisk.sources.appending import append_files, claimed_number
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.tables import SCHEMAS
 from txnrisk.workspace import exists, require, small_table
@@ -68,12 +69,13 @@ def save_model(spark: SparkSession, model: Model, path: str, trainer: str) -> No
     """Put a model in use by adding it to the store under the next version.
 
     The save is one new file, which appears whole or not at all. Nothing is removed: the other trainer's models stay
-    in use, and replaced versions remain for scoring older messages.
+    in use, and replaced versions remain for scoring older messages. Saves at the same time get different versions.
     """
     latest = read_store(spark, path).agg(F.max("model_id")).first()[0] if exists(spark, path) else 0
-    version, now = (latest or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
-    row = (version, trainer, now, *astuple(model.scaler), model.coefficients, model.intercept, asdict(model.penalty))
-    small_table(spark, [row], SCHEMAS["saved_models"]).coalesce(1).write.mode("append").parquet(path)
+    weights = (*astuple(model.scaler), model.coefficients, model.intercept, asdict(model.penalty))
+    with claimed_number(spark, f"{path.rstrip('/')}/_versions", (latest or 0) + 1) as version:
+        row = (version, trainer, datetime.now(UTC).replace(tzinfo=None), *weights)
+        append_files(small_table(spark, [row], SCHEMAS["saved_models"]).coalesce(1), path)
 
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:

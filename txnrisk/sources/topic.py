@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.sources.appending import append_files
 from txnrisk.sources.tables import SCHEMAS, read_table_at
 from txnrisk.workspace import list_files, require
 
@@ -106,12 +107,13 @@ class FolderTopic:
 
         The partitions start at a random 62-bit number, so a publisher need not read the topic or know of the others.
         """
-        messages.selectExpr(
+        placed = messages.selectExpr(
             f"spark_partition_id() + {secrets.randbits(62)}L AS partition_no",
             "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS msg_offset",
             f"{_as_utc('current_timestamp()')} AS sent_at",
             "payload",
-        ).write.mode("append").parquet(self.path)
+        )
+        append_files(placed, self.path)
 
 
 Topic = KafkaTopic | FolderTopic
