@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import os
-import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -18,6 +16,7 @@ from txnrisk.operators.history import scorable
 from txnrisk.plans import alerts, datasets, ingest, report, training
 from txnrisk.queries.catalog import all_queries
 from txnrisk.schema import DEFAULT_SEED
+from txnrisk.session import run_job
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_history
 from txnrisk.sources.forests import load_forest
@@ -28,7 +27,6 @@ from txnrisk.sources.tables import table_path
 from txnrisk.sources.topic import stream_table, topic_at
 from txnrisk.streaming import learning, merging, monitors, scoring
 from txnrisk.streaming.console import Console
-from txnrisk.workspace import discard_own_folders
 
 _WATCHERS = {
     "traffic": monitors.start_hourly_traffic,
@@ -269,22 +267,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _new_session(name: str) -> SparkSession:
-    """Python workers talk over Unix sockets, since a loopback TCP connection that is full both ways can stall."""
-    builder = SparkSession.builder.appName(f"txnrisk {name}")
-    return builder.config("spark.python.unix.domain.socket.enabled", os.name == "posix").getOrCreate()
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status. The master and other settings are left to `spark-submit`."""
+    """Run one command and return its exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
-    spark = SparkSession.getActiveSession() or _new_session(command.__name__)
-    try:
-        command(spark, **options)
-    except TxnRiskError as error:
-        print(error, file=sys.stderr)
-        return 1
-    finally:
-        discard_own_folders(spark)
-    return 0
+    return run_job(command.__name__, lambda spark: command(spark, **options))

@@ -53,7 +53,6 @@ def start_scoring(
     as the job's result the alerts with their place in the topic.
     """
     spark = messages.sparkSession
-    store.create()
     deliveries = store.stream_log("stream")
     flagged_messages = output_log(spark, folder, FLAGGED_MESSAGES, _FLAGGED_SCHEMA)
     quarantine = output_log(spark, folder, QUARANTINE, _QUARANTINE_SCHEMA)
@@ -71,7 +70,8 @@ def start_scoring(
             if console and not none_flagged:
                 console.show(_in_few_files(flagged, n_rows), batch)
 
-    notable = alerts_and_rejects(parse_messages(messages, model.feature_names), model, threshold)
+    parsed, _ = run_together(spark, lambda: parse_messages(messages, model.feature_names), store.create)
+    notable = alerts_and_rejects(parsed, model, threshold)
     return StreamJob(for_each_batch(notable, folder, interval, handle), flagged_messages.read)
 
 
@@ -85,7 +85,9 @@ def score_topic(
     interval: str | None = None,
 ) -> StreamJob:
     """Start scoring a topic with the saved standard model, keeping the alert store in the job's own folder."""
-    model, messages = load_model(spark, models_path, STANDARD), topic.stream(spark, interval)
+    model, messages = run_together(
+        spark, lambda: load_model(spark, models_path, STANDARD), lambda: topic.stream(spark, interval)
+    )
     return start_scoring(messages, model, AlertStore(spark, folder), folder, threshold, console, interval)
 
 
