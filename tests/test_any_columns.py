@@ -1,6 +1,7 @@
 """Training, reporting and scoring with other features than the usual thirty. All files are made up."""
 
 import csv
+import json
 from collections import defaultdict
 
 import numpy as np
@@ -9,13 +10,26 @@ import pytest
 
 from tests import by_hand
 from tests.running import read_csv, run
-from txnrisk.model import BALANCED
+from txnrisk.model import BALANCED, STANDARD, Model, Penalty, Scaler
 from txnrisk.operators import datasets
+from txnrisk.operators.messages import parse_messages
 from txnrisk.plans.datasets import train_datasets
 from txnrisk.queries.training import train_any_columns
 from txnrisk.schema import FEATURE_NAMES, column_of, feature_names_in
-from txnrisk.sources.models import load_model
+from txnrisk.sources.models import load_model, save_model
 from txnrisk.sources.tables import table_path
+from txnrisk.workspace import small_table
+
+FEATURE_LISTS = [("score", "Score", "", "fx.rate", "V2"), (*FEATURE_NAMES, "Velocity", "Âge")]
+
+
+def labelled_table(names: tuple[str, ...]) -> tuple[pd.DataFrame, np.ndarray]:
+    """Random payments, whose last feature gives the frauds away, and their labels."""
+    random = np.random.default_rng(1)
+    labels = (random.random(400) < 0.2).astype(int)
+    table = pd.DataFrame(random.normal(size=(400, len(names))), columns=names)
+    table[names[-1]] += 3 * labels
+    return table, labels
 
 
 def test_any_feature_name_has_a_column_of_its_own():
@@ -24,12 +38,18 @@ def test_any_feature_name_has_a_column_of_its_own():
     assert len({column_of(name).lower() for name in names}) == len(names)
 
 
-@pytest.mark.parametrize("names", [("score", "Score", "", "fx.rate", "V2"), (*FEATURE_NAMES, "Velocity", "Âge")])
+@pytest.mark.parametrize("extra", [{}, {"note": {"nested": "Infinity"}}])
+def test_any_feature_name_is_read_from_a_message(spark, extra):
+    names = ("v1", "V1", "class", "", "a`b.c", "_unparsed", "value0")
+    payload = json.dumps({name: place + 0.5 for place, name in enumerate(names)} | {"Class": 1} | extra).encode()
+    row = parse_messages(small_table(spark, [(payload,)], "payload binary"), names).first()
+    assert [row[column_of(name)] for name in names] == [place + 0.5 for place in range(len(names))]
+    assert (row.is_fraud, row.reason) == (1, None)
+
+
+@pytest.mark.parametrize("names", FEATURE_LISTS)
 def test_a_file_with_five_or_thirty_two_features_trains_reports_and_scores(spark, tmp_path, names):
-    random = np.random.default_rng(1)
-    labels = (random.random(400) < 0.2).astype(int)
-    table = pd.DataFrame(random.normal(size=(400, len(names))), columns=names)
-    table[names[-1]] += 3 * labels
+    table, labels = labelled_table(names)
     table.assign(Class=labels).to_csv(tmp_path / "history.csv", index=False)
     models, report = tmp_path / "models", tmp_path / "report"
 
@@ -46,6 +66,30 @@ def test_a_file_with_five_or_thirty_two_features_trains_reports_and_scores(spark
     assert sorted(pd.read_parquet(tmp_path / "out" / "flagged_lines").line_no) == list(np.flatnonzero(margins > 0) + 2)
 
 
+@pytest.mark.parametrize("names", FEATURE_LISTS)
+def test_other_features_survive_loading_publishing_retraining_and_stream_scoring(spark, tmp_path, names):
+    table, labels = labelled_table(names)
+    history, upload, models, topic = (tmp_path / name for name in ("history.csv", "upload.csv", "models", "topic"))
+    table.assign(Class=labels)[:300].to_csv(history, index=False)
+    table.assign(Class=labels)[300:].to_csv(upload, index=False)
+    zeros, features = (0.0,) * len(names), {"features-of": models}
+    save_model(spark, Model(Scaler(names, zeros, zeros), zeros, 0.0, Penalty()), str(models), STANDARD)
+
+    assert run("load-files", uploads=upload, output=tmp_path / "loaded", **features) == 0
+    assert feature_names_in(pd.read_parquet(tmp_path / "loaded" / "payments").columns) == names
+    assert run("publish", uploads=upload, topic=topic, output=tmp_path / "published", **features) == 0
+    assert run("quarantine-stream", topic=topic, output=tmp_path / "checked", **features) == 0
+    assert pd.read_parquet(tmp_path / "checked" / "quarantine").empty
+
+    assert run("retrain", history=history, topic=topic, models=models) == 0
+    model = load_model(spark, str(models), STANDARD)
+    assert sorted(model.feature_names) == sorted(names)
+    values = table[list(model.feature_names)].to_numpy()
+    assert model.scaler.stds == pytest.approx(values.std(axis=0, ddof=1))
+    assert run("score-stream", topic=topic, models=models, output=tmp_path / "out") == 0
+    assert 0 < len(read_csv(tmp_path / "out/alerts/channel=stream")) == (by_hand.margins(model, values[300:]) > 0).sum()
+
+
 def datasets_by_hand(data_dir: str) -> dict[int, pd.DataFrame]:
     """The usable rows of each set of columns that holds both classes."""
     found = defaultdict(dict)

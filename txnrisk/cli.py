@@ -15,7 +15,7 @@ from txnrisk.operators.forest import score_and_cut
 from txnrisk.operators.history import scorable
 from txnrisk.plans import alerts, datasets, ingest, report, training
 from txnrisk.queries.catalog import all_queries
-from txnrisk.schema import DEFAULT_SEED
+from txnrisk.schema import DEFAULT_SEED, FEATURE_NAMES
 from txnrisk.session import run_job
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.csv_files import read_history
@@ -50,6 +50,7 @@ _OPTIONS = {
     "trainer": {"required": True, "choices": [STANDARD, BALANCED]},
     "job": {"required": True, "choices": list(_WATCHERS)},
     "name": {"required": True, "choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "features_of": {"help": "folder of models; take its standard model's features (default: the usual 30)"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random choices (default: %(default)s)"},
     "threshold": {"type": float, "default": DEFAULT_THRESHOLD, "help": "flag above this probability (default: 0.5)"},
     "interval": {"help": 'keep running, with a batch every e.g. "1 second" (default: stop when caught up)'},
@@ -69,6 +70,10 @@ def _fail_on_refused_uploads(spark: SparkSession, output: str) -> None:
         raise TxnRiskError("\n".join([f"Refused uploads that lack or repeat a column (all are in {path}):", *lines]))
 
 
+def _feature_names(spark: SparkSession, models: str | None) -> Sequence[str]:
+    return load_model(spark, models, STANDARD).feature_names if models else FEATURE_NAMES
+
+
 def train(spark: SparkSession, history: str, models: str, output: str, seed: int) -> None:
     """Train and save both models, and write the report."""
     training.train_and_report(spark, history, models, output, seed)
@@ -129,9 +134,9 @@ def clean_history(spark: SparkSession, history: str, output: str) -> None:
     ingest.quarantine_history(spark, history, output)
 
 
-def load_files(spark: SparkSession, uploads: str, output: str) -> None:
+def load_files(spark: SparkSession, uploads: str, output: str, features_of: str | None) -> None:
     """Load CSV files into one typed table."""
-    ingest.ingest_uploads(spark, uploads, output)
+    ingest.ingest_uploads(spark, uploads, output, _feature_names(spark, features_of))
     _fail_on_refused_uploads(spark, output)
 
 
@@ -141,9 +146,9 @@ def score_files(spark: SparkSession, uploads: str, models: str, output: str, thr
     _fail_on_refused_uploads(spark, output)
 
 
-def publish(spark: SparkSession, uploads: str, topic: str, output: str) -> None:
+def publish(spark: SparkSession, uploads: str, topic: str, output: str, features_of: str | None) -> None:
     """Publish the payments of CSV files as JSON messages."""
-    ingest.publish_uploads(spark, uploads, topic_at(topic), output)
+    ingest.publish_uploads(spark, uploads, topic_at(topic), output, _feature_names(spark, features_of))
     _fail_on_refused_uploads(spark, output)
 
 
@@ -175,9 +180,12 @@ def archive_stream(spark: SparkSession, topic: str, output: str, interval: str |
     scoring.start_archive(topic_at(topic).stream(spark, interval), output, interval).finish()
 
 
-def quarantine_stream(spark: SparkSession, topic: str, output: str, interval: str | None) -> None:
+def quarantine_stream(
+    spark: SparkSession, topic: str, output: str, interval: str | None, features_of: str | None
+) -> None:
     """Append the messages that cannot be scored to a table, with the reason."""
-    scoring.start_quarantine(topic_at(topic).stream(spark, interval), output, interval).finish()
+    messages = topic_at(topic).stream(spark, interval)
+    scoring.start_quarantine(messages, output, interval, _feature_names(spark, features_of)).finish()
 
 
 def replay_stream(

@@ -48,9 +48,13 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def encode_object(fields: Mapping[str, str]) -> Column:
     """UTF-8 JSON with the given columns under the given keys. Null values are left out."""
-    members = ", ".join(f"`{column}` AS `{key.replace('`', '``')}`" for key, column in fields.items())
+    members = ", ".join(f"`{column}` AS {_quoted(key)}" for key, column in fields.items())
     return F.to_json(F.expr(f"struct({members})"), {"ignoreNullFields": "true"}).cast("binary")
 
 
@@ -121,20 +125,26 @@ def object_numbers(text: Column, keys: Sequence[str]) -> Column:
     """One double for each of the top-level keys; the array is null unless the text is one whole JSON object.
 
     An element is null if its key is absent or null, and not finite if the value is anything but a finite, unquoted
-    number. Of a repeated key the last value holds.
+    number. Of a repeated key the last value holds. Keys may hold any character, and may differ only in case.
     """
+    unparsed = _UNPARSED.ljust(max(map(len, keys)) + 1, "_")
+    places = [f"value{place}" for place in range(len(keys))]
 
     def parse(source: Column, value_type: str) -> Column:
-        schema = ", ".join([*(f"`{key}` {value_type}" for key in keys), f"{_UNPARSED} string"])
-        return F.from_json(source, schema, {**_OPTIONS, "columnNameOfCorruptRecord": _UNPARSED})
+        def record_type(names: Sequence[str]) -> str:
+            fields = "".join(f"{_quoted(name)}: {value_type}, " for name in names)
+            return f"struct<{fields}{unparsed}: string>"
+
+        options = {**_OPTIONS, "columnNameOfCorruptRecord": unparsed}
+        return F.from_json(source, record_type(keys), options).cast(record_type(places))
 
     def values(record: Column) -> Column:
-        return F.array(*(record[key] for key in keys))
+        return F.array(*(record[place] for place in places))
 
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     ordinary = F.when(
         text.startswith("{") & ends_at_first_brace & ~text.contains("I"),
-        _let(parse(text, "double"), lambda record: F.when(record[_UNPARSED].isNull(), values(record))),
+        _let(parse(text, "double"), lambda record: F.when(record[unparsed].isNull(), values(record))),
     )
     unusual = F.when(is_one_object(text), F.transform(_let(parse(_marked(text), "string"), values), _number_of))
     return F.coalesce(ordinary, unusual)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators.history import unusable, usable
 from txnrisk.operators.messages import encode_messages
 from txnrisk.operators.uploads import good_lines, parse_lines, refused_uploads, rejected_lines
-from txnrisk.schema import FEATURE_NAMES, FEATURES, LABEL
+from txnrisk.schema import FEATURE_NAMES, LABEL, column_of
 from txnrisk.sources.csv_files import read_history, read_upload_lines
 from txnrisk.sources.outputs import OutputFolder
 from txnrisk.sources.topic import Topic
@@ -39,11 +39,14 @@ def set_aside(
 
 
 @releasing_tables()
-def ingest_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
+def ingest_uploads(
+    spark: SparkSession, uploads_path: str, folder: str, feature_names: Sequence[str] = FEATURE_NAMES
+) -> DataFrame:
     """Load the good lines of CSV files into one typed `payments` table, replacing an earlier load, and return it."""
     lines = read_upload_lines(spark, uploads_path)
-    payments = set_aside(lines, parse_lines(lines), folder)
-    return OutputFolder(folder).write_table("payments", payments.select(*LINE_KEY, *FEATURES, LABEL))
+    payments = set_aside(lines, parse_lines(lines, feature_names), folder, feature_names)
+    typed = payments.select(*LINE_KEY, *map(column_of, feature_names), LABEL)
+    return OutputFolder(folder).write_table("payments", typed)
 
 
 def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> DataFrame:
@@ -53,10 +56,12 @@ def quarantine_uploads(spark: SparkSession, uploads_path: str, folder: str) -> D
 
 
 @releasing_tables()
-def publish_uploads(spark: SparkSession, uploads_path: str, topic: Topic, folder: str) -> None:
+def publish_uploads(
+    spark: SparkSession, uploads_path: str, topic: Topic, folder: str, feature_names: Sequence[str] = FEATURE_NAMES
+) -> None:
     """Publish each good line as a JSON message that also says which upload and line it came from."""
     lines = read_upload_lines(spark, uploads_path)
-    payments = set_aside(lines, parse_lines(lines), folder)
+    payments = set_aside(lines, parse_lines(lines, feature_names), folder, feature_names)
     topic.publish(encode_messages(payments, carry=LINE_KEY))
 
 

@@ -15,6 +15,7 @@ from txnrisk.model import STANDARD, Model
 from txnrisk.operators.forest import Forest, with_anomaly_score
 from txnrisk.operators.messages import MESSAGE_KEY, parse_messages, rejected_messages, valid_messages
 from txnrisk.operators.scoring import MARGIN, alerts_and_rejects, as_alerts, with_margin_as_of
+from txnrisk.schema import FEATURE_NAMES
 from txnrisk.sources.alert_store import ALERT_COLUMNS, AlertStore, to_file_columns
 from txnrisk.sources.batch_log import BatchId
 from txnrisk.sources.models import load_model, load_models
@@ -96,9 +97,11 @@ def start_archive(messages: DataFrame, folder: str, interval: str | None = None)
     return append_to_table(messages, folder, "txn_messages.parquet", interval)
 
 
-def start_quarantine(messages: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def start_quarantine(
+    messages: DataFrame, folder: str, interval: str | None = None, feature_names: Sequence[str] = FEATURE_NAMES
+) -> StreamJob:
     """Append the messages that cannot be scored to a table, with their reason and their bytes."""
-    return append_to_table(rejected_messages(parse_messages(messages)), folder, QUARANTINE, interval)
+    return append_to_table(rejected_messages(parse_messages(messages, feature_names)), folder, QUARANTINE, interval)
 
 
 def _alerts_by_version(messages: DataFrame, versions: Sequence[Model], threshold: float) -> DataFrame:
