@@ -55,6 +55,15 @@ def test_texts_spliced_from_each_other(spark, length, alphabet):
     assert found(remove_repeats(documents(spark, texts), length)) == list(by_brute_force(texts, length))
 
 
+def test_a_copy_that_is_cut_short_is_also_removed_from_its_original(spark):
+    # The texts and their truncated copies are made up for the test.
+    random = Random(2)
+    texts = ["".join(random.choices("abcdefgh ", k=900)) for _ in range(1000)]
+    texts += [text[: random.randint(400, 800)] for text in texts]
+    results = zip(found(remove_repeats(documents(spark, texts))), by_brute_force(texts, 400), strict=True)
+    assert [doc_id for doc_id, (result, expected) in enumerate(results) if result != expected] == []
+
+
 def test_every_row_is_a_text_of_its_own_whatever_its_id(spark):
     texts = ["repeated row", "repeated row", "same id, shared end", "no id, shared end", "no id at all"]
     result = remove_repeats(documents(spark, texts, ids=[1, 1, 1, None, None]), 8)

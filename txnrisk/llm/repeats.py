@@ -38,6 +38,9 @@ _KEY = "key struct<doc_id: long, text_hash: long>"
 _POSITION_BITS = 38
 # What the doubling found out about a phrase. A witness is the one repeated phrase that stands for all its equals.
 _UNIQUE, _TIED, _REPEATED, _WITNESS = range(4)
+# Mixed into a text's last letter, so that a suffix which ends there never ties with one that goes on. The members of
+# a class then pass the threshold together, and its first position can always be the witness.
+_END_OF_TEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _entries(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -54,9 +57,11 @@ def _parse(batches: Iterator[pa.RecordBatch], phrasing: Phrasing) -> Iterator[di
         starts, ends, marks = phrasing.cut(block)
         counts = block.counts(starts)
         offsets = offsets_of(counts)
+        letters, lasts = span_hashes(block.data, starts, ends + phrasing.context - 1), offsets[1:] - 1
+        letters[lasts] ^= _END_OF_TEXT
         columns = {
-            "letter": span_hashes(block.data, starts, ends + phrasing.context - 1).view(np.int64),
-            "reach": phrasing.reaches(ends, np.repeat(ends[offsets[1:] - 1], counts)).astype(np.int32),
+            "letter": letters.view(np.int64),
+            "reach": phrasing.reaches(ends, np.repeat(ends[lasts], counts)).astype(np.int32),
             "end": (ends - np.repeat(block.starts, counts)).astype(np.int32),
             "mark": marks.astype(np.int32),
         }
