@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -16,6 +17,29 @@ from txnrisk.workspace import small_table
 ITEMS = "item_id long, question string, answer string"
 
 
+def by_brute_force(texts, items):
+    """The pairs of a text and an item that the overlap rule convicts, from a comparison of all pairs."""
+    for doc_id, words in enumerate(map(str.split, texts)):
+        grams = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+        for item_id, *parts in items:
+            question, answer = map(str.split, parts)
+            item = question + answer
+            shared = {at + step for at in range(len(item)) if tuple(item[at : at + 5]) in grams for step in range(5)}
+            in_question = sum(at < len(question) for at in shared)
+            if (
+                len(shared) >= max(len(item) / 2, min(8, len(item)))
+                or in_question >= max(len(question) / 2, 13)
+                or len(shared) - in_question >= max(len(answer) / 2, 13)
+            ):
+                yield doc_id, item_id
+
+
+def leaked_pairs(spark, texts, items):
+    leaks = find_leaks(documents(spark, texts), small_table(spark, items, ITEMS)).collect()
+    assert all(0 < leak.score <= 1 for leak in leaks)
+    return sorted((leak.doc_id, leak.item_id) for leak in leaks)
+
+
 @pytest.mark.parametrize("threshold", [0.01, 0.9, 2.0, 99.0])
 def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypatch, threshold):
     monkeypatch.setattr(wand, "CURSORS_AT_ONCE", 500)
@@ -67,6 +91,29 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, words_per_
     assert (kept.columns, [row["text"] for row in by_id(kept)]) == (docs.columns, clean)
 
 
+def test_every_excerpt_that_overlaps_enough_is_found(spark):
+    # The items are made up for the test. Several begin alike, so that those words add little to a score.
+    random = Random(2)
+    common = prose(random, 16)
+    items = [(number, f"{common} {prose(random, 16)}", prose(random, 14)) for number in range(4)]
+    items += [(4, prose(random, 26), prose(random, 12)), (5, prose(random, 70), ""), (6, prose(random, 6), "")]
+    whole = [f"{question} {answer}".split() for _, question, answer in items]
+    texts = [" ".join(words[start:end]) for words in whole for start, end in combinations(range(len(words) + 1), 2)]
+    assert leaked_pairs(spark, texts, items) == list(by_brute_force(texts, items))
+
+
+@pytest.mark.parametrize("n_alike", [0, 30])
+def test_an_item_scattered_over_a_text_is_found_however_low_it_scores(spark, n_alike):
+    # The items are made up for the test: 32 distinct words each, of which the first 20 are common to all.
+    common = [f"common{at}" for at in range(20)]
+    items = [(n, " ".join(common + [f"own{n}x{at}" for at in range(12)]), "") for n in range(n_alike + 1)]
+    text = (" filler" * 70 + " ").join(" ".join(common[at : at + 5]) for at in range(0, 20, 5))
+    of_common, of_own = (math.log1p((len(items) - n + 0.5) / (n + 0.5)) for n in (len(items), 1))
+    score = pytest.approx(5 * of_common / (20 * of_common + 12 * of_own), abs=1e-6)
+    leaks = find_leaks(documents(spark, [text]), small_table(spark, items, ITEMS))
+    assert sorted(map(tuple, leaks.collect())) == [(0, item_id, score, 20 / 32, 0) for item_id, *_ in items]
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     item = prose(Random(1), 30)
     docs, items = documents(spark, [item, item, "clean", item], ids=[1, 1, 2, None]), [(7, item, None)]

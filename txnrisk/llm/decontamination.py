@@ -1,8 +1,11 @@
-"""Finding test items in training text: BM25 retrieval for every passage, then a check of the words in order.
+"""Finding test items in training text: retrieval by shared runs of words, a check of the overlap, and a BM25 score.
 
-Items are indexed in *pieces* of at most `PIECE_WORDS` words. Passages are twice as long and overlap by half, so a
-piece that a text contains lies whole in one of its passages. A passage retrieves every piece for which it reaches a
-given share of the BM25 score that the piece gives itself.
+A *gram* is a run of `GRAM_WORDS` words. A text retrieves every item with which it shares one. Overlap is made of shared
+grams, so no leak goes unretrieved, however common its words are and wherever in the text they lie.
+
+For scoring, items are indexed in *pieces* of at most `PIECE_WORDS` words. Passages are twice as long and overlap by
+half, so a piece that a text contains lies whole in one of its passages. A leak's score is the greatest share that a
+passage reaches of the BM25 score that a piece of the item gives itself.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.errors import TxnRiskError
 from txnrisk.llm.frames import map_batches, settled, text_blocks
 from txnrisk.llm.texts import TextBlock, covered, expand, folded, gram_hashes, locate, offsets_of, slices_within
 from txnrisk.llm.wand import BlockMaxIndex
@@ -26,7 +28,6 @@ from txnrisk.workspace import release, small_table
 
 PIECE_WORDS = 32
 BM25_K1, BM25_B = 1.2, 0.75
-MIN_SCORE = 0.4
 # A word of an item overlaps a text if they share a run of GRAM_WORDS words around it.
 GRAM_WORDS = 5
 MIN_OVERLAP = 0.5
@@ -36,7 +37,9 @@ MIN_ITEM_WORDS, MIN_PART_WORDS = 8, 13
 WORDS_PER_INDEX = 1_000_000
 
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = _PAIRS_AT_ONCE = 1 << 20
+# A search for high scores skips most of the index, so it comes first. A score below the last threshold rounds to 0.
+_SCORE_THRESHOLDS = (0.4, 0.1, 1e-7)
 
 
 def split_off_answers(items: DataFrame) -> DataFrame:
@@ -51,6 +54,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return TextBlock.of(folded(texts)).words()
 
 
+def _grams(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every gram that lies within one of some texts, the number of that text and the gram's hash."""
+    texts, places = expand(counts)
+    whole = np.flatnonzero(places + GRAM_WORDS <= counts[texts])
+    return texts[whole], gram_hashes(words, GRAM_WORDS)[whole]
+
+
 def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The word hashes of each item, in pieces. A question and answer that can each convict alone share no piece."""
     for batch in batches:
@@ -68,12 +78,18 @@ def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Some items: their words, laid end to end, and the index of their pieces."""
+    """Some items: their words, laid end to end, and the indexes of their grams and of their pieces.
+
+    The items that hold gram g are holders[gram_offsets[g]:gram_offsets[g + 1]].
+    """
 
     item_ids: pa.Array
     words: np.ndarray
     offsets: np.ndarray
     n_question_words: np.ndarray
+    grams: pd.Index
+    gram_offsets: np.ndarray
+    holders: np.ndarray
     item_of_piece: np.ndarray
     vocabulary: pd.Index
     pieces: BlockMaxIndex
@@ -90,32 +106,52 @@ class ItemIndex:
         pieces, terms = np.divmod(cells, len(vocabulary))
         damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths[order][pieces] / mean_length)
         impacts = idf["idf"].to_numpy()[terms] * frequencies * (BM25_K1 + 1) / (frequencies + damping)
+        offsets = offsets_of(lengths)[offsets_of(n_pieces)]
+        holders, hashes = _grams(words.view(np.uint64), np.diff(offsets))
+        hashes, grams = np.unique(hashes, return_inverse=True)
+        grams, holders = np.divmod(np.unique(grams * len(items) + holders), len(items))
         return cls(
             items["item_id"].combine_chunks(),
             words.view(np.uint64),
-            offsets_of(lengths)[offsets_of(n_pieces)],
+            offsets,
             items["n_question_words"].to_numpy(),
+            pd.Index(hashes),
+            offsets_of(np.bincount(grams)),
+            holders,
             expand(n_pieces)[0][order],
             vocabulary,
             BlockMaxIndex.of(terms, pieces, impacts / np.bincount(pieces, impacts)[pieces]),
         )
 
-    def retrieve(self, words: np.ndarray, counts: np.ndarray, min_score: float) -> tuple[np.ndarray, ...]:
-        """Query every passage of some texts. Returns the distinct texts and items found, with their best scores."""
-        terms = self.vocabulary.get_indexer(words.view(np.int64))
-        texts, places = (values[terms >= 0] for values in expand(counts))
+    def retrieve(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct pairs of a text and an item that share a gram, in order and for some texts at a time."""
+        texts, hashes = _grams(words, counts)
+        grams = self.grams.get_indexer(hashes)
+        texts, grams = np.divmod(np.unique((texts * len(self.grams) + grams)[grams >= 0]), len(self.grams))
+        n_holders = self.gram_offsets[grams + 1] - self.gram_offsets[grams]
+        for some in slices_within(np.bincount(texts, n_holders), _PAIRS_AT_ONCE):
+            own = slice(*np.searchsorted(texts, [some.start, some.stop]))
+            hits, steps = expand(n_holders[own])
+            items = self.holders[self.gram_offsets[grams[own]][hits] + steps]
+            yield np.divmod(np.unique(texts[own][hits] * len(self.item_ids) + items), len(self.item_ids))
+
+    def scores(self, words: np.ndarray, counts: np.ndarray, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For ordered pairs of a text and an item, the best score of a passage of the one for a piece of the other."""
+        rows, places = expand(counts)
+        asked = np.flatnonzero(np.isin(rows, texts))
+        terms = self.vocabulary.get_indexer(words[asked].view(np.int64))
+        rows, places = (values[asked[terms >= 0]] for values in (rows, places))
         n_passages = np.maximum(-(-counts // PIECE_WORDS) - 1, 1)
-        own = np.clip(places // PIECE_WORDS - [[0], [1]], 0, n_passages[texts] - 1) + offsets_of(n_passages)[texts]
+        own = np.clip(places // PIECE_WORDS - [[0], [1]], 0, n_passages[rows] - 1) + offsets_of(n_passages)[rows]
         cells = np.sort(own << 32 | terms[terms >= 0], axis=None)
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        nothing = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-        hits = self.pieces.search(cells >> 32, cells & 0xFFFFFFFF, min_score)
-        passages, pieces, scores = map(np.concatenate, zip(nothing, *hits))
-        pairs = expand(n_passages)[0][passages] * len(self.item_ids) + self.item_of_piece[pieces]
-        pairs, places = np.unique(pairs, return_inverse=True)
-        best = np.zeros(len(pairs))
-        np.maximum.at(best, places, np.minimum(scores, 1.0))
-        return *np.divmod(pairs, len(self.item_ids)), best
+        cells, text_of_passage = cells[np.diff(cells, prepend=-1) > 0], expand(n_passages)[0]
+        pairs, best = texts * len(self.item_ids) + items, np.zeros(len(items))
+        for threshold in _SCORE_THRESHOLDS:
+            cells = cells[np.isin(text_of_passage[cells >> 32], texts[best == 0])]
+            for passages, pieces, scores in self.pieces.search(cells >> 32, cells & 0xFFFFFFFF, threshold):
+                hits, at = locate(pairs, text_of_passage[passages] * len(self.item_ids) + self.item_of_piece[pieces])
+                np.maximum.at(best, at, np.minimum(scores[hits], 1.0))
+        return best
 
     def overlaps(self, words: np.ndarray, counts: np.ndarray, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For pairs of a text and an item, how many words of the question and of the answer overlap the whole text."""
@@ -134,26 +170,22 @@ class ItemIndex:
         return found
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], index: ItemIndex, min_score: float, min_overlap: float
-) -> Iterator[dict]:
+def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, min_overlap: float) -> Iterator[dict]:
     for rows in text_blocks(batches):
         words, counts = _words(rows.column("text"))
-        texts, items, scores = index.retrieve(words, counts, min_score)
-        if not len(texts):
-            continue
-        found = index.overlaps(words, counts, texts, items)
-        lengths, n_question = index.offsets[items + 1] - index.offsets[items], index.n_question_words[items]
-        shares = found / np.maximum(np.column_stack([n_question, lengths - n_question]), 1)
-        as_whole = found.sum(axis=1) >= np.maximum(min_overlap * lengths, np.minimum(MIN_ITEM_WORDS, lengths))
-        leaks = np.flatnonzero(as_whole | ((shares >= min_overlap) & (found >= MIN_PART_WORDS)).any(axis=1))
-        yield {
-            "doc_id": rows.column("doc_id").take(texts[leaks]),
-            "item_id": index.item_ids.take(items[leaks]),
-            "score": scores[leaks].round(6),
-            "question_overlap": shares[leaks, 0],
-            "answer_overlap": shares[leaks, 1],
-        }
+        for texts, items in index.retrieve(words, counts):
+            found = index.overlaps(words, counts, texts, items)
+            lengths, n_question = index.offsets[items + 1] - index.offsets[items], index.n_question_words[items]
+            shares = found / np.maximum(np.column_stack([n_question, lengths - n_question]), 1)
+            as_whole = found.sum(axis=1) >= np.maximum(min_overlap * lengths, np.minimum(MIN_ITEM_WORDS, lengths))
+            leaks = np.flatnonzero(as_whole | ((shares >= min_overlap) & (found >= MIN_PART_WORDS)).any(axis=1))
+            yield {
+                "doc_id": rows.column("doc_id").take(texts[leaks]),
+                "item_id": index.item_ids.take(items[leaks]),
+                "score": index.scores(words, counts, texts[leaks], items[leaks]).round(6),
+                "question_overlap": shares[leaks, 0],
+                "answer_overlap": shares[leaks, 1],
+            }
 
 
 def _indexes(items: DataFrame, words_per_index: int) -> Iterator[ItemIndex]:
@@ -178,24 +210,18 @@ def _indexes(items: DataFrame, words_per_index: int) -> Iterator[ItemIndex]:
 
 
 def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    min_score: float = MIN_SCORE,
-    min_overlap: float = MIN_OVERLAP,
-    words_per_index: int = WORDS_PER_INDEX,
+    docs: DataFrame, items: DataFrame, *, min_overlap: float = MIN_OVERLAP, words_per_index: int = WORDS_PER_INDEX
 ) -> DataFrame:
     """The `LEAKS` of items (item_id, question, answer) into documents: one row for each row of `docs` and item in it.
 
-    A retrieved item has leaked if at least `min_overlap` of its words, or of those of its question or its answer,
+    An item has leaked if at least `min_overlap` of its words, or of those of its question or its answer,
     overlap the text, and not fewer than `MIN_ITEM_WORDS` or `MIN_PART_WORDS`. Case, punctuation and spacing never
     matter. Null is empty text, and a part without words has the overlap 0. Repeated items count once, and those of
     fewer than `GRAM_WORDS` words are ignored, as any text may hold them by chance. The corpus is not shuffled.
     """
-    if min_score <= 0:
-        raise TxnRiskError("The least score must be above 0.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = [
-        settled(map_batches(texts, partial(_search, index=index, min_score=min_score, min_overlap=min_overlap), LEAKS))
+        settled(map_batches(texts, partial(_search, index=index, min_overlap=min_overlap), LEAKS))
         for index in _indexes(items, words_per_index)
     ]
     return reduce(DataFrame.unionByName, found) if found else small_table(docs.sparkSession, [], LEAKS)
