@@ -5,10 +5,11 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from txnrisk.llm import wand
+from txnrisk.llm import decontamination, wand
 from txnrisk.llm.decontamination import contamination_report, drop_contaminated, find_leaks, split_off_answers
 from txnrisk.llm.queries import benchmark_contamination
 from txnrisk.llm.tables import read_corpus_table
@@ -17,7 +18,7 @@ from txnrisk.workspace import small_table
 ITEMS = "item_id long, question string, answer string"
 
 
-def by_brute_force(texts, items):
+def by_brute_force(texts, items, min_overlap=0.5):
     """The pairs of a text and an item that the overlap rule convicts, from a comparison of all pairs."""
     for doc_id, words in enumerate(map(str.split, texts)):
         grams = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
@@ -27,9 +28,9 @@ def by_brute_force(texts, items):
             shared = {at + step for at in range(len(item)) if tuple(item[at : at + 5]) in grams for step in range(5)}
             in_question = sum(at < len(question) for at in shared)
             if (
-                len(shared) >= max(len(item) / 2, min(8, len(item)))
-                or in_question >= max(len(question) / 2, 13)
-                or len(shared) - in_question >= max(len(answer) / 2, 13)
+                len(shared) >= max(min_overlap * len(item), min(8, len(item)))
+                or in_question >= max(min_overlap * len(question), 13)
+                or len(shared) - in_question >= max(min_overlap * len(answer), 13)
             ):
                 yield doc_id, item_id
 
@@ -114,6 +115,38 @@ def test_an_item_scattered_over_a_text_is_found_however_low_it_scores(spark, n_a
     assert sorted(map(tuple, leaks.collect())) == [(0, item_id, score, 20 / 32, 0) for item_id, *_ in items]
 
 
+def test_an_item_is_retrieved_by_its_bm25_score_and_not_by_any_shared_run(spark):
+    # The items are made up for the test: the same 10 words, then 30 of their own.
+    opening = [f"common{at}" for at in range(10)]
+    items = [opening + [f"own{n}x{at}" for at in range(30)] for n in range(20)]
+    table = small_table(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEMS)
+    (index,) = decontamination._indexes(table, 10**6)
+    texts = [" ".join(words) for words in (opening, items[3][20:25], items[4][:20], items[17])]
+    ((found, places),) = index.retrieve(*decontamination._words(pa.array(texts)))
+    assert list(zip(found, index.item_ids.take(places).to_pylist())) == [(2, 4), (3, 17)]
+
+
+@pytest.mark.parametrize("min_overlap", [0, 0.25, 0.5, 1])
+def test_no_leak_scores_below_the_floor_of_its_item(spark, monkeypatch, min_overlap):
+    # The items are made up for the test, from so few words that runs repeat within them and across them.
+    monkeypatch.setattr(decontamination, "_PAIRS_AT_ONCE", 100)
+    random = Random(3)
+
+    def made_up(n_distinct, n_words):
+        return " ".join(f"w{random.randrange(n_distinct)}" for _ in range(n_words))
+
+    items = [(n, *(made_up(1 + n % 6, random.randrange(least, 40)) for least in (5, 0))) for n in range(40)]
+    texts = []
+    for _, question, answer in items * 8:
+        words = f"{question} {answer}".split()
+        starts = [random.randrange(-4, len(words)) for _ in range(random.randrange(1, 12))]
+        texts.append(" gap ".join(" ".join(words[max(at, 0) : at + random.choice([5, 5, 9, 40])]) for at in starts))
+    (index,) = decontamination._indexes(small_table(spark, items, ITEMS), 10**6, min_overlap)
+    lots = decontamination._search([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], index, min_overlap)
+    found = sorted(pair for lot in lots for pair in zip(lot["doc_id"].to_pylist(), lot["item_id"].to_pylist()))
+    assert found and found == list(by_brute_force(texts, items, min_overlap))
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     item = prose(Random(1), 30)
     docs, items = documents(spark, [item, item, "clean", item], ids=[1, 1, 2, None]), [(7, item, None)]
