@@ -5,7 +5,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from txnrisk.llm.chat import END, START, rotate_perspectives
 from txnrisk.llm.queries import chat_perspectives
 from txnrisk.llm.tables import SCHEMAS, read_corpus_table
-from txnrisk.workspace import small_table
+from txnrisk.workspace import cached, small_table
 
 # All chat turns in this file are made up for the tests.
 TURNS = [(1, 2, "bo", "Hi 😀"), (1, 0, "system", "Be brief."), (1, 1, "al", "Hello")]
@@ -46,9 +46,9 @@ def test_a_long_dialogue_comes_in_bounded_parts_that_join_up(spark):
     random = Random(1)
     turns = TURNS + [(2, number**2, random.choice("abc"), prose(random, 8)) for number in range(600)]
     turns += [(3, 0, "a", "very long " * 50_000), (3, 1, "b", "short")]
-    result = rotated(spark, turns + turns[::7], part_chars=2000).cache()
-    assert views(result) == rendered_by_hand(turns)
-    assert max(row.n_messages for row in result.collect()) < 50
+    with cached(rotated(spark, turns + turns[::7], part_chars=2000)) as result:
+        assert views(result) == rendered_by_hand(turns)
+        assert max(row.n_messages for row in result.collect()) < 50
 
 
 def test_nulls_ties_repeats_and_forged_markers(spark):
