@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from txnrisk.llm.tables import SCHEMAS
+from txnrisk.llm.wand import BlockMaxIndex
 from txnrisk.workspace import materialize, small_table
 
 # The credential is made up for the test.
@@ -64,3 +65,17 @@ def test_the_command_line_writes_the_mix_in_training_order(spark, planted, tmp_p
 def test_the_command_line_names_a_missing_table(spark, tmp_path, capsys):
     assert corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "no documents table" in capsys.readouterr().err
+
+
+def test_decontamination_drops_only_what_bm25_retrieves(spark, tmp_path, monkeypatch):
+    random = Random(1)
+    item = prose(random, 30)
+    folder = write_tables(spark, tmp_path, benchmark=[(0, item)])
+    docs = small_table(spark, [(0, f"{prose(random, 99)} {item}"), (1, prose(random, 99))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.decontaminate(spark, docs, folder).collect()] == [1]
+
+    def with_faint_impacts(terms, entries, impacts, build=BlockMaxIndex.of):
+        return build(terms, entries, impacts / 1e6)
+
+    monkeypatch.setattr(BlockMaxIndex, "of", with_faint_impacts)
+    assert corpus_pipeline.decontaminate(spark, docs, folder).count() == 2
