@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -54,6 +55,41 @@ def test_block_max_wand_retrieves_exactly_what_scoring_everything_does(monkeypat
     assert all(score == pytest.approx(scores[query, entry]) for query, entry, score in found)
 
 
+@pytest.mark.parametrize(("asked", "expected"), [([0, 1], []), ([0, 1, 2], [5000, 7000])])
+def test_the_lists_of_weak_terms_are_skipped_up_to_the_pivot(asked, expected):
+    read = set()
+
+    class Watched(np.ndarray):
+        def __getitem__(self, blocks):
+            read.update(blocks.tolist())
+            return np.asarray(self)[blocks]
+
+    impacts = np.zeros((3, 8000))
+    impacts[:2], impacts[2, [5000, 7000]] = 0.25, 0.5
+    index = wand.BlockMaxIndex.of(*np.nonzero(impacts), impacts[impacts > 0])
+    hits = replace(index, maxima=index.maxima.view(Watched)).search(np.zeros(len(asked), int), np.array(asked), 1.0)
+    assert [entry for _, entries, _ in hits for entry in entries] == expected
+    assert 3 * len(expected) <= len(read) <= 10 * len(expected)
+
+
+def test_retrieval_weighs_runs_by_the_whole_benchmark_however_it_is_divided(spark):
+    # The items are made up for the test: of unequal lengths, and in groups that begin alike.
+    openings = [[f"common{n % 7}x{at}" for at in range(10)] for n in range(30)]
+    items = [opening + [f"own{n}x{at}" for at in range(10 + n)] for n, opening in enumerate(openings)]
+    table = small_table(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEMS)
+
+    def scores_of_whole_items(words_per_index):
+        return {
+            index.item_ids[place].as_py(): score
+            for index in decontamination._indexes(table, words_per_index)
+            for _, places, scores in index.items.search(*np.nonzero(np.ones((1, len(index.grams)))), 1.0)
+            for place, score in zip(places, scores)
+        }
+
+    undivided = scores_of_whole_items(10**6)
+    assert len(undivided) == len(items) and scores_of_whole_items(400) == pytest.approx(undivided)
+
+
 def test_the_score_is_the_share_of_an_items_own_bm25_score(spark):
     items = [prose(Random(number), 20 + number).split() for number in range(9)]
     in_items, mean = Counter(word for item in items for word in set(item)), np.mean(list(map(len, items)))
