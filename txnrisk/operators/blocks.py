@@ -30,6 +30,8 @@ THINNED_TASKS = 8
 
 # Few enough rows for the work on them to stay in the processor's cache.
 _ROWS_PER_MEASURE = 3000
+# Enough for a block to be worth its overhead in every pass.
+_BYTES_PER_JOIN = 1 << 20
 _TOTALS = "key bigint, total binary"
 
 # Given a block's part, features and labels, a measure yields arrays to be added up under whole-number keys.
@@ -67,10 +69,21 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
 
 
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    by_part = defaultdict(list)
+    """Small matrices joined part by part, and handed on whenever `_BYTES_PER_JOIN` have piled up."""
+    by_part, n_bytes = defaultdict(list), 0
+
+    def hand_on() -> Iterator[tuple[int, np.ndarray]]:
+        while by_part:
+            part, matrices = by_part.popitem()
+            yield part, np.concatenate(matrices)
+
     for part, matrix in unpacked(batches):
         by_part[part].append(matrix)
-    return ((part, np.concatenate(matrices)) for part, matrices in by_part.items())
+        n_bytes += matrix.nbytes
+        if n_bytes >= _BYTES_PER_JOIN:
+            yield from hand_on()
+            n_bytes = 0
+    yield from hand_on()
 
 
 def _as_blocks(rows: DataFrame, cut: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]]) -> DataFrame:
