@@ -1,8 +1,10 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from txnrisk.llm.components import connected_components
@@ -28,6 +30,13 @@ def components(fingerprints, distance=4):
     return least.tolist()
 
 
+def shuffled_rows(plan):
+    """The rows that all exchanges of a physical plan have written."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_the_code_covers_every_word_with_exactly_one_home():
     assert [len(flips) for flips in flips_to_anchors(1)] == [1] * 32
     assert sum(map(len, flips_to_anchors(3))) == 1 + 31 + 465 + 4495
@@ -49,6 +58,38 @@ def test_anchors_find_every_link_among_chains_and_crowds(spark, distance, pack_s
     assert [roots.get(value, value) for value in signed.tolist()] == expected.tolist()
 
 
+@pytest.mark.parametrize(("distance", "batch_rows"), [*((distance, 10_000) for distance in range(8)), (4, 7)])
+def test_lone_pairs_are_linked_however_their_bits_and_the_batches_fall(spark, setting, distance, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    random, pairs = Random(distance), []
+    for n_bits in (distance, distance + 1):
+        for n_low in [*range(n_bits + 1)] * 40:
+            bits = random.sample(range(32), n_low) + random.sample(range(32, 64), n_bits - n_low)
+            value = random.getrandbits(64)
+            pairs.append((value, value ^ sum(1 << bit for bit in bits)))
+    signed = np.array(pairs, np.uint64).view(np.int64)
+    table = small_table(spark, zip(np.unique(signed).tolist()), "fingerprint long")
+    expected = {(max(pair), min(pair)) for pair in signed[: 40 * (distance + 1)].tolist() if distance}
+    assert set(map(tuple, link_fingerprints(table, distance).collect())) == expected
+
+
+def test_a_fingerprint_without_links_is_shuffled_about_24_times(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = link_fingerprints(spark.range(5000).select(F.xxhash64("id").alias("fingerprint")))
+    assert links.collect() == []
+    assert 5000 < shuffled_rows(links._jdf.queryExecution().executedPlan()) < 25 * 5000
+
+
+def test_a_crowded_anchor_is_compared_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    # All low halves are 0 and all high halves differ, so every link is found at the same anchor.
+    crowd = spark.range(512).selectExpr("shiftleft(id, 32) AS fingerprint")
+    links = link_fingerprints(crowd, max_distance=1, pack_size=16)
+    assert links.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted(map(tuple, connected_components(links).collect())) == [(high << 32, 0) for high in range(1, 512)]
+
+
 def test_a_long_chain_becomes_one_component(spark):
     nodes = Random(1).sample(range(200), 200)
     links = small_table(spark, [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "node long, root long")
@@ -63,6 +104,15 @@ def test_odd_texts_and_copies_match_brute_force(spark):
     assert [(row["fingerprint"] % 2**64, row["component_id"]) for row in rows] == list(zip(prints, components(prints)))
 
 
+def test_null_and_repeated_ids_and_texts_are_grouped(spark):
+    ids = [7, 3, 3, 3, None, None, 9, 8, 8]
+    texts = ["a b", "a b", "a b", "other", "a b", "alone", "", None, None]
+    groups = simhash_groups(documents(spark, texts, ids=ids)).select("doc_id", "component_id")
+    expected = [(7, 3), (3, 3), (3, 3), (None, 3), (None, None), (9, 8), (8, 8)]
+    assert Counter(map(tuple, groups.collect())) == Counter(expected)
+    assert simhash_groups(documents(spark, [])).isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, ["a b", "a b", "a b", "other", "a b", "alone"], ids=[7, 3, 3, 3, None, None])
     kept = drop_near_duplicates(docs)

op7_simhash_dedup: let near fingerprints meet halfway

Symptom: Grouping near duplicates shuffled more than it read, 1.16 times the input, and that share rose with the input.
Evidence: On 0.51 GB, 485 of 591 shuffled MB were anchor visits: each fingerprint went to the home of every possible partner, 171 rows, and nearly all of them met nobody.
Fix: Partners meet at a Hamming-code anchor between them, which takes 24 visits and loses no link. Visits without a link stop after one shuffle. Crowded anchors are still dealt out in packs, and their links are merged by hashing instead of sorting. No broadcast is added.
Effect: at 0.6 GB of input CPU 413 -> 371 s, shuffle 0.12 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 123 -> 51 MB; at 6 GB of input CPU 2488 -> 1790 s, shuffle 11.00 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.26 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 0.6 GB of input CPU 316 -> 307 s, shuffle 0.11 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,9 @@ from txnrisk.workspace import release
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links with the same components: each node that is not the least of its component, and that least one."""
-    nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    numbers, nodes = pd.factorize(np.concatenate([left, right]), sort=True)
     ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
+    while (ends := ends.compress(ends[0] != ends[1], axis=1)).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := root[root], root):
             root = higher

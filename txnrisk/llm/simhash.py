@@ -1,12 +1,12 @@
 """Near-duplicate detection: SimHash fingerprints, linked through the anchor points of a covering code.
 
 The anchors are the codewords of the Hamming code of length 31. Its covering radius is 1: every word has a home
-anchor at most one bit away. A word within d bits of another is therefore within 1 + d bits of that one's home, so
-if each word visits all anchors within 1 + d bits and is compared with the words at home there, no pair is missed
-(Afrati et al., 2012).
+anchor at most one bit away. Two words within d bits of each other are therefore both within 1 + ceil(d / 2) bits of the
+home of a word halfway between them. So if each word visits all anchors that near, and the visitors of an anchor are
+compared with each other, no pair is missed (Afrati et al., 2012 and 2014).
 
-A code for all 64 bits would take over 100,000 visits per fingerprint at d = 4. But two fingerprints within 4 bits are
-within 2 in their low halves or within 1 in their high halves, so the halves are covered apart, in about 170 visits.
+Two fingerprints within 4 bits are within 2 in their low halves or within 1 in their high halves, so the halves are
+covered apart. That takes about 24 visits per fingerprint, where a code for all 64 bits would take hundreds.
 """
 
 from __future__ import annotations
@@ -80,28 +80,59 @@ def _syndrome(word: Column) -> Column:
     return reduce(add, (F.bit_count(word.bitwiseAND(check)) % 2 * 2**bit for bit, check in enumerate(checks)))
 
 
-def _at_anchors(fingerprints: DataFrame, radii: list[int]) -> DataFrame:
-    """Each fingerprint with every `anchor` that lies within the radius given for its low half or its high half."""
+def _flips(word: Column, radius: int) -> Column:
+    return F.get(literal_array(flips_to_anchors(radius), "array<bigint>"), _syndrome(word))
+
+
+def _at_anchors(fingerprints: DataFrame, thresholds: list[int]) -> DataFrame:
+    """Each fingerprint with every `anchor` it visits. Low or high halves within their threshold meet at one."""
     halves = []
-    for half, radius in enumerate(radii):
+    for half, threshold in enumerate(thresholds):
         word = F.shiftrightunsigned("fingerprint", 32 * half).bitwiseAND(2**CODE_BITS - 1)
-        flips = F.get(literal_array(flips_to_anchors(radius), "array<bigint>"), _syndrome(word))
-        anchor = word.bitwiseXOR(F.col("flip")) + half * 2**CODE_BITS
-        halves.append(fingerprints.withColumn("flip", F.explode(flips)).select(anchor.alias("anchor"), "fingerprint"))
+        visits = fingerprints.withColumn("flip", F.explode(_flips(word, COVERING_RADIUS + (threshold + 1) // 2)))
+        codeword = word.bitwiseXOR(F.col("flip"))
+        if threshold == 1:
+            # Words one bit apart reach each other's homes, so they need only meet at the lesser one.
+            visits = visits.where(codeword <= word.bitwiseXOR(_flips(word, COVERING_RADIUS)[0]))
+        halves.append(visits.select((codeword + half * 2**CODE_BITS).alias("anchor"), "fingerprint"))
     return reduce(DataFrame.unionByName, halves)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], name: str, pack_size: int) -> Iterator[dict]:
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
+def _may_link(anchors: np.ndarray, fingerprints: np.ndarray, max_distance: int, pack_size: int) -> np.ndarray:
+    """Which visits of a batch, sorted by anchor, may have a link at their anchor.
+
+    Crowded anchors pass unchecked. So do the first and the last, which may have more visitors in other batches.
+    """
+    sizes = np.unique(anchors, return_counts=True)[1]
+    owners, places = expand(sizes)
+    passed = (sizes[owners] > pack_size) | (owners == 0) | (owners == len(sizes) - 1)
+    rows, n_later = np.flatnonzero(~passed), sizes[owners] - places - 1
+    for step in range(1, n_later[rows].max(initial=0) + 1):
+        rows = rows[n_later[rows] >= step]
+        linked = rows[_distances(fingerprints[rows], fingerprints[rows + step]) <= max_distance]
+        passed[linked] = passed[linked + step] = True
+    return passed
+
+
+def _pack(batches: Iterator[pa.RecordBatch], max_distance: int, pack_size: int) -> Iterator[dict]:
     for batch in batches:
         anchors, fingerprints = (column.to_numpy() for column in batch.columns)
+        kept = _may_link(anchors, fingerprints, max_distance, pack_size)
+        anchors, fingerprints = anchors[kept], fingerprints[kept]
         _, places = expand(np.unique(anchors, return_counts=True)[1])
         firsts = np.flatnonzero(places % pack_size == 0)
-        yield {"anchor": anchors[firsts], name: to_lists(fingerprints, np.append(firsts, len(anchors)))}
+        yield {"anchor": anchors[firsts], "pack": to_lists(fingerprints, np.append(firsts, len(anchors)))}
 
 
-def _packed(rows: DataFrame, name: str, pack_size: int) -> DataFrame:
-    pack = partial(_pack, name=name, pack_size=pack_size)
-    return map_batches(rows.sortWithinPartitions("anchor"), pack, f"anchor long, {name} array<long>")
+def _packed(visits: DataFrame, max_distance: int, pack_size: int) -> DataFrame:
+    """Each anchor's visitors in ascending packs, less those that are seen to have no link there."""
+    pack = partial(_pack, max_distance=max_distance, pack_size=pack_size)
+    gathered = visits.repartition("anchor").sortWithinPartitions("anchor", "fingerprint")
+    return map_batches(gathered, pack, "anchor long, pack array<long>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[dict]:
@@ -112,11 +143,11 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[d
 
     found, n_found = [], 0
     for batch in batches:
-        for packs in zip(batch.column("residents"), batch.column("visitors")):
-            residents, visitors = (pack.values.to_numpy() for pack in packs)
-            distances = np.bitwise_count((residents[:, None] ^ visitors).view(np.uint64))
-            rows, columns = np.nonzero(distances <= max_distance)
-            found.append(np.stack([residents[rows], visitors[columns]]))
+        for packs in zip(batch.column("lesser"), batch.column("greater")):
+            lesser, greater = (pack.values.to_numpy() for pack in packs)
+            near = _distances(lesser[:, None], greater) <= max_distance
+            rows, columns = np.nonzero(near & (lesser[:, None] < greater))
+            found.append(np.stack([lesser[rows], greater[columns]]))
             n_found += len(rows) + 16
             if n_found >= _LINKS_AT_ONCE:
                 yield stars(found)
@@ -132,13 +163,10 @@ def link_fingerprints(
     if not 0 <= max_distance <= 7:
         raise TxnRiskError("The distance must be from 0 to 7 bits; beyond that a fingerprint visits too many anchors.")
     thresholds = [max_distance // 2, (max_distance - 1) // 2] if max_distance else [0]
-    residents = _at_anchors(fingerprints, [COVERING_RADIUS] * len(thresholds))
-    visitors = _at_anchors(fingerprints, [COVERING_RADIUS + threshold for threshold in thresholds])
-    resident_packs = _packed(residents.hint("rebalance", "anchor"), "residents", pack_size)
-    visitor_packs = _packed(visitors.join(residents, "anchor", "left_semi"), "visitors", pack_size)
-    alone = (F.size("visitors") == 1) & (F.col("visitors") == F.col("residents"))
-    meetings = resident_packs.join(visitor_packs, "anchor").where(~alone)
-    dealt = meetings.repartition("anchor", F.get("residents", 0), F.get("visitors", 0))
+    packs = _packed(_at_anchors(fingerprints, thresholds), max_distance, pack_size)
+    pairs = packs.toDF("anchor", "lesser").join(packs.toDF("anchor", "greater"), "anchor")
+    meetings = pairs.where(F.array_min("lesser") < F.array_max("greater"))
+    dealt = meetings.repartition("anchor", F.get("lesser", 0), F.get("greater", 0))
     return map_batches(dealt, partial(_compare, max_distance=max_distance), "node long, root long")
 
 
