@@ -14,6 +14,7 @@ from tests.running import counting_reads, read_csv, run
 from tests.samples import HEADER, csv_line
 from txnrisk.cli import main
 from txnrisk.model import BALANCED, STANDARD, Model, Scaler
+from txnrisk.operators import curves, distributions, forest
 from txnrisk.operators.messages import parse_messages, valid_messages
 from txnrisk.plans import report
 from txnrisk.plans import training as training_jobs
@@ -25,6 +26,7 @@ from txnrisk.sources.mllib import load_mllib_model
 from txnrisk.sources.models import load_model, load_models, save_model
 from txnrisk.sources.tables import read_table, table_path
 from txnrisk.streaming.merging import read_file_alerts, read_payment_alerts
+from txnrisk.workspace import materialize
 
 
 def stored_alerts(spark, folder: Path) -> list[tuple]:
@@ -196,6 +198,44 @@ def test_the_report_takes_three_scans_and_a_failed_rerun_leaves_it_untouched(spa
     assert files() == before and before[tmp_path / "report" / report.STATUS] == b"complete\n"
 
 
+def test_the_report_passes_over_its_stored_tables_few_times(spark, tmp_path, monkeypatch, finely_divided):
+    reads = []
+
+    def counted(rows):
+        table, n_read = counting_reads(materialize(rows))
+        reads.append(n_read)
+        return table
+
+    for module in (report, curves, distributions, forest):
+        monkeypatch.setattr(module, "materialize", counted)
+    features, labels = samples.random_payments(4000, fraud_share=0.01)
+    features[:, -1] = features[:, -1].round(-1)
+    save_model(spark, replace(samples.amount_model(), coefficients=(1.0,) * 30), f"{tmp_path}/models", BALANCED)
+    arguments = load_model(spark, f"{tmp_path}/models", BALANCED), f"{tmp_path}/models", f"{tmp_path}/report"
+    assert report.report_on(samples.history(spark, features, labels), *arguments).first().n_rows == 4000
+    assert sum(n_read.value for n_read in reads) < 19 * 4000
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 200])
+def test_the_report_counts_repeated_ids_and_skips_odd_rows(spark, tmp_path, finely_divided, n_rows):
+    features, labels = samples.random_payments(200)
+    rows = samples.history_rows(features, labels)[:n_rows]
+    odd = [(*row[:-1], label) for row in rows[1:9] for label in (None, 2)]
+    odd += [(*row[:-2], amount, 1) for row in rows[1:9] for amount in (None, np.nan)]
+    tables = {**samples.awkward_tables(), "card_txns": rows + rows[1:40] + rows[5:6] * 60 + odd}
+    data_dir, folder = samples.write_tables(tmp_path, tables), tmp_path / "report"
+    paths = table_path(data_dir, "card_txns"), table_path(data_dir, "saved_models")
+    assert_same_rows(report.model_report(spark, *paths, str(folder)), run_sql(reports.MODEL_REPORT_SQL, data_dir))
+    for name, sql in {
+        "roc_curve": evaluation.ROC_CURVE_SQL,
+        "amount_histogram": reports.AMOUNT_HISTOGRAM_SQL,
+        "amount_density": reports.AMOUNT_DENSITY_SQL,
+    }.items():
+        assert_same_rows(spark.read.parquet(str(folder / name)), run_sql(sql, data_dir))
+    n_scorable = inputs.scorable_history(spark, data_dir).count()
+    assert len(read_csv(folder / "anomalies")) == (n_scorable if n_scorable > 1 else 0)
+
+
 def test_the_balanced_trainer_takes_five_scans_with_its_result(spark, tmp_path, monkeypatch):
     history, n_read = counting_reads(samples.history(spark, *samples.random_payments(300)))
     monkeypatch.setattr(training_jobs, "read_history", lambda *_: history)

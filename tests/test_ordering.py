@@ -45,5 +45,11 @@ def test_percentiles_equal_numpy(rows, keys):
     assert ordering.exact_percentiles(rows, "value", len(keys), shares) == pytest.approx(expected, rel=1e-12)
 
 
+def test_percentiles_of_counted_values_equal_those_of_the_rows(rows, keys):
+    shares, counted = np.linspace(0, 1, 41).tolist(), rows.groupBy("value", rows.txn_id % 2).count()
+    expected = ordering.exact_percentiles(rows, "value", len(keys), shares)
+    assert ordering.exact_percentiles(counted, "value", len(keys), shares, weight="count") == expected
+
+
 def test_the_number_of_ranges_is_bounded():
     assert ordering.range_count(10**15) == ordering.MAX_RANGES
