@@ -213,7 +213,7 @@ def test_the_report_passes_over_its_stored_tables_few_times(spark, tmp_path, mon
     save_model(spark, replace(samples.amount_model(), coefficients=(1.0,) * 30), f"{tmp_path}/models", BALANCED)
     arguments = load_model(spark, f"{tmp_path}/models", BALANCED), f"{tmp_path}/models", f"{tmp_path}/report"
     assert report.report_on(samples.history(spark, features, labels), *arguments).first().n_rows == 4000
-    assert sum(n_read.value for n_read in reads) < 16 * 4000
+    assert sum(n_read.value for n_read in reads) < 14 * 4000
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 200])
