@@ -83,11 +83,11 @@ def test_a_fingerprint_without_links_is_shuffled_about_24_times(spark, setting):
 
 def test_a_crowded_anchor_is_compared_in_many_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
-    # All low halves are 0 and all high halves differ, so every link is found at the same anchor.
-    crowd = spark.range(512).selectExpr("shiftleft(id, 32) AS fingerprint")
-    links = link_fingerprints(crowd, max_distance=1, pack_size=16)
+    # A codeword visits only itself, so these fingerprints meet nowhere but at their common low half.
+    crowd = sorted(codeword << 32 for codeword in flips_to_anchors(3)[0])
+    links = link_fingerprints(small_table(spark, zip(crowd), "fingerprint long"), pack_size=8)
     assert links.select(F.spark_partition_id()).distinct().count() > 4
-    assert sorted(map(tuple, connected_components(links).collect())) == [(high << 32, 0) for high in range(1, 512)]
+    assert sorted(map(tuple, connected_components(links).collect())) == [(value, 0) for value in crowd[1:]]
 
 
 def test_a_long_chain_becomes_one_component(spark):
